@@ -329,3 +329,99 @@ def sizing_by_specialty(spark: SparkSession, source_dir: str) -> DataFrame:
     return joined.select(
         "specialty", "units", "mean", "sd_level", "sd_change", "mde_lift", "mde_n_change", "mde_cost"
     )
+
+
+# -- propensity score matching ------------------------------------------------------
+
+
+def propensity_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-scaled covariates and specialty indicators of the two-period sample."""
+    from effectpanel.operators.features import propensity_features as encode
+
+    s = study(spark, source_dir)
+    return encode(s.two_period_cohort(), s.spec.top_k_specialties, s.spec.covariates)
+
+
+def propensity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fitted L2 logistic propensity model, scored in sample."""
+    from effectpanel.plans.studies import learned_propensity
+
+    return learned_propensity(study(spark, source_dir))
+
+
+def psm_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matching end to end on learned scores; the four effect estimates.
+
+    Balance before and after matching and the match summary are stored
+    beside the panel as reports.
+    """
+    from effectpanel.plans.studies import run_psm
+
+    return run_psm(study(spark, source_dir)).effects
+
+
+# -- uplift ---------------------------------------------------------------------------
+
+
+def trajectory_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    from effectpanel.operators.features import trajectory_features as encode
+
+    s = study(spark, source_dir)
+    return encode(s.panel, s.full_history_cohort(), s.years, s.spec.top_k_specialties, s.spec.covariates)
+
+
+def stratified_folds(spark: SparkSession, source_dir: str) -> DataFrame:
+    from effectpanel.operators.ranking import stratified_folds as deal
+
+    s = study(spark, source_dir)
+    cohort = s.full_history_cohort().select("npi", F.col("treated").alias("t"))
+    return deal(cohort, "npi", "t", s.spec.folds, s.spec.seeds[0]).select("npi", "t", "fold")
+
+
+def cross_fit_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cross-fitted T-learner uplift scores (boosted trees, seed 42)."""
+    from effectpanel.plans.studies import learned_uplift
+
+    s = study(spark, source_dir)
+    return learned_uplift(s, s.spec.seeds[0])
+
+
+def uplift_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Features, cross-fitted scores, deciles, gain area, verdict, segments and
+    gated targets, summarised in one row."""
+    from effectpanel.plans.studies import run_uplift
+
+    return run_uplift(study(spark, source_dir))
+
+
+def pseudonymize(spark: SparkSession, source_dir: str) -> DataFrame:
+    from effectpanel.operators.ranking import pseudonymize as number
+
+    s = study(spark, source_dir)
+    return number(s.full_history_cohort().select("npi"), "npi", "HCP")
+
+
+def review_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refit uplift scores for every seed and export the review bundle."""
+    from effectpanel.plans.studies import export_review
+
+    return export_review(study(spark, source_dir))
+
+
+def write_review_bundle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the five review datasets; lists each dataset with its row count."""
+    from effectpanel.plans.studies import export_review
+
+    return export_review(study(spark, source_dir))
+
+
+# -- approximate answers for large inputs ------------------------------------------------
+
+
+def approx_distinct_recipients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and approximately distinct recipients per file year (HyperLogLog++)."""
+    events = study(spark, source_dir).events()
+    return events.groupBy("year").agg(
+        F.count("*").alias("lines"),
+        F.approx_count_distinct("npi", rsd=0.005).alias("recipients"),
+    ).select(F.col("year").cast("int"), "lines", "recipients")
