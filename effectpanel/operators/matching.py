@@ -229,7 +229,7 @@ def covariate_balance(features: DataFrame, arms: DataFrame, pairs: DataFrame) ->
     )
 
     def mean(s, n):
-        return F.when(n > 0, F.col(s) / F.col(n))
+        return F.when(F.col(n) > 0, F.col(s) / F.col(n))
 
     def var(q, s, n):
         return F.when(
@@ -239,7 +239,7 @@ def covariate_balance(features: DataFrame, arms: DataFrame, pairs: DataFrame) ->
 
     after = stats.select(
         "feature",
-        _smd(mean("st", F.col("nt")), mean("sc", F.col("nc")), var("qt", "st", "nt"), var("qc", "sc", "nc")).alias(
+        _smd(mean("st", "nt"), mean("sc", "nc"), var("qt", "st", "nt"), var("qc", "sc", "nc")).alias(
             "smd_after"
         ),
     )
@@ -343,7 +343,6 @@ def propensity_scores(
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     names = feature_names(features)
     wide = to_wide(features, names).join(arms.select("npi", "t"), "npi")
@@ -380,8 +379,13 @@ def propensity_scores(
         tol=tol,
     )
     model = lr.fit(data)
-    scored = model.transform(data).select(
-        "npi", F.col("t").cast("int").alias("t"), vector_to_array("probability").getItem(1).alias("ps")
-    )
+    # Score with the coefficients as a column expression: it stays in
+    # generated code, and the model object (which holds its training
+    # summary) never has to be shipped to the executors.
+    weights = [float(w) for w in model.coefficients.toArray()]
+    linear = F.lit(float(model.intercept))
+    for c_, w in zip(cols, weights):
+        linear = linear + F.lit(w) * F.col(c_)
+    scored = z.select("npi", F.col("t").cast("int").alias("t"), logistic(linear).alias("ps"))
     data.unpersist()
     return scored.withColumn("logit", clipped_logit(F.col("ps")))

@@ -47,7 +47,9 @@ def approx_score_quantiles(
             for i, p in enumerate(probs)
         ]
     )
-    return agg.select(F.explode(rows).alias("r")).select("r.measure", "r.q", F.col("r.value").cast("double"))
+    return agg.select(F.explode(rows).alias("r")).select(
+        "r.measure", "r.q", F.col("r.value").cast("double").alias("value")
+    )
 
 
 def uplift_deciles(scores: DataFrame, bins: int = 10) -> DataFrame:
