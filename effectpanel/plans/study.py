@@ -69,9 +69,11 @@ class Study:
             self.spark, self.raw_payments(), self.catalog, self.workspace
         )
 
-    def facts(self, years=None) -> DataFrame:
+    def facts(self, years=None, with_source_row: bool = False) -> DataFrame:
         self.ingest_claims()
-        return claims.load_claims(self.spark, self.workspace, years=years, catalog=self.catalog)
+        return claims.load_claims(
+            self.spark, self.workspace, years=years, catalog=self.catalog, with_source_row=with_source_row
+        )
 
     def events(self, years=None, skip_missing: bool = False) -> DataFrame:
         self.ingest_payments()
@@ -83,7 +85,7 @@ class Study:
 
     def build_panel(self) -> DataFrame:
         """The panel computed from the landed data (not stored)."""
-        facts = self.facts()
+        facts = self.facts(with_source_row=True)
         years = cohorts.panel_years(facts)
         events = self.events(years=years, skip_missing=True)
         return build_panel(facts, events, self.catalog, self.spec)

@@ -45,6 +45,10 @@ MEASURES = {
     "Tot_Benes": "beneficiaries",
 }
 
+# Landing position of each record: increasing in the order records are read,
+# so "first value" rules can prefer the record that landed first.
+SOURCE_ROW = "source_row"
+
 FACTS_SCHEMA = T.StructType(
     [
         T.StructField("npi", T.StringType()),
@@ -52,6 +56,7 @@ FACTS_SCHEMA = T.StructType(
         T.StructField("state", T.StringType()),
         T.StructField("generic", T.StringType()),
         *[T.StructField(v, T.DoubleType()) for v in MEASURES.values()],
+        T.StructField(SOURCE_ROW, T.LongType()),
         T.StructField("brand", T.StringType()),
         T.StructField("year", T.IntegerType()),
     ]
@@ -86,6 +91,7 @@ def type_facts(raw: DataFrame, brands: Sequence[str]) -> DataFrame:
         F.col("Brnd_Name").alias("brand"),
         F.col("Gnrc_Name").alias("generic"),
         *[to_number(src).alias(dst) for src, dst in MEASURES.items()],
+        F.monotonically_increasing_id().alias(SOURCE_ROW),
         F.col("year"),
     )
 
@@ -143,11 +149,13 @@ def load_claims(
     years: Sequence[int] | None = None,
     brands: Sequence[str] | None = None,
     catalog: Catalog | None = None,
+    with_source_row: bool = False,
 ) -> DataFrame:
     """Stored facts of the chosen years and brands, with clean prescriber keys.
 
     Absent or empty partitions are skipped; the job fails when no requested
-    partition holds any rows.
+    partition holds any rows. ``with_source_row`` adds each record's landing
+    position.
     """
     if brands is None:
         if catalog is None:
@@ -164,5 +172,5 @@ def load_claims(
     return (
         chosen.withColumn("npi", strip_all_space("npi"))
         .where(F.col("npi").isNotNull())
-        .select(*FACT_COLUMNS)
+        .select(*FACT_COLUMNS, *([SOURCE_ROW] if with_source_row else []))
     )
