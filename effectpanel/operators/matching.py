@@ -330,25 +330,66 @@ def feature_names(features: DataFrame, limit: int = 10_000) -> list[str]:
     return sorted(r[0] for r in rows)
 
 
-def propensity_scores(
-    features: DataFrame, arms: DataFrame, c: float = 1.0, max_iter: int = 2000, tol: float = 1e-10
-) -> DataFrame:
+def fit_logistic(
+    data: DataFrame, cols: Sequence[str], label: str, c: float = 1.0, max_iter: int = 50, tol: float = 1e-10
+) -> tuple[float, list[float]]:
+    """Minimise ``0.5 |w|^2 + C * sum(log-loss)`` (free intercept) by Newton steps.
+
+    Each step is one distributed pass: every task sums the gradient and the
+    (p+1) x (p+1) Hessian of its rows with vectorised numpy and emits a
+    single row, so only one small row per partition reaches the driver,
+    where the linear system is solved. The objective is strictly convex, so
+    the steps converge to its unique optimum in a few passes.
+    """
+    import numpy as np
+
+    p = len(cols)
+    penalty = np.eye(p + 1)
+    penalty[0, 0] = 0.0
+    rows = data.select(*[F.col(x).cast("double") for x in cols], F.col(label).cast("double").alias("_y"))
+    out_schema = "grad array<double>, hess array<double>"
+
+    def partial_sums(beta):
+        def run(batches):
+            import pandas as pd
+
+            grad = np.zeros(p + 1)
+            hess = np.zeros((p + 1, p + 1))
+            for pdf in batches:
+                x = np.column_stack([np.ones(len(pdf)), pdf[list(cols)].to_numpy(dtype=float)])
+                prob = 1.0 / (1.0 + np.exp(-(x @ beta)))
+                grad += x.T @ (prob - pdf["_y"].to_numpy(dtype=float))
+                hess += (x * (prob * (1.0 - prob))[:, None]).T @ x
+            yield pd.DataFrame({"grad": [grad.tolist()], "hess": [hess.ravel().tolist()]})
+
+        return run
+
+    b = np.zeros(p + 1)
+    for _ in range(max_iter):
+        parts = rows.mapInPandas(partial_sums(b.copy()), out_schema).collect()
+        grad = c * np.sum([np.array(r["grad"]) for r in parts], axis=0) + penalty @ b
+        hess = c * np.sum([np.array(r["hess"]).reshape(p + 1, p + 1) for r in parts], axis=0) + penalty
+        step = np.linalg.solve(hess, grad)
+        b = b - step
+        if float(np.max(np.abs(step))) < tol:
+            break
+    return float(b[0]), [float(v) for v in b[1:]]
+
+
+def propensity_scores(features: DataFrame, arms: DataFrame, c: float = 1.0) -> DataFrame:
     """L2 logistic regression of the arm on standardised features, scored in sample.
 
     Every feature is standardised over all units (population SD; a constant
     feature becomes 0). The objective is ``0.5 |w|^2 + C * sum(log-loss)``
-    with a free intercept, which is MLlib's objective with
-    ``regParam = 1 / (C * n)`` and no internal standardisation. Only the
-    coefficients reach the driver.
+    with a free intercept, solved exactly by :func:`fit_logistic`. Only the
+    coefficients reach the driver; scoring is a column expression.
     """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-
     names = feature_names(features)
     wide = to_wide(features, names).join(arms.select("npi", "t"), "npi")
     cols = [f"f{i}" for i in range(len(names))]
     stats = wide.agg(
         F.count("*").alias("_n"),
+        F.count_if(F.col("t") == 1).alias("_nt"),
         *[F.avg(c_).alias(f"m_{c_}") for c_ in cols],
         *[F.stddev_pop(c_).alias(f"s_{c_}") for c_ in cols],
     )
@@ -359,33 +400,15 @@ def propensity_scores(
             c_,
             F.when((sd > 0) & F.col(c_).isNotNull(), (F.col(c_) - F.col(f"m_{c_}")) / sd).otherwise(F.lit(0.0)),
         )
-    n = stats.select("_n").first()[0]
-    if not n:
+    counts = stats.select("_n", "_nt").first()
+    if not counts["_n"]:
         raise ValueError("the sample is empty")
-    data = VectorAssembler(inputCols=cols, outputCol="_x").transform(
-        z.select("npi", F.col("t").cast("double").alias("_label"), F.col("t"), *cols)
-    ).cache()
-    arms_present = data.select("t").distinct().count()
-    if arms_present < 2:
+    if counts["_nt"] in (0, counts["_n"]):
         raise ValueError("the propensity model needs both arms in the sample")
-    lr = LogisticRegression(
-        featuresCol="_x",
-        labelCol="_label",
-        regParam=1.0 / (c * n),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=tol,
-    )
-    model = lr.fit(data)
-    # Score with the coefficients as a column expression: it stays in
-    # generated code, and the model object (which holds its training
-    # summary) never has to be shipped to the executors.
-    weights = [float(w) for w in model.coefficients.toArray()]
-    linear = F.lit(float(model.intercept))
+    data = z.select("npi", F.col("t").cast("int").alias("t"), *cols).cache()
+    intercept, weights = fit_logistic(data, cols, "t", c)
+    linear = F.lit(intercept)
     for c_, w in zip(cols, weights):
         linear = linear + F.lit(w) * F.col(c_)
-    scored = z.select("npi", F.col("t").cast("int").alias("t"), logistic(linear).alias("ps"))
-    data.unpersist()
+    scored = data.select("npi", "t", logistic(linear).alias("ps"))
     return scored.withColumn("logit", clipped_logit(F.col("ps")))
