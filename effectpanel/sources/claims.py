@@ -82,6 +82,21 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
+def read_raw_json(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
+    """Landed pages of JSON records (each file one array of records).
+
+    Every kept column is read as text, whether the page wrote it as a string
+    or a number; other keys are ignored and absent keys are NULL. ``year``
+    stamps the period of the pages when the records do not carry one.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in RAW_TEXT_COLUMNS])
+    if year is None:
+        schema = schema.add("year", T.IntegerType())
+    df = spark.read.schema(schema).option("multiLine", True).json(path)
+    year_col = F.lit(year).cast("int") if year is not None else F.col("year")
+    return df.select(*RAW_TEXT_COLUMNS, year_col.alias("year"))
+
+
 def type_facts(raw: DataFrame, brands: Sequence[str]) -> DataFrame:
     """Keep records of the given brands (exact text) and type their measures."""
     return raw.where(F.col("Brnd_Name").isin(list(brands))).select(
