@@ -245,6 +245,143 @@ m AS (SELECT p.year,
 SELECT year, n_treated, n_control, mean_treated, mean_control, mean_treated - mean_control AS gap FROM m
 """
 
+SELECTION_SHARE_SQL = f"""
+WITH n AS ({NAIVE_GAP_SQL}), d AS ({DIFF_IN_DIFF_SQL})
+SELECT n.gap AS naive_gap, d.did,
+       CASE WHEN n.gap <> 0 THEN d.did / n.gap END AS effect_share,
+       CASE WHEN n.gap <> 0 THEN 1 - d.did / n.gap END AS selection_share
+FROM n, d
+"""
+
+PIVOT_PERIODS_SQL = f"""
+WITH panel AS ({PANEL_SQL})
+SELECT npi,
+       avg(rx_total) FILTER (WHERE year = 2019) AS rx_total_2019,
+       avg(rx_total) FILTER (WHERE year = 2020) AS rx_total_2020,
+       avg(rx_total) FILTER (WHERE year = 2021) AS rx_total_2021,
+       avg(rx_total) FILTER (WHERE year = 2022) AS rx_total_2022
+FROM panel GROUP BY npi
+"""
+
+ATTACH_ATTRIBUTES_SQL = f"""
+WITH panel AS ({PANEL_SQL}), cohort AS ({FULL_HISTORY_COHORT_SQL}),
+at_post AS (SELECT npi, specialty, state FROM panel WHERE year = (SELECT max(year) FROM panel))
+SELECT c.npi, coalesce(a.specialty, 'UNKNOWN') AS specialty, coalesce(a.state, '--') AS state
+FROM cohort c LEFT JOIN at_post a ON c.npi = a.npi
+"""
+
+TOP_K_SPECIALTIES_SQL = f"""
+WITH sample AS ({TWO_PERIOD_COHORT_SQL}),
+top AS (SELECT specialty FROM sample WHERE specialty IS NOT NULL
+        GROUP BY specialty ORDER BY count(*) DESC, specialty ASC LIMIT 12)
+SELECT s.npi, CASE WHEN t.specialty IS NOT NULL THEN s.specialty ELSE 'OTHER' END AS specialty_group
+FROM sample s LEFT JOIN top t ON s.specialty = t.specialty
+"""
+
+PENDING_PARTITIONS_SQL = """
+WITH years AS (SELECT unnest([2019, 2020, 2021, 2022, 2023]) AS year),
+wanted AS (
+  SELECT 'claims' AS source, b.brand AS product, y.year FROM brand_catalog b, years y WHERE b.has_outcomes
+  UNION ALL
+  SELECT 'payments', NULL, y.year FROM years y
+),
+stored AS (SELECT DISTINCT source, product, year FROM fetch_manifest WHERE status IN ('stored', 'empty'))
+SELECT w.source, w.product, CAST(w.year AS INTEGER) AS year FROM wanted w
+WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.source = w.source
+                  AND s.product IS NOT DISTINCT FROM w.product AND s.year = w.year)
+"""
+
+EVENT_STUDY_SQL = f"""
+WITH t AS ({GROUP_TRENDS_SQL}),
+base AS (SELECT gap FROM t WHERE year = (SELECT max(year) FROM t WHERE year < (SELECT max(year) FROM t)))
+SELECT year, gap, gap - (SELECT gap FROM base) AS rel_gap,
+       gap - lag(gap) OVER (ORDER BY year) AS gap_change,
+       CASE WHEN year = (SELECT max(year) FROM t) THEN 'post' ELSE 'pre' END AS phase
+FROM t
+"""
+
+PLACEBO_LEVELS_SQL = f"""
+WITH t AS ({GROUP_TRENDS_SQL}),
+pairs AS (SELECT lag(year) OVER (ORDER BY year) AS year_from, year AS year_to,
+                 gap - lag(gap) OVER (ORDER BY year) AS did FROM t)
+SELECT year_from, year_to,
+       CASE WHEN year_to = (SELECT max(year) FROM t) THEN 'real' ELSE 'placebo' END AS kind,
+       did, abs(did) AS abs_did
+FROM pairs WHERE year_from IS NOT NULL
+"""
+
+PLACEBO_GROWTH_SQL = f"""
+WITH t AS ({GROUP_TRENDS_SQL}),
+pairs AS (SELECT lag(year) OVER (ORDER BY year) AS year_from, year AS year_to,
+                 CASE WHEN lag(mean_treated) OVER (ORDER BY year) <> 0
+                      THEN 100 * (mean_treated / lag(mean_treated) OVER (ORDER BY year) - 1) END AS growth_treated,
+                 CASE WHEN lag(mean_control) OVER (ORDER BY year) <> 0
+                      THEN 100 * (mean_control / lag(mean_control) OVER (ORDER BY year) - 1) END AS growth_control
+          FROM t)
+SELECT year_from, year_to,
+       CASE WHEN year_to = (SELECT max(year) FROM t) THEN 'real' ELSE 'placebo' END AS kind,
+       growth_treated, growth_control, growth_treated - growth_control AS growth_gap
+FROM pairs WHERE year_from IS NOT NULL
+"""
+
+TRENDS_VERDICT_SQL = f"""
+WITH p AS ({PLACEBO_LEVELS_SQL}),
+v AS (SELECT max(did) FILTER (WHERE kind = 'real') AS real,
+             max(abs_did) FILTER (WHERE kind = 'placebo') AS worst FROM p)
+SELECT real, worst, CASE WHEN worst <> 0 THEN real / worst END AS ratio,
+       worst < 0.25 * abs(real) AS credible
+FROM v
+"""
+
+TREND_ADJUSTED_EFFECT_SQL = f"""
+WITH p AS ({PLACEBO_LEVELS_SQL}), v AS ({TRENDS_VERDICT_SQL}),
+latest AS (SELECT did FROM p WHERE kind = 'placebo' ORDER BY year_to DESC LIMIT 1)
+SELECT v.real, (SELECT did FROM latest) AS latest_placebo,
+       v.real - abs((SELECT did FROM latest)) AS adjusted,
+       v.real - (SELECT did FROM latest) AS signed_adjusted,
+       v.credible
+FROM v
+"""
+
+OUTCOME_NOISE_SQL = f"""
+WITH panel AS ({PANEL_SQL}),
+yrs AS (SELECT max(year) AS last,
+               (SELECT max(year) FROM panel WHERE year < (SELECT max(year) FROM panel)) AS prev FROM panel),
+lastrows AS (SELECT p.* FROM panel p, yrs WHERE p.year = yrs.last),
+changes AS (SELECT a.rx_total - b.rx_total AS chg FROM panel a JOIN panel b ON a.npi = b.npi, yrs
+            WHERE a.year = yrs.last AND b.year = yrs.prev),
+m AS (SELECT (SELECT count(DISTINCT npi) FROM lastrows) AS units,
+             (SELECT avg(rx_total) FROM lastrows) AS mean,
+             (SELECT stddev_samp(rx_total) FROM lastrows) AS sd_level,
+             (SELECT stddev_samp(chg) FROM changes) AS sd_change)
+SELECT units, mean, sd_level, sd_change,
+       CASE WHEN sd_level <> 0 THEN 1 - sd_change / sd_level END AS noise_reduction,
+       CASE WHEN sd_level <> 0 THEN 1 - (sd_change / sd_level) ^ 2 END AS sample_reduction
+FROM m
+"""
+
+POWER_TABLE_SQL = f"""
+WITH n AS ({OUTCOME_NOISE_SQL}),
+grid AS (SELECT unnest([0.20, 0.10, 0.05, 0.025, 0.01]) AS lift),
+s AS (SELECT CAST(g.lift AS DOUBLE) AS lift, n.mean * g.lift AS delta, CAST(1 + (8 - 1) * 0.05 AS DOUBLE) AS design_effect,
+             n.sd_level, n.sd_change, n.units FROM n, grid g)
+SELECT lift, delta, design_effect,
+       15.68 * sd_level ^ 2 / delta ^ 2 * design_effect AS n_level,
+       15.68 * sd_change ^ 2 / delta ^ 2 * design_effect AS n_change,
+       coalesce(2 * (15.68 * sd_change ^ 2 / delta ^ 2 * design_effect) <= units, false) AS feasible
+FROM s
+"""
+
+HOLDOUT_COST_SQL = f"""
+WITH p AS ({POWER_TABLE_SQL})
+SELECT lift, n_change, n_change * delta AS forgone, n_change * delta * 900 AS cost FROM p WHERE feasible
+"""
+
+MINIMUM_DETECTABLE_EFFECT_SQL = f"""
+WITH c AS ({HOLDOUT_COST_SQL})
+SELECT lift, n_change, cost FROM c ORDER BY lift ASC LIMIT 1
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "load_claims": LOADED_CLAIMS_SQL,
@@ -259,4 +396,18 @@ BY_QUERY = {
     "balanced_units": BALANCED_UNITS_SQL,
     "full_history_cohort": FULL_HISTORY_COHORT_SQL,
     "group_trends": GROUP_TRENDS_SQL,
+    "selection_share": SELECTION_SHARE_SQL,
+    "pivot_periods": PIVOT_PERIODS_SQL,
+    "attach_attributes": ATTACH_ATTRIBUTES_SQL,
+    "top_k_specialties": TOP_K_SPECIALTIES_SQL,
+    "pending_partitions": PENDING_PARTITIONS_SQL,
+    "event_study": EVENT_STUDY_SQL,
+    "placebo_levels": PLACEBO_LEVELS_SQL,
+    "placebo_growth": PLACEBO_GROWTH_SQL,
+    "trends_verdict": TRENDS_VERDICT_SQL,
+    "trend_adjusted_effect": TREND_ADJUSTED_EFFECT_SQL,
+    "outcome_noise": OUTCOME_NOISE_SQL,
+    "power_table": POWER_TABLE_SQL,
+    "holdout_cost": HOLDOUT_COST_SQL,
+    "minimum_detectable_effect": MINIMUM_DETECTABLE_EFFECT_SQL,
 }
