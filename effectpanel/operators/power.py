@@ -112,7 +112,8 @@ def minimum_detectable_effect(costs: DataFrame, by: Sequence[str] = ()) -> DataF
     """The smallest feasible lift on the grid, with its size and cost; no row
     for a group where nothing is feasible."""
     best = F.min_by(F.struct("lift", "n_change", "cost"), F.col("lift"))
-    out = costs.groupBy(*by).agg(best.alias("_best"))
+    # A global aggregate of no rows still yields one row; drop it.
+    out = costs.groupBy(*by).agg(best.alias("_best")).where(F.col("_best").isNotNull())
     return out.select(
         *by,
         F.col("_best.lift").alias("lift"),

@@ -382,6 +382,38 @@ WITH c AS ({HOLDOUT_COST_SQL})
 SELECT lift, n_change, cost FROM c ORDER BY lift ASC LIMIT 1
 """
 
+EXPERIMENT_SIZING_SQL = f"""
+WITH n AS ({OUTCOME_NOISE_SQL}), p AS ({POWER_TABLE_SQL}),
+mde AS (SELECT min(lift) FILTER (WHERE feasible) AS lift FROM p)
+SELECT p.lift, n.units, n.mean, n.sd_level, n.sd_change, p.n_level, p.n_change, p.feasible,
+       CASE WHEN p.feasible THEN p.n_change * p.delta END AS forgone,
+       CASE WHEN p.feasible THEN p.n_change * p.delta * 900 END AS cost,
+       coalesce(p.lift = mde.lift, false) AS is_mde
+FROM p, n, mde
+"""
+
+SIZING_BY_SPECIALTY_SQL = f"""
+WITH panel AS ({PANEL_SQL}),
+yrs AS (SELECT max(year) AS last,
+               (SELECT max(year) FROM panel WHERE year < (SELECT max(year) FROM panel)) AS prev FROM panel),
+lastrows AS (SELECT p.* FROM panel p, yrs WHERE p.year = yrs.last),
+changes AS (SELECT a.specialty, a.rx_total - b.rx_total AS chg
+            FROM lastrows a JOIN panel b ON a.npi = b.npi, yrs WHERE b.year = yrs.prev),
+levels AS (SELECT specialty, count(DISTINCT npi) AS units, avg(rx_total) AS mean,
+                  stddev_samp(rx_total) AS sd_level FROM lastrows GROUP BY specialty),
+chg AS (SELECT specialty, stddev_samp(chg) AS sd_change FROM changes GROUP BY specialty),
+noise AS (SELECT l.*, c.sd_change FROM levels l LEFT JOIN chg c ON l.specialty IS NOT DISTINCT FROM c.specialty),
+grid AS (SELECT CAST(unnest([0.20, 0.10, 0.05, 0.025, 0.01]) AS DOUBLE) AS lift),
+sized AS (SELECT n.specialty, g.lift, n.mean * g.lift AS delta,
+                 15.68 * n.sd_change ^ 2 / (n.mean * g.lift) ^ 2 * 1.35 AS n_change, n.units FROM noise n, grid g),
+best AS (SELECT specialty, arg_min(lift, lift) AS lift, arg_min(n_change, lift) AS n_change,
+                arg_min(n_change * delta * 900, lift) AS cost
+         FROM sized WHERE 2 * n_change <= units GROUP BY specialty)
+SELECT n.specialty, n.units, n.mean, n.sd_level, n.sd_change,
+       b.lift AS mde_lift, b.n_change AS mde_n_change, b.cost AS mde_cost
+FROM noise n LEFT JOIN best b ON n.specialty IS NOT DISTINCT FROM b.specialty
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "load_claims": LOADED_CLAIMS_SQL,
@@ -410,4 +442,6 @@ BY_QUERY = {
     "power_table": POWER_TABLE_SQL,
     "holdout_cost": HOLDOUT_COST_SQL,
     "minimum_detectable_effect": MINIMUM_DETECTABLE_EFFECT_SQL,
+    "experiment_sizing": EXPERIMENT_SIZING_SQL,
+    "sizing_by_specialty": SIZING_BY_SPECIALTY_SQL,
 }
