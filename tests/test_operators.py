@@ -282,3 +282,52 @@ def test_response_segments_apply_rules_in_order(spark):
 
     got = {r["npi"]: r["segment"] for r in uplift.response_segments(df).collect()}
     assert got == {k: label(u, pc) for k, u, pc in rows}
+
+
+# -- worked examples --------------------------------------------------------------------
+
+
+def _eight_units(spark, sign=1.0):
+    rows = [
+        (f"e{i}", 1 if i % 2 == 0 else 0, float(y), sign * float(8 - i))
+        for i, y in enumerate([20, 10, 16, 10, 12, 10, 8, 10])
+    ]
+    return spark.createDataFrame(rows, "npi string, t int, y double, uplift double")
+
+
+def test_qini_worked_example(spark):
+    # Four points over eight units: slices of 2, 4, 6 and 8.
+    curve = uplift.qini_curve(_eight_units(spark), 4)
+    assert [r["gain"] for r in curve.orderBy("point").collect()] == pytest.approx([20.0, 32.0, 36.0, 32.0])
+    assert uplift.qini_area(curve).first()["area"] == pytest.approx(8.5)
+    reversed_area = uplift.qini_area(uplift.qini_curve(_eight_units(spark, -1.0), 4)).first()["area"]
+    assert reversed_area == pytest.approx(-8.5)
+
+
+def test_outcome_noise_and_power_worked_example(spark):
+    from effectpanel.operators import power
+
+    last = [60, 88, 39, 55, 150, 56, 24, 14]
+    rows = [(f"w{i}", 2022, float(y)) for i, y in enumerate(last)]
+    panel = spark.createDataFrame(rows, "npi string, year int, rx_total double")
+    noise = power.outcome_noise(panel, 2021, 2022).first()
+    assert noise["units"] == 8
+    assert noise["mean"] == pytest.approx(60.75)
+    assert noise["sd_level"] == pytest.approx(42.7175, abs=1e-4)
+    assert noise["sd_change"] is None
+    grid = spark.createDataFrame(
+        [(8, 60.75, 42.7175, 8.2664)], "units bigint, mean double, sd_level double, sd_change double"
+    )
+    table = {r["lift"]: r for r in power.power_table(grid, (0.20, 0.10), 8, 0.05).collect()}
+    assert table[0.20]["n_change"] == pytest.approx(9.7985, abs=1e-4)
+    assert table[0.20]["design_effect"] == pytest.approx(1.35)
+    assert table[0.20]["feasible"] is False
+
+
+def test_quantile_bin_sizes_for_a_large_cohort(spark):
+    n = 18_528
+    df = spark.range(n).select(
+        F.format_string("%06d", F.col("id")).alias("npi"), (F.col("id") % 997).cast("double").alias("uplift")
+    )
+    sizes = {r["bin"]: r["count"] for r in quantile_bins(df, "uplift", "npi", 10).groupBy("bin").count().collect()}
+    assert sizes == {b: (1852 if b in (4, 7) else 1853) for b in range(1, 11)}
