@@ -76,3 +76,67 @@ def selection_share(naive: DataFrame, did: DataFrame) -> DataFrame:
         share.alias("effect_share"),
         (F.lit(1.0) - share).alias("selection_share"),
     )
+
+
+# Post-period exposure bands: (lowest count, highest count or None, label).
+DOSE_BANDS = ((1, 1, "1"), (2, 4, "2-4"), (5, None, "5+"))
+
+
+def dose_response(panel: DataFrame, pre: int, post: int, bands=DOSE_BANDS) -> DataFrame:
+    """Difference-in-differences of each post-period exposure band against the
+    unexposed, on units seen in both periods and unexposed in ``pre``.
+
+    One row per band with units: size, pre and post means, change, the
+    control change and their difference. One grouped aggregate per unit, then
+    one global aggregate with a conditional mean per band.
+    """
+    per_unit = (
+        panel.where(F.col("year").isin(pre, post))
+        .groupBy("npi")
+        .agg(
+            F.max(F.when(F.col("year") == pre, F.col("pay_n"))).alias("_pay_pre"),
+            F.max(F.when(F.col("year") == post, F.col("pay_n"))).alias("_pay_post"),
+            F.max(F.when(F.col("year") == pre, F.col("rx_total"))).alias("y_pre"),
+            F.max(F.when(F.col("year") == post, F.col("rx_total"))).alias("y_post"),
+        )
+        .where((F.col("_pay_pre") == 0) & F.col("_pay_post").isNotNull())
+    )
+    control = F.col("_pay_post") == 0
+    aggs = [
+        _mean_if(control, "y_post").alias("_c_post"),
+        _mean_if(control, "y_pre").alias("_c_pre"),
+    ]
+    for i, (low, high, _) in enumerate(bands):
+        inside = F.col("_pay_post") >= low
+        if high is not None:
+            inside = inside & (F.col("_pay_post") <= high)
+        aggs += [
+            F.count_if(inside).alias(f"_n{i}"),
+            _mean_if(inside, "y_pre").alias(f"_pre{i}"),
+            _mean_if(inside, "y_post").alias(f"_post{i}"),
+        ]
+    row = per_unit.agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(label).alias("band"),
+                F.lit(low).cast("int").alias("min_payments"),
+                F.col(f"_n{i}").alias("units"),
+                F.col(f"_pre{i}").alias("pre_mean"),
+                F.col(f"_post{i}").alias("post_mean"),
+            )
+            for i, (low, _, label) in enumerate(bands)
+        ]
+    )
+    out = row.select(F.explode(rows).alias("b"), (F.col("_c_post") - F.col("_c_pre")).alias("control_change"))
+    change = F.col("b.post_mean") - F.col("b.pre_mean")
+    return out.where(F.col("b.units") > 0).select(
+        "b.band",
+        "b.min_payments",
+        "b.units",
+        "b.pre_mean",
+        "b.post_mean",
+        change.alias("change"),
+        "control_change",
+        (change - F.col("control_change")).alias("did"),
+    )

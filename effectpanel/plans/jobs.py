@@ -169,6 +169,20 @@ def did_study(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def exposure_dose_response(spark: SparkSession, source_dir: str) -> DataFrame:
+    """DiD by post-year payment band (1, 2-4, 5+) against unpromoted prescribers."""
+    s = study(spark, source_dir)
+    pre, post = s.pre_post
+    return did.dose_response(s.panel, pre, post)
+
+
+def payer_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, recipients and the top-10 recipients' share of lines per payer and year."""
+    from effectpanel.operators.exposure import payer_concentration as concentration
+
+    return concentration(study(spark, source_dir).events())
+
+
 # -- parallel trends -----------------------------------------------------------
 
 

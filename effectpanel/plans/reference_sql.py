@@ -414,6 +414,34 @@ SELECT n.specialty, n.units, n.mean, n.sd_level, n.sd_change,
 FROM noise n LEFT JOIN best b ON n.specialty IS NOT DISTINCT FROM b.specialty
 """
 
+EXPOSURE_DOSE_RESPONSE_SQL = f"""
+WITH panel AS ({PANEL_SQL}), {_YEARS},
+u AS (SELECT a.npi, a.rx_total AS y_pre, b.rx_total AS y_post, b.pay_n AS pay_post
+      FROM panel a JOIN panel b ON a.npi = b.npi, years
+      WHERE a.year = years.pre AND b.year = years.post AND a.pay_n = 0),
+bands AS (SELECT * FROM (VALUES ('1', 1, 1), ('2-4', 2, 4), ('5+', 5, NULL)) b(band, lo, hi)),
+ctrl AS (SELECT avg(y_post) - avg(y_pre) AS control_change FROM u WHERE pay_post = 0),
+per AS (SELECT b.band, b.lo, count(*) AS units, avg(u.y_pre) AS pre_mean, avg(u.y_post) AS post_mean
+        FROM u JOIN bands b ON u.pay_post >= b.lo AND (b.hi IS NULL OR u.pay_post <= b.hi)
+        GROUP BY b.band, b.lo)
+SELECT band, CAST(lo AS INTEGER) AS min_payments, units, pre_mean, post_mean,
+       post_mean - pre_mean AS change, control_change, (post_mean - pre_mean) - control_change AS did
+FROM per, ctrl
+"""
+
+PAYER_CONCENTRATION_SQL = f"""
+WITH events AS ({LOADED_PAYMENTS_SQL}),
+per AS (SELECT upper(regexp_replace(manufacturer, '^\\s+|\\s+$', '', 'g')) AS payer, year, npi,
+               count(*) AS lines
+        FROM events GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY payer, year ORDER BY lines DESC, npi) AS r
+           FROM per WHERE payer IS NOT NULL AND payer <> '')
+SELECT payer, year, sum(lines) AS lines, count(*) AS recipients,
+       sum(lines) FILTER (WHERE r <= 10) AS top_lines,
+       sum(lines) FILTER (WHERE r <= 10) / sum(lines) AS top_share
+FROM ranked GROUP BY payer, year
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "load_claims": LOADED_CLAIMS_SQL,
@@ -444,4 +472,6 @@ BY_QUERY = {
     "minimum_detectable_effect": MINIMUM_DETECTABLE_EFFECT_SQL,
     "experiment_sizing": EXPERIMENT_SIZING_SQL,
     "sizing_by_specialty": SIZING_BY_SPECIALTY_SQL,
+    "exposure_dose_response": EXPOSURE_DOSE_RESPONSE_SQL,
+    "payer_concentration": PAYER_CONCENTRATION_SQL,
 }
