@@ -19,6 +19,10 @@ PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 MDY_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 YMD_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
 
+# The white-space characters of the regex class \s: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -34,27 +38,26 @@ def to_date_ntz(c: Column | str) -> Column:
     """Date text as a midnight ``timestamp_ntz``; impossible dates give NULL."""
     c = _col(c)
 
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(c, pattern, idx).try_cast("int")
+    def field(sep: str, idx: int) -> Column:
+        # The layout was checked by its pattern, so plain splitting is exact.
+        head = F.substring_index(c, sep, idx)
+        return F.substring_index(head, sep, -1).try_cast("int")
 
-    mdy = F.try_make_timestamp_ntz(
-        part(MDY_DATE, 3), part(MDY_DATE, 1), part(MDY_DATE, 2), F.lit(0), F.lit(0), F.lit(0)
-    )
-    ymd = F.try_make_timestamp_ntz(
-        part(YMD_DATE, 1), part(YMD_DATE, 2), part(YMD_DATE, 3), F.lit(0), F.lit(0), F.lit(0)
-    )
+    zero = F.lit(0)
+    mdy = F.try_make_timestamp_ntz(field("/", 3), field("/", 1), field("/", 2), zero, zero, zero)
+    ymd = F.try_make_timestamp_ntz(field("-", 1), field("-", 2), field("-", 3), zero, zero, zero)
     return F.when(c.rlike(MDY_DATE), mdy).when(c.rlike(YMD_DATE), ymd)
 
 
 def strip_all_space(c: Column | str) -> Column:
     """Remove every white-space character; empty results become NULL."""
-    s = F.regexp_replace(_col(c), r"\s", "")
+    s = F.translate(_col(c), WHITE_SPACE, "")
     return F.when(s != "", s)
 
 
 def strip_edges(c: Column | str) -> Column:
     """Remove surrounding white space (tabs included, unlike ``trim``)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_blank(c: Column | str) -> Column:

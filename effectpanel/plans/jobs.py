@@ -433,9 +433,20 @@ def write_review_bundle(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_recipients(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines and approximately distinct recipients per file year (HyperLogLog++)."""
+    """Lines and approximately distinct recipients per file year.
+
+    Recipients come from a HyperLogLog sketch with 2^16 buckets (relative
+    standard error about 0.4%, so the two-percent bound is about five
+    standard errors). The sketch is an object aggregate: each task keeps one
+    small sketch per year and the shuffle merges them, whatever the number of
+    lines or the share of one recipient.
+    """
     events = study(spark, source_dir).events()
     return events.groupBy("year").agg(
         F.count("*").alias("lines"),
-        F.approx_count_distinct("npi", rsd=0.005).alias("recipients"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("npi", HLL_LG_BUCKETS)).alias("recipients"),
     ).select(F.col("year").cast("int"), "lines", "recipients")
+
+
+# log2 of the number of HyperLogLog buckets used for distinct counts.
+HLL_LG_BUCKETS = 16

@@ -139,16 +139,18 @@ def ingest_payments(
     done = landing.stored_keys(spark, ws.events_manifest)
     pending = [y for y in years if (None, y) not in done]
     if pending:
-        obs = Observation("payments_landing")
-        scoped = raw.where(F.col("year").isin(pending))
-        keep = product_filter(catalog)
-        counted = scoped.observe(
-            obs,
-            *[F.count_if(F.col("year") == y).alias(f"read_{y}") for y in pending],
-            *[F.count_if((F.col("year") == y) & keep).alias(f"kept_{y}") for y in pending],
+        # Lines read are counted before the product filter and lines kept
+        # after it, so the five-slot test runs once per line.
+        read_obs = Observation("payments_read")
+        kept_obs = Observation("payments_kept")
+        scoped = raw.where(F.col("year").isin(pending)).observe(
+            read_obs, *[F.count_if(F.col("year") == y).alias(f"read_{y}") for y in pending]
         )
-        landing.write_partitions(type_events(counted.where(keep)), ws.events, ["year"])
-        metrics = obs.get
+        kept = scoped.where(product_filter(catalog)).observe(
+            kept_obs, *[F.count_if(F.col("year") == y).alias(f"kept_{y}") for y in pending]
+        )
+        landing.write_partitions(type_events(kept), ws.events, ["year"])
+        metrics = {**read_obs.get, **kept_obs.get}
         landing.append_manifest(
             spark,
             ws.events_manifest,

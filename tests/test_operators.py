@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from effectpanel.functions.parsing import strip_all_space, to_date_ntz, to_number
+from effectpanel.functions.parsing import strip_all_space, strip_edges, to_date_ntz, to_number
 from effectpanel.functions.predicates import mentions_any, names_product
 from effectpanel.operators import matching, uplift
 from effectpanel.operators.ranking import (
@@ -70,6 +70,18 @@ def test_strip_all_space_removes_tabs_and_inner_space(spark):
     assert [r[0] for r in df.select(strip_all_space("v")).collect()] == ["123", "123", None, None]
 
 
+def test_strip_edges_trims_every_white_space_kind_and_keeps_inner_space(spark):
+    cases = [
+        (" \t\n\x0b\f\rBrand Name \t", "Brand Name"),
+        ("Brand", "Brand"),
+        ("\t\t", ""),
+        ("\u00a0Brand", "\u00a0Brand"),
+        (None, None),
+    ]
+    df = spark.createDataFrame([(c,) for c, _ in cases], "v string")
+    assert [r[0] for r in df.select(strip_edges("v")).collect()] == [e for _, e in cases]
+
+
 def test_names_product_matches_whole_slot_in_any_case(spark):
     rows = [
         ("Semavira", None),
