@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from effectpanel.functions.parsing import strip_edges
-from effectpanel.operators.ranking import global_rank
 
+# Sub-groups per group for exact top-k selection; a hot group is spread over
+# this many window tasks.
+TOP_K_SALTS = 64
 
-def payer_concentration(events: DataFrame, top: int = 10) -> DataFrame:
+
+def payer_concentration(events: DataFrame, top: int = 10, salts: int = TOP_K_SALTS) -> DataFrame:
     """Per payer and year: lines, distinct recipients, and the share of lines
-    that went to the ``top`` recipients with the most lines.
+    that went to the ``top`` recipients with the most lines (ties by key).
 
     Payer text is compared upper-cased and edge-stripped, so spelling
     variants of one payer count together. Lines are first counted per
     (payer, year, recipient) with map-side partial aggregation, so a recipient
-    holding a large share of all lines becomes one row per task. Recipients are
-    then ordered inside each payer-year by the distributed rank (range
-    partitions, no single-task window), and each group's top slice is taken
-    by rank offset from the group's first rank.
+    holding a large share of all lines becomes one row per task. The top
+    recipients are found in two exact steps: the best ``top`` of each
+    (payer, year, hash of recipient) sub-group, then the best ``top`` of those
+    candidates. A payer holding a third of all lines is thus spread over
+    ``salts`` window tasks, and the second step reads at most ``top * salts``
+    rows per payer and year.
     """
     payer = F.upper(strip_edges(F.col("manufacturer")))
     per_recipient = (
@@ -28,21 +33,24 @@ def payer_concentration(events: DataFrame, top: int = 10) -> DataFrame:
         .groupBy("payer", "year", "npi")
         .agg(F.count("*").alias("lines"))
     )
-    ranked = global_rank(
-        per_recipient,
-        [F.col("payer").asc(), F.col("year").asc(), F.col("lines").desc(), F.col("npi").asc()],
-    )
-    groups = ranked.groupBy("payer", "year").agg(
-        F.min("rank").alias("_start"),
-        F.count("*").alias("recipients"),
-        F.sum("lines").alias("lines"),
+    order = [F.col("lines").desc(), F.col("npi").asc()]
+    salt = F.pmod(F.xxhash64("npi"), F.lit(salts))
+    in_sub_group = Window.partitionBy("payer", "year", "_salt").orderBy(*order)
+    candidates = (
+        per_recipient.withColumn("_salt", salt)
+        .withColumn("_r", F.row_number().over(in_sub_group))
+        .where(F.col("_r") <= top)
     )
+    in_group = Window.partitionBy("payer", "year").orderBy(*order)
     leaders = (
-        ranked.join(groups.select("payer", "year", "_start"), ["payer", "year"])
-        .where(F.col("rank") - F.col("_start") < top)
+        candidates.withColumn("_r", F.row_number().over(in_group))
+        .where(F.col("_r") <= top)
         .groupBy("payer", "year")
         .agg(F.sum("lines").alias("top_lines"))
     )
+    groups = per_recipient.groupBy("payer", "year").agg(
+        F.count("*").alias("recipients"), F.sum("lines").alias("lines")
+    )
     return groups.join(leaders, ["payer", "year"]).select(
         "payer",
         F.col("year").cast("int"),

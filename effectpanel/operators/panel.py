@@ -210,3 +210,50 @@ def pivot_periods(panel: DataFrame, measure: str, years: Sequence[int]) -> DataF
             for y in years
         ]
     )
+
+
+def segment_trends(
+    panel: DataFrame, years: Sequence[int], by: str = "specialty", missing: str = "UNKNOWN"
+) -> DataFrame:
+    """Per segment and year: rows, promoted rows and share, mean outcome, and
+    the growth of the mean since the segment's previous panel year.
+
+    Shows whether the segments that promotion reaches were already growing
+    faster. A NULL segment is labelled ``missing``. The prior mean is the same
+    segment's mean in the previous year of ``years`` (NULL when the segment
+    has no rows then); growth is in percent and NULL when the prior mean is 0.
+    The rollup is one hash aggregate; the prior-year lookup joins that small
+    result (one row per segment and year) to itself.
+    """
+    steps = [v for prev, year in zip(years, years[1:]) for v in (F.lit(year), F.lit(prev))]
+    previous = F.create_map(*steps) if steps else F.create_map().cast("map<int,int>")
+    grouped = (
+        panel.select(F.coalesce(F.col(by), F.lit(missing)).alias(by), "year", "pay_n", "rx_total")
+        .groupBy(by, "year")
+        .agg(
+            F.count("*").alias("units"),
+            F.count_if(F.col("pay_n") >= 1).alias("promoted_units"),
+            F.avg("rx_total").alias("mean_rx"),
+        )
+    )
+    prior = grouped.select(
+        F.col(by).alias("_seg"), F.col("year").alias("_prev"), F.col("mean_rx").alias("prior_mean_rx")
+    )
+    current = grouped.withColumn("_prev", F.try_element_at(previous, F.col("year")))
+    joined = current.join(
+        prior, (current[by] == prior["_seg"]) & (current["_prev"] == prior["_prev"]), "left"
+    )
+    growth = F.when(
+        F.col("prior_mean_rx") != 0,
+        F.lit(100.0) * (F.col("mean_rx") - F.col("prior_mean_rx")) / F.col("prior_mean_rx"),
+    )
+    return joined.select(
+        current[by],
+        F.col("year").cast("int"),
+        "units",
+        "promoted_units",
+        (F.col("promoted_units") / F.col("units")).cast("double").alias("promoted_share"),
+        "mean_rx",
+        "prior_mean_rx",
+        growth.alias("growth_pct"),
+    )

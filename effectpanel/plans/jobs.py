@@ -14,6 +14,7 @@ from effectpanel.functions.frames import beside
 from effectpanel.operators import cohorts, did, power, trends
 from effectpanel.operators.panel import panel_summary as summarize_panel
 from effectpanel.operators.panel import pivot_periods as pivot
+from effectpanel.operators.panel import segment_trends
 from effectpanel.plans.study import Study
 from effectpanel.sources import manifest, payments
 
@@ -89,6 +90,12 @@ def pivot_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     return pivot(s.panel, "rx_total", s.years)
 
 
+def claims_by_specialty_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean prescribing, promoted share and growth per specialty and year."""
+    s = study(spark, source_dir)
+    return segment_trends(s.panel, s.years, "specialty")
+
+
 def balanced_units(spark: SparkSession, source_dir: str) -> DataFrame:
     s = study(spark, source_dir)
     return cohorts.balanced_units(s.panel, s.years)

@@ -442,6 +442,20 @@ SELECT payer, year, sum(lines) AS lines, count(*) AS recipients,
 FROM ranked GROUP BY payer, year
 """
 
+SPECIALTY_TRENDS_SQL = f"""
+WITH panel AS ({PANEL_SQL}),
+g AS (SELECT coalesce(specialty, 'UNKNOWN') AS specialty, year, count(*) AS units,
+             count(*) FILTER (WHERE pay_n >= 1) AS promoted_units, avg(rx_total) AS mean_rx
+      FROM panel GROUP BY 1, 2),
+py AS (SELECT year, lag(year) OVER (ORDER BY year) AS prev FROM (SELECT DISTINCT year FROM panel))
+SELECT g.specialty, g.year, g.units, g.promoted_units,
+       g.promoted_units / g.units AS promoted_share,
+       g.mean_rx, p.mean_rx AS prior_mean_rx,
+       CASE WHEN p.mean_rx <> 0 THEN 100.0 * (g.mean_rx - p.mean_rx) / p.mean_rx END AS growth_pct
+FROM g JOIN py USING (year)
+LEFT JOIN g p ON p.specialty = g.specialty AND p.year = py.prev
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "load_claims": LOADED_CLAIMS_SQL,
@@ -474,4 +488,5 @@ BY_QUERY = {
     "sizing_by_specialty": SIZING_BY_SPECIALTY_SQL,
     "exposure_dose_response": EXPOSURE_DOSE_RESPONSE_SQL,
     "payer_concentration": PAYER_CONCENTRATION_SQL,
+    "claims_by_specialty_trend": SPECIALTY_TRENDS_SQL,
 }
