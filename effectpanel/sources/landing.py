@@ -42,6 +42,8 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 def stored_keys(spark: SparkSession, path: str) -> set[tuple[str | None, int]]:
     """Partitions the manifest records as stored (or stored empty)."""
+    if not path_exists(spark, path):
+        return set()
     rows = (
         read_manifest(spark, path)
         .where(F.col("status").isin("stored", "empty"))
