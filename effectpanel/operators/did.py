@@ -66,6 +66,31 @@ def diff_in_diff(sample: DataFrame) -> DataFrame:
     )
 
 
+def diff_in_diff_by(sample: DataFrame, by: str) -> DataFrame:
+    """The difference-in-differences of each segment of the sample.
+
+    One row per value of ``by`` (NULL is its own segment): arm sizes, the
+    four cell means, each arm's change and their difference, which is NULL
+    when the segment lacks an arm. One grouped aggregate with map-side
+    partial aggregation, so a segment holding a third of the units costs one
+    partial row per task.
+    """
+    t = F.col("treated") == 1
+    agg = sample.groupBy(by).agg(
+        F.count_if(t).alias("n_treated"),
+        F.count_if(~t).alias("n_control"),
+        _mean_if(t, "y_pre").alias("pre_treated"),
+        _mean_if(t, "y_post").alias("post_treated"),
+        _mean_if(~t, "y_pre").alias("pre_control"),
+        _mean_if(~t, "y_post").alias("post_control"),
+    )
+    return (
+        agg.withColumn("change_treated", F.col("post_treated") - F.col("pre_treated"))
+        .withColumn("change_control", F.col("post_control") - F.col("pre_control"))
+        .withColumn("did", F.col("change_treated") - F.col("change_control"))
+    )
+
+
 def selection_share(naive: DataFrame, did: DataFrame) -> DataFrame:
     """Share of the naive gap that survives DiD, and the share due to selection."""
     both = beside(naive.select(F.col("gap").alias("naive_gap")), did.select("did"))

@@ -176,6 +176,11 @@ def did_study(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def specialty_did(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Difference-in-differences per pre-year specialty of the two-period sample."""
+    return did.diff_in_diff_by(study(spark, source_dir).two_period_cohort(), "specialty")
+
+
 def exposure_dose_response(spark: SparkSession, source_dir: str) -> DataFrame:
     """DiD by post-year payment band (1, 2-4, 5+) against unpromoted prescribers."""
     s = study(spark, source_dir)

@@ -220,6 +220,22 @@ SELECT pre_treated, post_treated, pre_control, post_control,
 FROM m
 """
 
+SPECIALTY_DID_SQL = f"""
+WITH cohort AS ({TWO_PERIOD_COHORT_SQL}),
+m AS (SELECT specialty,
+             count(*) FILTER (WHERE treated = 1) AS n_treated,
+             count(*) FILTER (WHERE treated = 0) AS n_control,
+             avg(y_pre) FILTER (WHERE treated = 1) AS pre_treated,
+             avg(y_post) FILTER (WHERE treated = 1) AS post_treated,
+             avg(y_pre) FILTER (WHERE treated = 0) AS pre_control,
+             avg(y_post) FILTER (WHERE treated = 0) AS post_control
+      FROM cohort GROUP BY specialty)
+SELECT specialty, n_treated, n_control, pre_treated, post_treated, pre_control, post_control,
+       post_treated - pre_treated AS change_treated, post_control - pre_control AS change_control,
+       (post_treated - pre_treated) - (post_control - pre_control) AS did
+FROM m
+"""
+
 BALANCED_UNITS_SQL = f"""
 WITH panel AS ({PANEL_SQL})
 SELECT npi FROM panel GROUP BY npi
@@ -489,4 +505,5 @@ BY_QUERY = {
     "exposure_dose_response": EXPOSURE_DOSE_RESPONSE_SQL,
     "payer_concentration": PAYER_CONCENTRATION_SQL,
     "claims_by_specialty_trend": SPECIALTY_TRENDS_SQL,
+    "specialty_did": SPECIALTY_DID_SQL,
 }
