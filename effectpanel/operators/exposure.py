@@ -59,3 +59,59 @@ def payer_concentration(events: DataFrame, top: int = 10, salts: int = TOP_K_SAL
         "top_lines",
         (F.col("top_lines") / F.col("lines")).alias("top_share"),
     )
+
+
+def payer_reach(events: DataFrame, panel: DataFrame, by: str = "specialty", missing: str = "UNKNOWN") -> DataFrame:
+    """Per payer and year: prescribers reached and their mean outcome, against
+    the prescribers of the same segment that the payer did not reach.
+
+    A panel row (npi, year) is reached by a payer when it received at least
+    one line from that payer in that year. For each segment (NULL labelled
+    ``missing``) the unreached mean is the segment's total minus the reached
+    part, so no unreached set is ever materialised. ``expected_rx`` weights
+    those unreached means by the payer's reached units per segment, over the
+    segments that have unreached units (``matched_reached`` units), and
+    ``reach_gap`` is the matched reached mean minus that expectation.
+
+    Every step is an aggregate: reached units per (payer, year, npi) with
+    map-side partial aggregation, then per (payer, year, segment) sums joined
+    to per (year, segment) totals, both small.
+    """
+    payer = F.upper(strip_edges(F.col("manufacturer")))
+    reached = (
+        events.select(payer.alias("payer"), "npi", "year")
+        .where(F.col("payer").isNotNull() & (F.col("payer") != ""))
+        .groupBy("payer", "year", "npi")
+        .agg(F.count("*").alias("_lines"))
+    )
+    units = panel.select("npi", "year", F.coalesce(F.col(by), F.lit(missing)).alias("_seg"), "rx_total")
+    per_seg = (
+        reached.join(units, ["npi", "year"])
+        .groupBy("payer", "year", "_seg")
+        .agg(F.count("*").alias("_nr"), F.sum("rx_total").alias("_sr"))
+    )
+    totals = units.groupBy("year", "_seg").agg(F.count("*").alias("_na"), F.sum("rx_total").alias("_sa"))
+    nu = F.col("_na") - F.col("_nr")
+    mean_u = (F.col("_sa") - F.col("_sr")) / nu
+    matched = nu > 0
+    out = (
+        per_seg.join(totals, ["year", "_seg"])
+        .groupBy("payer", "year")
+        .agg(
+            F.sum("_nr").alias("reached"),
+            (F.sum("_sr") / F.sum("_nr")).alias("mean_rx_reached"),
+            F.sum(F.when(matched, F.col("_nr"))).alias("_nm"),
+            F.sum(F.when(matched, F.col("_sr"))).alias("_sm"),
+            F.sum(F.when(matched, F.col("_nr") * mean_u)).alias("_em"),
+        )
+    )
+    has = F.col("_nm") > 0
+    return out.select(
+        "payer",
+        F.col("year").cast("int"),
+        "reached",
+        "mean_rx_reached",
+        F.coalesce(F.col("_nm"), F.lit(0)).cast("long").alias("matched_reached"),
+        F.when(has, F.col("_em") / F.col("_nm")).alias("expected_rx"),
+        F.when(has, (F.col("_sm") - F.col("_em")) / F.col("_nm")).alias("reach_gap"),
+    )

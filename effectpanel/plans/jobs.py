@@ -195,6 +195,14 @@ def payer_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     return concentration(study(spark, source_dir).events())
 
 
+def manufacturer_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per payer and year: prescribers reached against same-specialty unreached ones."""
+    from effectpanel.operators.exposure import payer_reach
+
+    s = study(spark, source_dir)
+    return payer_reach(s.events(), s.panel)
+
+
 # -- parallel trends -----------------------------------------------------------
 
 

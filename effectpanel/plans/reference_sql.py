@@ -472,6 +472,26 @@ FROM g JOIN py USING (year)
 LEFT JOIN g p ON p.specialty = g.specialty AND p.year = py.prev
 """
 
+MANUFACTURER_REACH_SQL = f"""
+WITH panel AS ({PANEL_SQL}),
+events AS ({LOADED_PAYMENTS_SQL}),
+named AS (SELECT upper(regexp_replace(manufacturer, '^\\s+|\\s+$', '', 'g')) AS payer, npi, year FROM events),
+reached AS (SELECT DISTINCT payer, npi, year FROM named WHERE payer IS NOT NULL AND payer <> ''),
+units AS (SELECT npi, year, coalesce(specialty, 'UNKNOWN') AS seg, rx_total FROM panel),
+per_seg AS (SELECT r.payer, r.year, u.seg, count(*) AS nr, sum(u.rx_total) AS sr
+            FROM reached r JOIN units u ON r.npi = u.npi AND r.year = u.year GROUP BY 1, 2, 3),
+totals AS (SELECT year, seg, count(*) AS na, sum(rx_total) AS sa FROM units GROUP BY 1, 2),
+j AS (SELECT p.*, t.na, t.sa, t.na - p.nr AS nu FROM per_seg p JOIN totals t USING (year, seg)),
+g AS (SELECT payer, year, sum(nr) AS reached, sum(sr) / sum(nr) AS mean_rx_reached,
+             sum(nr) FILTER (WHERE nu > 0) AS nm, sum(sr) FILTER (WHERE nu > 0) AS sm,
+             sum(nr * (sa - sr) / nu) FILTER (WHERE nu > 0) AS em
+      FROM j GROUP BY payer, year)
+SELECT payer, year, reached, mean_rx_reached, coalesce(nm, 0) AS matched_reached,
+       CASE WHEN nm > 0 THEN em / nm END AS expected_rx,
+       CASE WHEN nm > 0 THEN (sm - em) / nm END AS reach_gap
+FROM g
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "load_claims": LOADED_CLAIMS_SQL,
@@ -506,4 +526,5 @@ BY_QUERY = {
     "payer_concentration": PAYER_CONCENTRATION_SQL,
     "claims_by_specialty_trend": SPECIALTY_TRENDS_SQL,
     "specialty_did": SPECIALTY_DID_SQL,
+    "manufacturer_reach": MANUFACTURER_REACH_SQL,
 }
