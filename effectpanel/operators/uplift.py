@@ -210,6 +210,9 @@ def gated_targets(segments: DataFrame, verdict: DataFrame) -> DataFrame:
 
 # -- cross-fitting -----------------------------------------------------------------
 
+# Rows per partition of the data a model is fitted on.
+FIT_ROWS_PER_PARTITION = 100_000
+
 
 def boosted_trees(seed: int, trees: int = 400):
     """The published learner: 400 trees of depth 5, rate 0.05, 0.8 row and
@@ -262,12 +265,17 @@ def cross_fit_uplift(
     data = VectorAssembler(inputCols=cols, outputCol="_x").transform(data).select(
         "npi", "t", "fold", "_label", "_x"
     ).cache()
+    # Each boosting round runs one job per tree level over every partition, so
+    # fits read partitions sized to the rows (merged without a shuffle) rather
+    # than one per shuffle partition.
+    parts = max(1, -(-data.count() // FIT_ROWS_PER_PARTITION))
+    fit_data = data.coalesce(parts)
 
     def fit_and_score(job):
         f, arm = job
-        train = data.where((F.col("fold") != f) & (F.col("t") == arm))
+        train = fit_data.where((F.col("fold") != f) & (F.col("t") == arm))
         model = learner_factory(seed).fit(train)
-        held = data.where(F.col("fold") == f)
+        held = fit_data.where(F.col("fold") == f)
         return model.transform(held).select("npi", F.lit(arm).alias("_arm"), F.col("_pred"))
 
     jobs = [(f, arm) for f in range(k) for arm in (1, 0)]
