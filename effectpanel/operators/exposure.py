@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from effectpanel.functions.frames import beside
 from effectpanel.functions.parsing import strip_edges
 
 # Sub-groups per group for exact top-k selection; a hot group is spread over
@@ -115,3 +116,61 @@ def payer_reach(events: DataFrame, panel: DataFrame, by: str = "specialty", miss
         F.when(has, F.col("_em") / F.col("_nm")).alias("expected_rx"),
         F.when(has, (F.col("_sm") - F.col("_em")) / F.col("_nm")).alias("reach_gap"),
     )
+
+
+def reach_did(events: DataFrame, panel: DataFrame, pre: int, post: int) -> DataFrame:
+    """Per payer: difference-in-differences of the prescribers it first reached
+    in ``post`` against prescribers promoted by nobody in either year.
+
+    Units are prescribers with panel rows in both years. A unit is newly
+    reached by a payer when it had no line from that payer in ``pre`` and at
+    least one in ``post`` (lines from other payers do not matter); the
+    control group is shared by every payer. One row per payer with newly
+    reached units: their count and mean change, the control count and mean
+    change, and the difference.
+
+    Lines are reduced to one row per (payer, prescriber) with map-side
+    partial aggregation before meeting the per-prescriber change table, and
+    the control means are one global aggregate placed beside every row.
+    """
+    both = (
+        panel.where(F.col("year").isin(pre, post))
+        .groupBy("npi")
+        .agg(
+            F.count("*").alias("_rows"),
+            F.max(F.when(F.col("year") == pre, F.col("rx_total"))).alias("_y_pre"),
+            F.max(F.when(F.col("year") == post, F.col("rx_total"))).alias("_y_post"),
+            F.max(F.when(F.col("year") == pre, F.col("pay_n"))).alias("_p_pre"),
+            F.max(F.when(F.col("year") == post, F.col("pay_n"))).alias("_p_post"),
+        )
+        .where(F.col("_rows") == 2)
+        .select("npi", (F.col("_y_post") - F.col("_y_pre")).alias("_chg"), "_p_pre", "_p_post")
+    )
+    controls = both.where((F.col("_p_pre") == 0) & (F.col("_p_post") == 0)).agg(
+        F.count("*").alias("n_control"), F.avg("_chg").alias("change_control")
+    )
+    payer = F.upper(strip_edges(F.col("manufacturer")))
+    newly = (
+        events.where(F.col("year").isin(pre, post))
+        .select(payer.alias("payer"), "npi", "year")
+        .where(F.col("payer").isNotNull() & (F.col("payer") != ""))
+        .groupBy("payer", "npi")
+        .agg(
+            F.count_if(F.col("year") == pre).alias("_l_pre"),
+            F.count_if(F.col("year") == post).alias("_l_post"),
+        )
+        .where((F.col("_l_pre") == 0) & (F.col("_l_post") > 0))
+    )
+    per_payer = (
+        newly.join(both.select("npi", "_chg"), "npi")
+        .groupBy("payer")
+        .agg(F.count("*").alias("n_reached"), F.avg("_chg").alias("change_reached"))
+    )
+    return beside(per_payer, controls).select(
+        "payer",
+        "n_reached",
+        "change_reached",
+        "n_control",
+        "change_control",
+        (F.col("change_reached") - F.col("change_control")).alias("did"),
+    )

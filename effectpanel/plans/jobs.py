@@ -203,6 +203,15 @@ def manufacturer_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     return payer_reach(s.events(), s.panel)
 
 
+def reach_did(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per payer: DiD of prescribers it first reached in the post year against unpromoted ones."""
+    from effectpanel.operators.exposure import reach_did as did_by_payer
+
+    s = study(spark, source_dir)
+    pre, post = s.pre_post
+    return did_by_payer(s.events(years=[pre, post], skip_missing=True), s.panel, pre, post)
+
+
 # -- parallel trends -----------------------------------------------------------
 
 

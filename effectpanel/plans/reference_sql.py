@@ -492,6 +492,27 @@ SELECT payer, year, reached, mean_rx_reached, coalesce(nm, 0) AS matched_reached
 FROM g
 """
 
+REACH_DID_SQL = f"""
+WITH panel AS ({PANEL_SQL}),
+events AS ({LOADED_PAYMENTS_SQL}), {_YEARS},
+both_years AS (SELECT a.npi, b.rx_total - a.rx_total AS chg, a.pay_n AS p_pre, b.pay_n AS p_post
+               FROM panel a JOIN panel b ON a.npi = b.npi, years
+               WHERE a.year = years.pre AND b.year = years.post),
+ctl AS (SELECT count(*) AS n_control, avg(chg) AS change_control FROM both_years WHERE p_pre = 0 AND p_post = 0),
+named AS (SELECT upper(regexp_replace(manufacturer, '^\\s+|\\s+$', '', 'g')) AS payer, npi, e.year
+          FROM events e, years WHERE e.year IN (years.pre, years.post)),
+lines AS (SELECT payer, npi,
+                 count(*) FILTER (WHERE year = (SELECT pre FROM years)) AS l_pre,
+                 count(*) FILTER (WHERE year = (SELECT post FROM years)) AS l_post
+          FROM named WHERE payer IS NOT NULL AND payer <> '' GROUP BY payer, npi),
+per AS (SELECT l.payer, count(*) AS n_reached, avg(b.chg) AS change_reached
+        FROM lines l JOIN both_years b ON l.npi = b.npi
+        WHERE l.l_pre = 0 AND l.l_post > 0 GROUP BY l.payer)
+SELECT per.payer, per.n_reached, per.change_reached, ctl.n_control, ctl.change_control,
+       per.change_reached - ctl.change_control AS did
+FROM per, ctl
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "load_claims": LOADED_CLAIMS_SQL,
@@ -527,4 +548,5 @@ BY_QUERY = {
     "claims_by_specialty_trend": SPECIALTY_TRENDS_SQL,
     "specialty_did": SPECIALTY_DID_SQL,
     "manufacturer_reach": MANUFACTURER_REACH_SQL,
+    "reach_did": REACH_DID_SQL,
 }
