@@ -343,3 +343,39 @@ def test_quantile_bin_sizes_for_a_large_cohort(spark):
     )
     sizes = {r["bin"]: r["count"] for r in quantile_bins(df, "uplift", "npi", 10).groupBy("bin").count().collect()}
     assert sizes == {b: (1852 if b in (4, 7) else 1853) for b in range(1, 11)}
+
+
+def test_payer_concentration_top_k_is_exact_with_a_hot_payer_and_ties(spark):
+    from collections import Counter
+
+    from effectpanel.operators.exposure import payer_concentration
+
+    # Made-up payment lines: one payer holds most lines, many recipients tie at
+    # the top-10 boundary, and payer text varies in case and padding.
+    rng = random.Random(3)
+    rows = []
+    for i in range(3000):
+        npi = f"N{rng.randrange(400):04d}"
+        payer = rng.choice([" Big Pharma ", "big pharma", "BIG PHARMA"]) if i % 4 else "Small Co"
+        rows.append((payer, npi, 2021 + (i % 2)))
+    rows += [("Small Co", f"T{j:02d}", 2021) for j in range(30) for _ in range(3)]
+    rows += [(None, "N0001", 2021), ("  ", "N0002", 2021)]
+    events = spark.createDataFrame(rows, "manufacturer string, npi string, year int")
+    got = {(r["payer"], r["year"]): r for r in payer_concentration(events, top=10, salts=7).collect()}
+
+    per = Counter()
+    for payer, npi, year in rows:
+        name = (payer or "").strip().upper()
+        if name:
+            per[(name, year, npi)] += 1
+    groups = {}
+    for (name, year, npi), n in per.items():
+        groups.setdefault((name, year), []).append((-n, npi))
+    assert set(got) == set(groups)
+    for key, members in groups.items():
+        members.sort()
+        lines = sum(-n for n, _ in members)
+        top = sum(-n for n, _ in members[:10])
+        r = got[key]
+        assert (r["lines"], r["recipients"], r["top_lines"]) == (lines, len(members), top)
+        assert r["top_share"] == pytest.approx(top / lines)
