@@ -96,3 +96,16 @@ def mix_sources(
     crossed = F.floor(place * share + F.col("offset")) - F.floor((place - 1) * share + F.col("offset"))
     copies = F.when(F.col("source_size") > 0, crossed).otherwise(0).cast("long")
     return mixed.select(id_col, "source", "size", "source_size", "target", copies.alias("copies"))
+
+
+def take_copies(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The documents, each as often as the mix takes it.
+
+    All columns stay. Rows without an id are taken once; rows that repeat an id
+    are each taken as often as one of them.
+    """
+    counts = mixed.select(F.col(id_col).alias("_id"), "copies").dropDuplicates(["_id"])
+    times = F.coalesce("copies", F.lit(1)).cast("int")
+    drawn = docs.join(counts, F.col(id_col) == F.col("_id"), "left")
+    copies = F.explode(F.array_repeat(F.lit(True), times)).alias("_copy")
+    return drawn.select(*[F.col(f"`{c}`") for c in docs.columns], copies).drop("_copy")

@@ -36,15 +36,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def learning_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels to learn from; the other third is held out to measure accuracy."""
+    return _table(spark, folder, "labels").filter(~_held_out())
+
+
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     docs = _table(spark, folder, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    model = learn_toxicity(docs, _table(spark, folder, "labels").filter(~held_out))
+    model = learn_toxicity(docs, learning_labels(spark, folder))
     scores = score_toxicity(docs.select("doc_id", "text"), model)
     return scores.select(
         "doc_id",
-        held_out.alias("held_out"),
+        _held_out().alias("held_out"),
         "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
     )
