@@ -31,7 +31,7 @@ PIECES = (
 )
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Bytes of new pieces that one replay takes, and pieces that a worker remembers.
-REPLAY_BYTES, REMEMBERED = 1_000_000, 400_000
+REPLAY_BYTES, REMEMBERED = 400_000, 300_000
 
 
 def read_ranks(spark: SparkSession, path: str | None = None) -> bytes:
