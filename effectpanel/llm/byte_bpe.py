@@ -166,21 +166,31 @@ def _replay(rank_file: bytes) -> MergeReplay:
 
 
 def encode_texts(
-    docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col: str = "ids", pattern: str = PIECES
+    docs: DataFrame,
+    ranks: bytes,
+    text_col: str = "text",
+    ids_col: str = "ids",
+    decoded_col: str | None = None,
+    pattern: str = PIECES,
 ) -> DataFrame:
     """Add the token ids of each text, packed as little-endian unsigned 32-bit integers.
 
-    All other columns and all rows stay; a column already called ``ids_col`` is
-    replaced. Null and empty texts have no tokens. Strings of special tokens are
-    ordinary text.
+    With ``decoded_col`` the bytes that these ids decode to are added too, which
+    saves sending the ids through a second Python worker. All other columns and
+    all rows stay; columns already called like the new ones are replaced. Null
+    and empty texts have no tokens. Strings of special tokens are ordinary text.
     """
-    out = docs.drop(ids_col).withColumn(ids_col, F.lit(None).cast("binary"))
+    new = [ids_col, *([decoded_col] if decoded_col else [])]
+    out = docs.drop(*new).select("*", *[F.lit(None).cast("binary").alias(name) for name in new])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, pieces = _replay(ranks), regex.compile(pattern)
         for part, texts in text_groups(batches, text_col):
-            ids = pa.array(model.encode(texts, pieces), pa.binary())
-            yield part.set_column(part.num_columns - 1, ids_col, ids)
+            ids = model.encode(texts, pieces)
+            columns = [ids, map(model.decode, ids)][: len(new)]
+            added = [pa.array(values, pa.binary()) for values in columns]
+            kept = part.columns[: part.num_columns - len(new)]
+            yield pa.RecordBatch.from_arrays([*kept, *added], part.schema.names)
 
     return out.mapInArrow(run, out.schema)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effectpanel.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from effectpanel.llm.byte_bpe import encode_texts, read_ranks
 from effectpanel.llm.mixing import mix_sources
 from effectpanel.llm.near_duplicates import near_duplicate_groups
 from effectpanel.llm.quality_rules import judge_quality
@@ -70,7 +70,7 @@ def byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token ids and the bytes they decode to, as digests."""
     ranks = read_ranks(spark)
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    decoded = decode_ids(encode_texts(docs, ranks).drop("text"), ranks)
+    decoded = encode_texts(docs, ranks, decoded_col="decoded")
     return decoded.select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
