@@ -13,3 +13,8 @@ def beside(one_row: DataFrame, other_one_row: DataFrame) -> DataFrame:
     then has one row, and the broadcast side is a single row by construction.
     """
     return one_row.join(F.broadcast(other_one_row), how="cross")
+
+
+def beside_all(rows: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Put the columns of a one-row result beside every row."""
+    return rows.join(F.broadcast(one_row), how="cross")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from effectpanel.functions.frames import beside
@@ -191,6 +191,11 @@ def matched_weights(pairs: DataFrame) -> DataFrame:
     return t_rows.withColumn("t", F.lit(1)).unionByName(c_rows.withColumn("t", F.lit(0)))
 
 
+def _variance(x: Column) -> Column:
+    """Sample variance, exactly 0 for a constant and NULL for fewer than two values."""
+    return F.when((F.count(x) > 1) & (F.min(x) == F.max(x)), 0.0).otherwise(F.var_samp(x))
+
+
 def covariate_balance(features: DataFrame, arms: DataFrame, pairs: DataFrame) -> DataFrame:
     """Standardised mean differences per feature, before and after matching.
 
@@ -206,16 +211,20 @@ def covariate_balance(features: DataFrame, arms: DataFrame, pairs: DataFrame) ->
         .agg(
             F.avg(F.when(t, F.col("value"))).alias("mt"),
             F.avg(F.when(c, F.col("value"))).alias("mc"),
-            F.var_samp(F.when(t, F.col("value"))).alias("vt"),
-            F.var_samp(F.when(c, F.col("value"))).alias("vc"),
+            _variance(F.when(t, F.col("value"))).alias("vt"),
+            _variance(F.when(c, F.col("value"))).alias("vc"),
         )
         .select("feature", _smd(F.col("mt"), F.col("mc"), F.col("vt"), F.col("vc")).alias("smd_before"))
     )
     w = matched_weights(pairs)
-    x = F.col("value")
+    # Squares are summed about each feature's mean, so that large values keep their digits.
+    # One row per feature, so the means are broadcast.
+    means = features.groupBy("feature").agg(F.avg("value").alias("middle"))
+    x = F.col("value") - F.col("middle")
     wx = F.col("w") * x
     stats = (
-        features.where(x.isNotNull())
+        features.where(F.col("value").isNotNull())
+        .join(F.broadcast(means), "feature")
         .join(w, "npi")
         .groupBy("feature")
         .agg(
@@ -225,23 +234,30 @@ def covariate_balance(features: DataFrame, arms: DataFrame, pairs: DataFrame) ->
             F.sum(F.when(c, wx)).alias("sc"),
             F.sum(F.when(t, wx * x)).alias("qt"),
             F.sum(F.when(c, wx * x)).alias("qc"),
+            (F.min(F.when(t, x)) == F.max(F.when(t, x))).alias("same_t"),
+            (F.min(F.when(c, x)) == F.max(F.when(c, x))).alias("same_c"),
         )
     )
 
     def mean(s, n):
         return F.when(F.col(n) > 0, F.col(s) / F.col(n))
 
-    def var(q, s, n):
+    def var(q, s, n, same):
         return F.when(
             F.col(n) > 1,
-            F.greatest(F.lit(0.0), (F.col(q) - F.col(s) * F.col(s) / F.col(n)) / (F.col(n) - 1)),
+            F.when(F.col(same), 0.0).otherwise(
+                F.greatest(F.lit(0.0), (F.col(q) - F.col(s) * F.col(s) / F.col(n)) / (F.col(n) - 1))
+            ),
         )
 
     after = stats.select(
         "feature",
-        _smd(mean("st", "nt"), mean("sc", "nc"), var("qt", "st", "nt"), var("qc", "sc", "nc")).alias(
-            "smd_after"
-        ),
+        _smd(
+            mean("st", "nt"),
+            mean("sc", "nc"),
+            var("qt", "st", "nt", "same_t"),
+            var("qc", "sc", "nc", "same_c"),
+        ).alias("smd_after"),
     )
     return before.join(after, "feature", "left").select("feature", "smd_before", "smd_after")
 
@@ -338,8 +354,9 @@ def fit_logistic(
     Each step is one distributed pass: every task sums the gradient and the
     (p+1) x (p+1) Hessian of its rows with vectorised numpy and emits a
     single row, so only one small row per partition reaches the driver,
-    where the linear system is solved. The objective is strictly convex, so
-    the steps converge to its unique optimum in a few passes.
+    where the linear system is solved. A step that raises the objective is
+    halved. The objective is strictly convex, so the steps converge to its
+    unique optimum in a few passes; an error is raised if they do not.
     """
     import numpy as np
 
@@ -347,7 +364,7 @@ def fit_logistic(
     penalty = np.eye(p + 1)
     penalty[0, 0] = 0.0
     rows = data.select(*[F.col(x).cast("double") for x in cols], F.col(label).cast("double").alias("_y"))
-    out_schema = "grad array<double>, hess array<double>"
+    out_schema = "loss double, grad array<double>, hess array<double>"
 
     def partial_sums(beta):
         def run(batches):
@@ -355,25 +372,34 @@ def fit_logistic(
 
             grad = np.zeros(p + 1)
             hess = np.zeros((p + 1, p + 1))
+            loss = 0.0
             for pdf in batches:
                 x = np.column_stack([np.ones(len(pdf)), pdf[list(cols)].to_numpy(dtype=float)])
-                prob = 1.0 / (1.0 + np.exp(-(x @ beta)))
-                grad += x.T @ (prob - pdf["_y"].to_numpy(dtype=float))
+                score, y = x @ beta, pdf["_y"].to_numpy(dtype=float)
+                prob = 1.0 / (1.0 + np.exp(-score))
+                loss += float(np.sum(np.logaddexp(0.0, score) - y * score))
+                grad += x.T @ (prob - y)
                 hess += (x * (prob * (1.0 - prob))[:, None]).T @ x
-            yield pd.DataFrame({"grad": [grad.tolist()], "hess": [hess.ravel().tolist()]})
+            yield pd.DataFrame({"loss": [loss], "grad": [grad.tolist()], "hess": [hess.ravel().tolist()]})
 
         return run
 
-    b = np.zeros(p + 1)
+    b, step, least = np.zeros(p + 1), np.zeros(p + 1), np.inf
     for _ in range(max_iter):
         parts = rows.mapInPandas(partial_sums(b.copy()), out_schema).collect()
+        loss = c * sum(r["loss"] for r in parts) + 0.5 * b @ penalty @ b
+        if loss > least * (1 + 1e-12):
+            step = step / 2
+            b = b + step
+            continue
+        least = loss
         grad = c * np.sum([np.array(r["grad"]) for r in parts], axis=0) + penalty @ b
         hess = c * np.sum([np.array(r["hess"]).reshape(p + 1, p + 1) for r in parts], axis=0) + penalty
         step = np.linalg.solve(hess, grad)
         b = b - step
         if float(np.max(np.abs(step))) < tol:
-            break
-    return float(b[0]), [float(v) for v in b[1:]]
+            return float(b[0]), [float(v) for v in b[1:]]
+    raise RuntimeError(f"the logistic model did not converge in {max_iter} steps")
 
 
 def propensity_scores(features: DataFrame, arms: DataFrame, c: float = 1.0) -> DataFrame:

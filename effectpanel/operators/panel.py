@@ -10,8 +10,6 @@ data, and payments without a prescribing row are dropped.
 
 from __future__ import annotations
 
-import functools
-import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,10 +28,6 @@ from effectpanel.spec import Catalog, StudySpec, class_slug, DEFAULT_SPEC
 
 KEY = ["npi", "year"]
 
-# Above this many outcome brands, count distinct brands with a distinct
-# aggregate instead of one presence flag per brand.
-MAX_BRAND_FLAGS = 64
-
 
 def _load_rank(catalog: Catalog) -> Column:
     expr = None
@@ -61,14 +55,8 @@ def rollup_outcomes(facts: DataFrame, catalog: Catalog) -> DataFrame:
     rank = _load_rank(catalog)
     # Without landing positions, ties within a brand go to the smallest value.
     position = F.col(SOURCE_ROW) if SOURCE_ROW in facts.columns else F.lit(None).cast("long")
-    brands = catalog.outcome_brands
-    if 0 < len(brands) <= MAX_BRAND_FLAGS:
-        n_drugs = functools.reduce(
-            operator.add,
-            [F.max(F.when(F.col("brand") == b, F.lit(1)).otherwise(F.lit(0))).cast("long") for b in brands],
-        )
-    else:
-        n_drugs = F.count_distinct("brand")
+    # A set of the few brands of one unit and year; unlike a distinct count it needs no second shuffle.
+    n_drugs = F.size(F.collect_set("brand"))
     claims = F.col("claims")
     aggs = [
         F.coalesce(F.sum("claims"), F.lit(0.0)).alias("rx_total"),

@@ -210,10 +210,6 @@ def gated_targets(segments: DataFrame, verdict: DataFrame) -> DataFrame:
 
 # -- cross-fitting -----------------------------------------------------------------
 
-# Rows per partition of the data a model is fitted on.
-FIT_ROWS_PER_PARTITION = 100_000
-
-
 def boosted_trees(seed: int, trees: int = 400):
     """The published learner: 400 trees of depth 5, rate 0.05, 0.8 row and
     feature sampling. MLlib samples features per split and has no leaf
@@ -240,6 +236,7 @@ def cross_fit_uplift(
     seed: int = 42,
     k: int = 5,
     parallelism: int = 4,
+    partitions: int = 2,
 ) -> DataFrame:
     """T-learner scores: for each fold, one regressor per arm is trained on the
     other folds' units of that arm, and both score the fold's units.
@@ -247,7 +244,9 @@ def cross_fit_uplift(
     ``features`` is long (npi, feature, value) and includes ``label``;
     ``folds`` is (npi, t, fold). No unit is scored by a model trained on it.
     The 2k fits are independent Spark jobs and run concurrently from a small
-    thread pool; each fit is distributed by MLlib.
+    thread pool; each fit is distributed by MLlib over ``partitions`` tasks.
+    MLlib draws its row samples per partition, so scores repeat for the same
+    seed and number of partitions, whatever the order of the input.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -264,18 +263,14 @@ def cross_fit_uplift(
     )
     data = VectorAssembler(inputCols=cols, outputCol="_x").transform(data).select(
         "npi", "t", "fold", "_label", "_x"
-    ).cache()
-    # Each boosting round runs one job per tree level over every partition, so
-    # fits read partitions sized to the rows (merged without a shuffle) rather
-    # than one per shuffle partition.
-    parts = max(1, -(-data.count() // FIT_ROWS_PER_PARTITION))
-    fit_data = data.coalesce(parts)
+    )
+    data = data.repartition(partitions, "npi").sortWithinPartitions("npi").cache()
 
     def fit_and_score(job):
         f, arm = job
-        train = fit_data.where((F.col("fold") != f) & (F.col("t") == arm))
+        train = data.where((F.col("fold") != f) & (F.col("t") == arm))
         model = learner_factory(seed).fit(train)
-        held = fit_data.where(F.col("fold") == f)
+        held = data.where(F.col("fold") == f)
         return model.transform(held).select("npi", F.lit(arm).alias("_arm"), F.col("_pred"))
 
     jobs = [(f, arm) for f in range(k) for arm in (1, 0)]

@@ -69,16 +69,22 @@ def update_stored_panel(
     out_root: str,
     spec: StudySpec = DEFAULT_SPEC,
 ) -> str:
-    """Merge every landed period missing from the stored panel; return the path
-    of the committed merged panel (``stored_path`` when nothing is new)."""
+    """Merge every landed period that the stored panel lacks, or has without its
+    payments; return the path of the committed merged panel (``stored_path``
+    when nothing is new). Claims and payments of a year may land in any order."""
     stored = spark.read.parquet(stored_path).withColumn("year", F.col("year").cast("int"))
     have = set(distinct_years(stored))
     landed = distinct_years(facts)
-    new = [y for y in landed if y not in have]
+    exposed = set(distinct_years(stored.where("pay_n > 0")))
+    paid = set(distinct_years(events)) & set(landed)
+    new = sorted((set(landed) - have) | (paid - exposed))
     if not new:
         return stored_path
-    covered = sorted(have | set(new))
-    out = f"{out_root}/years={'-'.join(str(y) for y in covered)}"
+
+    def named(years):
+        return "-".join(str(y) for y in sorted(years))
+
+    out = f"{out_root}/claims-{named(have | set(new))}_payments-{named(exposed | paid)}"
     if not is_committed(spark, out):
         merged = merge_periods(stored.select(*panel_columns(catalog)), facts, events, catalog, new, spec)
         merged.write.mode("overwrite").partitionBy("year").parquet(out)

@@ -18,14 +18,15 @@ from effectpanel.operators.panel import segment_trends
 from effectpanel.plans.study import Study
 from effectpanel.sources import manifest, payments
 
-_STUDIES: dict[tuple[str, str], Study] = {}
+_STUDIES: dict[tuple[str, str, str], Study] = {}
 
 
 def study(spark: SparkSession, source_dir: str) -> Study:
-    """The session's study over ``source_dir`` (created on first use)."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    """The session's study over ``source_dir``; a new one when the inputs have changed."""
+    fresh = Study(spark, source_dir)
+    key = (spark.sparkContext.applicationId, fresh.source_dir, fresh.workspace.root)
     if key not in _STUDIES:
-        _STUDIES[key] = Study(spark, source_dir)
+        _STUDIES[key] = fresh
     return _STUDIES[key]
 
 
@@ -446,16 +447,10 @@ def pseudonymize(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def review_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refit uplift scores for every seed and export the review bundle."""
-    from effectpanel.plans.studies import export_review
+    from effectpanel.plans.studies import export_review, learned_uplift_many
 
-    return export_review(study(spark, source_dir))
-
-
-def write_review_bundle(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the five review datasets; lists each dataset with its row count."""
-    from effectpanel.plans.studies import export_review
-
-    return export_review(study(spark, source_dir))
+    s = study(spark, source_dir)
+    return export_review(s, learned_uplift_many(s, s.spec.seeds))
 
 
 # -- approximate answers for large inputs ------------------------------------------------

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effectpanel.functions.frames import beside
+from effectpanel.functions.frames import beside, beside_all
 from effectpanel.operators import did, matching, stability, trends, uplift
 from effectpanel.operators.features import propensity_features, trajectory_features
 from effectpanel.operators.ranking import stratified_folds
@@ -60,8 +60,9 @@ def run_psm(s: Study, store_reports: bool = True) -> PsmResult:
     return PsmResult(scores, supported, pairs, summary, balance, report, effects)
 
 
-def _scores_path(s: Study, seed: int) -> str:
-    return s.workspace.scratch(f"uplift_scores/seed={seed}")
+def _scores_path(s: Study, seed: int, learner_factory) -> str:
+    learner = f"{learner_factory.__module__}.{learner_factory.__qualname__}"
+    return s.workspace.scratch(f"uplift_scores/spec={s.spec.key}/learner={learner}/seed={seed}")
 
 
 def learned_uplift(s: Study, seed: int, learner_factory=uplift.boosted_trees) -> DataFrame:
@@ -75,7 +76,7 @@ def learned_uplift_many(
     """Scores for several seeds; missing seeds are fitted concurrently."""
     from concurrent.futures import ThreadPoolExecutor
 
-    missing = [seed for seed in seeds if not is_committed(s.spark, _scores_path(s, seed))]
+    missing = [seed for seed in seeds if not is_committed(s.spark, _scores_path(s, seed, learner_factory))]
     if missing:
         cohort = s.full_history_cohort().select("npi", F.col("treated").alias("t")).cache()
         feats = trajectory_features(
@@ -91,12 +92,13 @@ def learned_uplift_many(
                 seed,
                 s.spec.folds,
                 parallelism=max(1, MAX_CONCURRENT_FITS // len(missing)),
+                partitions=s.spec.fit_partitions,
             )
-            scores.write.mode("overwrite").parquet(_scores_path(s, seed))
+            scores.write.mode("overwrite").parquet(_scores_path(s, seed, learner_factory))
 
         with ThreadPoolExecutor(max_workers=len(missing)) as pool:
             list(pool.map(fit, missing))
-    return {seed: s.spark.read.parquet(_scores_path(s, seed)) for seed in seeds}
+    return {seed: s.spark.read.parquet(_scores_path(s, seed, learner_factory)) for seed in seeds}
 
 
 def evaluate_uplift(s: Study, scores: DataFrame) -> dict[str, DataFrame]:
@@ -154,14 +156,15 @@ CAVEATS = [
 ]
 
 
-def export_review(s: Study, learner_factory=uplift.boosted_trees) -> DataFrame:
-    """Fit scores for every seed and write caveats, review rows, decile
-    evidence, seed verdicts and the method ladder as five datasets.
+def export_review(s: Study, by_seed: dict[int, DataFrame]) -> DataFrame:
+    """Write caveats, review rows, decile evidence, seed verdicts with the
+    stability summary, and the method ladder as five datasets.
 
-    Returns one row per dataset with its path and row count.
+    ``by_seed`` has the uplift scores of every seed of the study. Each review row
+    says whether the ranking passed, so that no row is read without it. Returns
+    one row per dataset with its path and row count.
     """
     spec = s.spec
-    by_seed = learned_uplift_many(s, list(spec.seeds), learner_factory)
     pairs = [(seed, by_seed[seed]) for seed in spec.seeds]
     stab = stability.score_stability(pairs, spec.bins).cache()
     verdicts = stability.seed_verdicts(pairs, spec.qini_points)
@@ -170,6 +173,8 @@ def export_review(s: Study, learner_factory=uplift.boosted_trees) -> DataFrame:
     first = by_seed[spec.seeds[0]]
     deciles = uplift.uplift_deciles(first, spec.bins)
     verdict = uplift.ranking_verdict(uplift.qini_area(uplift.qini_curve(first, spec.qini_points)), deciles)
+    review = beside_all(review, verdict.select(F.col("passes").alias("ranking_passes")))
+    verdicts = beside_all(verdicts, stability.stability_summary(stab, verdicts))
     pre, post = s.pre_post
     psm = run_psm(s, store_reports=False)
     by_year = trends.group_trends(s.panel, cohort)

@@ -90,11 +90,17 @@ class Study:
         events = self.events(years=years, skip_missing=True)
         return build_panel(facts, events, self.catalog, self.spec)
 
+    @property
+    def panel_path(self) -> str:
+        return f"{self.workspace.panel}/spec={self.spec.key}"
+
     def store_panel(self, panel: DataFrame) -> None:
-        panel.write.mode("overwrite").partitionBy("year").parquet(self.workspace.panel)
+        # Whole years go to few tasks, split by size, so files don't number tasks times years.
+        panel = panel.hint("rebalance", "year")
+        panel.write.mode("overwrite").partitionBy("year").parquet(self.panel_path)
 
     def read_panel(self) -> DataFrame:
-        stored = self.spark.read.parquet(self.workspace.panel)
+        stored = self.spark.read.parquet(self.panel_path)
         return stored.withColumn("year", F.col("year").cast("int")).select(
             *panel_columns(self.catalog)
         )
@@ -102,7 +108,7 @@ class Study:
     @cached_property
     def panel(self) -> DataFrame:
         """The stored panel, built and written once if it is not stored yet."""
-        if not is_committed(self.spark, self.workspace.panel):
+        if not is_committed(self.spark, self.panel_path):
             self.store_panel(self.build_panel())
         return self.read_panel()
 

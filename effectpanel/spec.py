@@ -7,6 +7,7 @@ become literal predicates and derived column names. Its size is checked.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from dataclasses import dataclass, field
 
@@ -101,6 +102,9 @@ class StudySpec:
     balance_limit: float = 0.10
     balance_top: int = 9
     folds: int = 5
+    # Tasks of each boosted-tree fit. Part of the design, since it changes the
+    # row samples; raise it for cohorts of millions.
+    fit_partitions: int = 2
     seeds: tuple[int, ...] = (42, 7, 2024)
     qini_points: int = 20
     bins: int = 10
@@ -115,4 +119,10 @@ class StudySpec:
     )
 
 
+    @property
+    def key(self) -> str:
+        """A short name for these parameters, for what is stored under them."""
+        return hashlib.sha1(repr(self).encode()).hexdigest()[:12]
+
+
 DEFAULT_SPEC = StudySpec()
