@@ -19,6 +19,9 @@ from effectpanel.operators.ranking import global_rank
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_COPIES = 3
+#: Random offsets tried for each source; the one that comes nearest to the target
+#: is used, so that one very long document doesn't throw a small source off.
+OFFSETS = 16
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -82,20 +85,36 @@ def mix_sources(
     the same id, source and size may swap their copies.
     """
     size = count_words(F.col(text_col))
-    sizes = docs.select(id_col, F.col(source_col).alias("source"), size.alias("size"))
+    sizes = stored(docs.select(id_col, F.col(source_col).alias("source"), size.alias("size")), "sizes")
     order = [F.col("source").asc_nulls_last(), F.col("size"), F.xxhash64(F.lit(seed), id_col), F.col(id_col)]
     ranked = global_rank(sizes, order)
-    name = F.coalesce("source", F.lit(""))
-    offset = F.pmod(F.xxhash64(F.lit(seed), name), F.lit(1_000_003)) / 1_000_003
-    targets = source_targets(ranked, weights, max_copies).withColumn("offset", offset)
-    targets = stored(targets.withColumnRenamed("source", "of"), "source-targets")
-    mixed = ranked.join(targets, F.col("source").eqNullSafe(F.col("of")))
-
-    share = F.col("target") / F.col("source_size")
-    place = F.col("rank") - F.col("first")
-    crossed = F.floor(place * share + F.col("offset")) - F.floor((place - 1) * share + F.col("offset"))
-    copies = F.when(F.col("source_size") > 0, crossed).otherwise(0).cast("long")
-    return mixed.select(id_col, "source", "size", "source_size", "target", copies.alias("copies"))
+    targets = source_targets(ranked, weights, max_copies).withColumnRenamed("source", "of")
+    targets = stored(targets, "source-targets")
+    own = F.col("source").eqNullSafe(F.col("of"))
+
+    def draw(number: int) -> Column:
+        name = F.coalesce("of", F.lit(""))
+        return F.pmod(F.xxhash64(F.lit(seed), F.lit(number), name), F.lit(1_000_003)) / 1_000_003
+
+    per_source = ["of", "source_size", "first", "target"]
+    tried = ranked.join(targets, own).groupBy(*per_source)
+    tried = tried.agg(*[F.sum(F.col("size") * _copies(draw(i))).alias(f"taken{i}") for i in range(OFFSETS)])
+    misses = [
+        F.struct(F.abs(F.col(f"taken{i}") - F.col("target")).alias("miss"), draw(i).alias("offset"))
+        for i in range(OFFSETS)
+    ]
+    chosen = stored(tried.select(*per_source, F.least(*misses)["offset"].alias("offset")), "source-offsets")
+    mixed = ranked.join(chosen, own)
+    return mixed.select(
+        id_col, "source", "size", "source_size", "target", _copies(F.col("offset")).alias("copies")
+    )
+
+
+def _copies(offset: Column) -> Column:
+    """Whole numbers that the running sum of expected copies crosses at a document."""
+    place, share = F.col("rank") - F.col("first"), F.col("target") / F.col("source_size")
+    crossed = F.floor(place * share + offset) - F.floor((place - 1) * share + offset)
+    return F.when(F.col("source_size") > 0, crossed).otherwise(0).cast("long")
 
 
 def take_copies(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
