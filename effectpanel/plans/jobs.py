@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from effectpanel.functions.frames import beside
 from effectpanel.operators import cohorts, did, power, trends
+from effectpanel.operators.designs import BrandDesign, brand_designs
+from effectpanel.operators.designs import reach_event_study as reach_by_year
 from effectpanel.operators.panel import panel_summary as summarize_panel
 from effectpanel.operators.panel import pivot_periods as pivot
 from effectpanel.operators.panel import segment_trends
@@ -213,6 +215,25 @@ def reach_did(spark: SparkSession, source_dir: str) -> DataFrame:
     return did_by_payer(s.events(years=[pre, post], skip_missing=True), s.panel, pre, post)
 
 
+#: Did promoting the launched brand grow its class, and the established brand itself?
+BRAND_DESIGNS = (
+    BrandDesign("launch", "pay_n_tirzora", "pay_n_tirzora", "rx_glp1"),
+    BrandDesign("classic", "pay_n_semavira", "pay_n", "rx_semavira"),
+)
+
+
+def brand_design_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The launched and the established brand's first promotion against no promotion, year by year."""
+    s = study(spark, source_dir)
+    return brand_designs(s.panel, s.years, BRAND_DESIGNS)
+
+
+def reach_event_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether prescribers that a payer newly reached were diverging before its first contact."""
+    s = study(spark, source_dir)
+    return reach_by_year(s.events(years=s.years, skip_missing=True), s.panel, s.years)
+
+
 # -- parallel trends -----------------------------------------------------------
 
 

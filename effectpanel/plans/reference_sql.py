@@ -513,6 +513,53 @@ SELECT per.payer, per.n_reached, per.change_reached, ctl.n_control, ctl.change_c
 FROM per, ctl
 """
 
+_BALANCED = """
+span AS (SELECT count(DISTINCT year) AS n, max(year) AS post FROM panel),
+unit AS (SELECT npi, max(pay_n) AS ever FROM panel, span GROUP BY npi, n HAVING count(*) = n),
+step AS (SELECT DISTINCT year AS year_from, lead(year) OVER (ORDER BY year) AS year_to
+         FROM (SELECT DISTINCT year FROM panel)),
+pairs AS (SELECT year_from, year_to, CASE WHEN year_to = post THEN 'real' ELSE 'placebo' END AS kind
+          FROM step, span WHERE year_to IS NOT NULL)"""
+
+BRAND_DESIGN_SQL = f"""
+WITH panel AS ({PANEL_SQL}), {_BALANCED},
+arms AS (
+  SELECT 'launch' AS design, npi,
+         sum(CASE WHEN year = post THEN pay_n_tirzora END) >= 1
+         AND sum(CASE WHEN year < post THEN pay_n_tirzora ELSE 0 END) = 0 AS treated
+  FROM panel, span GROUP BY npi
+  UNION ALL
+  SELECT 'classic', npi,
+         sum(CASE WHEN year = post THEN pay_n_semavira END) >= 1
+         AND sum(CASE WHEN year < post THEN pay_n ELSE 0 END) = 0
+  FROM panel, span GROUP BY npi),
+chg AS (
+  SELECT design, year_from, year_to, kind, treated, ever = 0 AS control,
+         CASE design WHEN 'launch' THEN b.rx_glp1 - a.rx_glp1 ELSE b.rx_semavira - a.rx_semavira END AS c
+  FROM arms JOIN unit USING (npi), pairs, panel a, panel b
+  WHERE a.npi = unit.npi AND b.npi = unit.npi AND a.year = year_from AND b.year = year_to)
+SELECT design, year_from, year_to, kind,
+       count(*) FILTER (WHERE treated) AS n_treated, count(*) FILTER (WHERE control) AS n_control,
+       avg(c) FILTER (WHERE treated) AS change_treated, avg(c) FILTER (WHERE control) AS change_control,
+       avg(c) FILTER (WHERE treated) - avg(c) FILTER (WHERE control) AS did
+FROM chg GROUP BY design, year_from, year_to, kind
+"""
+
+REACH_EVENT_STUDY_SQL = f"""
+WITH panel AS ({PANEL_SQL}), events AS ({LOADED_PAYMENTS_SQL}), {_BALANCED},
+named AS (SELECT upper(regexp_replace(manufacturer, '^\\s+|\\s+$', '', 'g')) AS payer, npi, year
+          FROM events WHERE year IN (SELECT year FROM panel)),
+reached AS (SELECT payer, npi FROM named, span WHERE payer <> '' GROUP BY payer, npi, post HAVING min(year) = post),
+chg AS (SELECT unit.npi, ever, year_from, year_to, kind, b.rx_total - a.rx_total AS c
+        FROM unit, pairs, panel a, panel b
+        WHERE a.npi = unit.npi AND b.npi = unit.npi AND a.year = year_from AND b.year = year_to),
+ctl AS (SELECT year_from, count(*) AS n, avg(c) AS c FROM chg WHERE ever = 0 GROUP BY year_from)
+SELECT payer, chg.year_from, year_to, kind, count(*) AS n_treated, coalesce(any_value(ctl.n), 0) AS n_control,
+       avg(chg.c) - any_value(ctl.c) AS did
+FROM reached JOIN chg USING (npi) LEFT JOIN ctl ON ctl.year_from = chg.year_from
+GROUP BY payer, chg.year_from, year_to, kind
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "load_claims": LOADED_CLAIMS_SQL,
@@ -549,4 +596,6 @@ BY_QUERY = {
     "specialty_did": SPECIALTY_DID_SQL,
     "manufacturer_reach": MANUFACTURER_REACH_SQL,
     "reach_did": REACH_DID_SQL,
+    "brand_design_study": BRAND_DESIGN_SQL,
+    "reach_event_study": REACH_EVENT_STUDY_SQL,
 }
