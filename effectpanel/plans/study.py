@@ -1,10 +1,11 @@
 """A study over one folder of landed tables: landing, the stored panel and cohorts.
 
 ``Study`` ties the operators to storage. The landed tables are read from
-``source_dir``; everything the study stores (landed partitions, manifests,
-the panel) lives in a workspace under the cluster's shared checkpoint folder,
-keyed by a fingerprint of the inputs so a changed input is never served from
-an old store.
+``source_dir``, as Parquet or as fetched (JSON pages of claims, bulk CSV files
+of payments). Everything the study stores lives under the cluster's shared
+checkpoint folder: landed partitions by the files they came from, so that new
+files land only their own years, and the panel and scores by a fingerprint of all
+inputs, so that a changed input is never served from an old store.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 from effectpanel.operators import cohorts
 from effectpanel.operators.panel import build_panel, panel_columns
 from effectpanel.sources import claims, payments
-from effectpanel.sources.store import Workspace, is_committed
+from effectpanel.sources.store import Workspace, is_committed, path_exists
 from effectpanel.spec import DEFAULT_SPEC, Catalog, StudySpec
 
-TABLES = ("rx_claims", "payments", "brand_catalog", "fetch_manifest")
+#: Readers of the two large inputs by file type; the first type found is read.
+CLAIMS_READERS = {"parquet": claims.read_raw, "json": claims.read_raw_json}
+PAYMENTS_READERS = {"parquet": payments.read_raw, "csv": payments.read_raw_csv}
 
 
 class Study:
@@ -36,15 +39,28 @@ class Study:
         self.spec = spec
         self._workspace = workspace
 
-    def table_path(self, name: str) -> str:
-        return f"{self.source_dir}/{name}.parquet"
+    def table_path(self, name: str, file_type: str = "parquet") -> str:
+        return f"{self.source_dir}/{name}.{file_type}"
+
+    def _type_of(self, name: str, readers: dict) -> str:
+        for file_type in readers:
+            if path_exists(self.spark, self.table_path(name, file_type)):
+                return file_type
+        raise FileNotFoundError(f"{self.source_dir} holds no {name} as {' or '.join(readers)}")
+
+    def _read_landed(self, name: str, readers: dict) -> DataFrame:
+        file_type = self._type_of(name, readers)
+        return readers[file_type](self.spark, self.table_path(name, file_type))
 
     @cached_property
     def workspace(self) -> Workspace:
         if self._workspace is not None:
             return self._workspace
-        inputs = [self.table_path(t) for t in ("rx_claims", "payments", "brand_catalog")]
-        return Workspace.for_sources(self.spark, inputs)
+        inputs = [
+            self.table_path("rx_claims", self._type_of("rx_claims", CLAIMS_READERS)),
+            self.table_path("payments", self._type_of("payments", PAYMENTS_READERS)),
+        ]
+        return Workspace.for_sources(self.spark, inputs, self.table_path("brand_catalog"))
 
     @cached_property
     def catalog(self) -> Catalog:
@@ -53,10 +69,10 @@ class Study:
     # -- landed tables -----------------------------------------------------
 
     def raw_claims(self) -> DataFrame:
-        return claims.read_raw(self.spark, self.table_path("rx_claims"))
+        return self._read_landed("rx_claims", CLAIMS_READERS)
 
     def raw_payments(self) -> DataFrame:
-        return payments.read_raw(self.spark, self.table_path("payments"))
+        return self._read_landed("payments", PAYMENTS_READERS)
 
     def fetch_manifest(self) -> DataFrame:
         return self.spark.read.parquet(self.table_path("fetch_manifest"))

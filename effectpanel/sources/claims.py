@@ -59,6 +59,7 @@ FACTS_SCHEMA = T.StructType(
         T.StructField(SOURCE_ROW, T.LongType()),
         T.StructField("brand", T.StringType()),
         T.StructField("year", T.IntegerType()),
+        T.StructField("source", T.StringType()),
     ]
 )
 
@@ -79,7 +80,7 @@ FACT_COLUMNS = [
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """Landed records with a declared all-text schema (absent columns are NULL)."""
-    return spark.read.schema(RAW_SCHEMA).parquet(path)
+    return spark.read.schema(RAW_SCHEMA).parquet(path).select("*", landing.file_stamp())
 
 
 def read_raw_json(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
@@ -87,14 +88,15 @@ def read_raw_json(spark: SparkSession, path: str, year: int | None = None) -> Da
 
     Every kept column is read as text, whether the page wrote it as a string
     or a number; other keys are ignored and absent keys are NULL. ``year``
-    stamps the period of the pages when the records do not carry one.
+    stamps the period of the pages when neither the records nor folders named
+    ``year=...`` carry one.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in RAW_TEXT_COLUMNS])
     if year is None:
         schema = schema.add("year", T.IntegerType())
     df = spark.read.schema(schema).option("multiLine", True).json(path)
     year_col = F.lit(year).cast("int") if year is not None else F.col("year")
-    return df.select(*RAW_TEXT_COLUMNS, year_col.alias("year"))
+    return df.select(*RAW_TEXT_COLUMNS, year_col.alias("year"), landing.file_stamp())
 
 
 def type_facts(raw: DataFrame, brands: Sequence[str]) -> DataFrame:
@@ -125,21 +127,23 @@ def ingest_claims(
     with no records is recorded as stored empty.
     """
     brands = catalog.outcome_brands
-    if years is None:
-        years = landing.distinct_years(raw)
+    sources = landing.list_years(spark, raw, ws.facts_years, ws.landed is not None, years)
     done = landing.stored_keys(spark, ws.facts_manifest)
-    pending = [(b, y) for b in brands for y in years if (b, y) not in done]
+    pending = [(b, y) for b in brands for y, source in sources.items() if (b, y, source) not in done]
     if pending:
-        typed = type_facts(raw.where(F.col("year").isin(list(years))), brands).where(
+        late = sorted({y for _, y in pending})
+        typed = type_facts(raw.where(F.col("year").isin(late)), brands).where(
             landing.key_predicate(pending, "brand")
         )
-        landing.write_partitions(typed, ws.facts, ["brand", "year"])
+        typed = landing.with_source(typed, sources)
+        landing.write_partitions(typed, ws.facts, ["brand", "year", "source"])
         stored = landing.read_partitioned(spark, ws.facts, FACTS_SCHEMA)
         counts = {}
         if stored is not None:
             counts = {
                 (r["brand"], int(r["year"])): int(r["n"])
-                for r in stored.where(landing.key_predicate(pending, "brand"))
+                for r in landing.of_sources(stored, {y: sources[y] for y in late})
+                .where(landing.key_predicate(pending, "brand"))
                 .groupBy("brand", "year")
                 .agg(F.count("*").alias("n"))
                 .collect()
@@ -148,14 +152,15 @@ def ingest_claims(
             spark,
             ws.facts_manifest,
             [
-                (b, y, "stored" if counts.get((b, y), 0) else "empty", counts.get((b, y), 0), None, None)
+                (b, y, sources[y], "stored" if n else "empty", n, None, None)
                 for b, y in pending
+                for n in [counts.get((b, y), 0)]
             ],
         )
     stored = landing.read_partitioned(spark, ws.facts, FACTS_SCHEMA)
     if stored is None:
         return spark.createDataFrame([], FACTS_SCHEMA).select(*FACT_COLUMNS)
-    return stored.select(*FACT_COLUMNS)
+    return landing.of_sources(stored, landing.read_years(spark, ws.facts_years) or {}).select(*FACT_COLUMNS)
 
 
 def load_claims(
@@ -179,7 +184,8 @@ def load_claims(
     stored = landing.read_partitioned(spark, ws.facts, FACTS_SCHEMA)
     if stored is None:
         raise FileNotFoundError(f"no facts are stored under {ws.facts}")
-    chosen = stored.where(F.col("brand").isin(list(brands)))
+    landed = landing.of_sources(stored, landing.read_years(spark, ws.facts_years) or {})
+    chosen = landed.where(F.col("brand").isin(list(brands)))
     if years is not None:
         chosen = chosen.where(F.col("year").isin(list(years)))
     if not chosen.select("year").head(1):

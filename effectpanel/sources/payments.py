@@ -8,6 +8,7 @@ brand, types the amount and the date, and stores the events by file year.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 from effectpanel.functions.parsing import strip_all_space, to_date_ntz, to_number
 from effectpanel.functions.predicates import names_product, not_excluded_recipient
 from effectpanel.sources import landing
-from effectpanel.sources.store import Workspace
+from effectpanel.sources.store import Workspace, is_folder
 from effectpanel.spec import Catalog
 
 SLOT_COLUMNS = [f"Name_of_Drug_or_Biological_or_Device_or_Medical_Supply_{i}" for i in range(1, 6)]
@@ -54,37 +55,52 @@ EVENTS_SCHEMA = T.StructType(
         )
         for name in RENAMES.values()
     ]
-    + [T.StructField("year", T.IntegerType())]
+    + [T.StructField("year", T.IntegerType()), T.StructField("source", T.StringType())]
 )
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """Landed payment lines with a declared all-text schema."""
-    return spark.read.schema(RAW_SCHEMA).parquet(path)
+    return spark.read.schema(RAW_SCHEMA).parquet(path).select("*", landing.file_stamp())
 
 
 def read_raw_csv(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
     """Yearly bulk CSV files, tolerating short and over-long lines.
 
-    Columns are selected by header name, so files whose headers list the
-    columns in another order, or carry extra columns, read the same way. A
-    short line leaves its missing trailing columns NULL; extra fields of a
-    long line are ignored. ``NA`` is read as NULL.
+    Columns are selected by header name, and files are read together only where
+    their headers agree, so files that list the columns in another order, or
+    carry extra columns, read the same way. A short line leaves its missing
+    trailing columns NULL; extra fields of a long line are ignored. ``NA`` is
+    read as NULL. ``year`` stamps the lines when neither a column nor folders
+    named ``year=...`` do.
     """
-    df = (
+    reader = (
         spark.read.option("header", True)
         .option("mode", "PERMISSIVE")
         .option("escape", '"')
         .option("nullValue", "NA")
         .option("enforceSchema", False)
-        .csv(path)
     )
-    present = set(df.columns)
-    cols = [
-        (F.col(f"`{c}`") if c in present else F.lit(None).cast("string")).alias(c) for c in RENAMES
-    ]
-    year_col = F.lit(year).cast("int") if year is not None else F.col("year").cast("int")
-    return df.select(*cols, year_col.alias("year"))
+    # Bulk files are few (a handful a year), and only their first lines are read here.
+    files = [r.path for r in spark.read.format("binaryFile").load(path).select("path").collect()]
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(files):
+        layouts.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    if is_folder(spark, path):
+        reader = reader.option("basePath", path)
+
+    def lines(alike: list[str]) -> DataFrame:
+        df = reader.csv(alike)
+        present = set(df.columns)
+        cols = [
+            (F.col(f"`{c}`") if c in present else F.lit(None).cast("string")).alias(c) for c in RENAMES
+        ]
+        year_col = F.lit(year) if year is not None else F.col("year")
+        return df.select(*cols, year_col.cast("int").alias("year"), landing.file_stamp())
+
+    if not layouts:
+        raise FileNotFoundError(f"no CSV files in {path}")
+    return reduce(DataFrame.unionByName, map(lines, layouts.values()))
 
 
 def product_filter(catalog: Catalog):
@@ -134,10 +150,9 @@ def ingest_payments(
     Lines read and kept per year are counted during the same pass that writes
     the events (observed metrics), and recorded in the manifest.
     """
-    if years is None:
-        years = landing.distinct_years(raw)
+    sources = landing.list_years(spark, raw, ws.events_years, ws.landed is not None, years)
     done = landing.stored_keys(spark, ws.events_manifest)
-    pending = [y for y in years if (None, y) not in done]
+    pending = [y for y, source in sources.items() if (None, y, source) not in done]
     if pending:
         # Lines read are counted before the product filter and lines kept
         # after it, so the five-slot test runs once per line.
@@ -149,7 +164,8 @@ def ingest_payments(
         kept = scoped.where(product_filter(catalog)).observe(
             kept_obs, *[F.count_if(F.col("year") == y).alias(f"kept_{y}") for y in pending]
         )
-        landing.write_partitions(type_events(kept), ws.events, ["year"])
+        typed = landing.with_source(type_events(kept), sources)
+        landing.write_partitions(typed, ws.events, ["year", "source"])
         metrics = {**read_obs.get, **kept_obs.get}
         landing.append_manifest(
             spark,
@@ -158,6 +174,7 @@ def ingest_payments(
                 (
                     None,
                     y,
+                    sources[y],
                     "stored" if metrics[f"kept_{y}"] else "empty",
                     int(metrics[f"kept_{y}"]),
                     int(metrics[f"read_{y}"]),
@@ -169,7 +186,7 @@ def ingest_payments(
     stored = landing.read_partitioned(spark, ws.events, EVENTS_SCHEMA)
     if stored is None:
         return spark.createDataFrame([], EVENTS_SCHEMA).select(*EVENT_COLUMNS)
-    return stored.select(*EVENT_COLUMNS)
+    return landing.of_sources(stored, landing.read_years(spark, ws.events_years) or {}).select(*EVENT_COLUMNS)
 
 
 def clean_events(events: DataFrame) -> DataFrame:
@@ -199,6 +216,7 @@ def load_payments(
         if years and skip_missing:
             return spark.createDataFrame([], EVENTS_SCHEMA).select(*EVENT_COLUMNS)
         raise FileNotFoundError(f"no events are stored under {ws.events}")
+    stored = landing.of_sources(stored, landing.read_years(spark, ws.events_years) or {})
     if years is not None:
         stored = stored.where(F.col("year").isin(list(years)))
         if not skip_missing:

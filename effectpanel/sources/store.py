@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 # Bump when the stored layout or typing rules change, so old stores are not reused.
-STORE_FORMAT = "v2"
+STORE_FORMAT = "v3"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -29,6 +29,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
@@ -63,29 +68,48 @@ def shared_root(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class Workspace:
-    """Paths of one study's stored data."""
+    """Paths of one study's stored data.
+
+    ``root`` holds what is derived from one state of the inputs. ``landed`` holds
+    typed partitions, each named after the files it came from, and outlives
+    changes of the inputs; it is ``root`` itself unless given.
+    """
 
     root: str
+    landed: str | None = None
 
     @classmethod
-    def for_sources(cls, spark: SparkSession, source_paths: list[str]) -> Workspace:
-        return cls(f"{shared_root(spark)}/effectpanel/{fingerprint(spark, source_paths)}")
+    def for_sources(cls, spark: SparkSession, source_paths: list[str], catalog_path: str) -> Workspace:
+        """Landed partitions depend on the catalog's brands, all else on every input."""
+        base = f"{shared_root(spark)}/effectpanel"
+        return cls(
+            f"{base}/{fingerprint(spark, [*source_paths, catalog_path])}",
+            f"{base}/landed-{fingerprint(spark, [catalog_path])}",
+        )
 
     @property
     def facts(self) -> str:
-        return f"{self.root}/facts"
+        return f"{self.landed or self.root}/facts"
 
     @property
     def facts_manifest(self) -> str:
-        return f"{self.root}/facts_manifest"
+        return f"{self.landed or self.root}/facts_manifest"
+
+    @property
+    def facts_years(self) -> str:
+        return f"{self.root}/facts_years"
 
     @property
     def events(self) -> str:
-        return f"{self.root}/events"
+        return f"{self.landed or self.root}/events"
 
     @property
     def events_manifest(self) -> str:
-        return f"{self.root}/events_manifest"
+        return f"{self.landed or self.root}/events_manifest"
+
+    @property
+    def events_years(self) -> str:
+        return f"{self.root}/events_years"
 
     @property
     def panel(self) -> str:

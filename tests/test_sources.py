@@ -12,7 +12,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from effectpanel.sources import claims, payments
-from effectpanel.sources.landing import distinct_years
+from effectpanel.sources.landing import FILE_STAMP, distinct_years
 from effectpanel.sources.store import Workspace
 from effectpanel.spec import Brand, Catalog
 
@@ -62,7 +62,7 @@ def test_csv_reader_tolerates_reordered_short_and_long_lines(spark):
     with open(os.path.join(folder, "payments.csv"), "w") as fh:
         fh.write("\n".join(lines) + "\n")
     raw = payments.read_raw_csv(spark, folder, year=2021)
-    assert raw.columns == [*payments.RENAMES, "year"]
+    assert raw.columns == [*payments.RENAMES, "year", FILE_STAMP]
     events = payments.type_events(raw).orderBy("npi").collect()
     assert [r["npi"] for r in events] == ["111", "222", "333"]
     assert [r["amount"] for r in events] == [None, 35.5, None]
