@@ -2,7 +2,8 @@
 
 Each cohort is one ``groupBy(npi)`` with conditional aggregates over the
 periods it needs, so forming it costs a single shuffle of the (already
-aggregated) panel, whatever the number of periods.
+aggregated) panel, whatever the number of periods. The panel has one row per
+unit and period, so counting rows counts periods.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def balanced_units(panel: DataFrame, years: Sequence[int]) -> DataFrame:
     return (
         panel.where(F.col("year").isin(list(years)))
         .groupBy("npi")
-        .agg(F.count_distinct("year").alias("_n"))
+        .agg(F.count("*").alias("_n"))
         .where(F.col("_n") == len(set(years)))
         .select("npi")
     )
@@ -99,7 +100,7 @@ def full_history_cohort(panel: DataFrame, years: Sequence[int], min_exposure: in
         panel.where(F.col("year").isin(years))
         .groupBy("npi")
         .agg(
-            F.count_distinct("year").alias("_n"),
+            F.count("*").alias("_n"),
             F.max(F.when(F.col("year").isin(pre_years), F.col("pay_n"))).alias("_pay_pre"),
             _at(post, "pay_n").alias("_pay_post"),
         )

@@ -6,7 +6,9 @@ one partial-then-final aggregation with no data skew concerns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from effectpanel.functions.frames import beside
@@ -66,6 +68,53 @@ def diff_in_diff(sample: DataFrame) -> DataFrame:
     )
 
 
+def did_by_threshold(panel: DataFrame, years: Sequence[int], thresholds: Sequence[int]) -> DataFrame:
+    """Arm sizes and difference-in-differences at several exposure thresholds.
+
+    At each threshold, treated units have at least so many exposures in the last
+    year and controls none. ``n_treated``, ``n_control`` and ``did`` are of the units
+    seen in the last two years and unexposed in the first of them; ``fh_treated``,
+    ``fh_control`` and ``real`` of those seen in every year and unexposed before
+    the last. All thresholds share one shuffle of the panel.
+    """
+    pre, post = sorted(set(years))[-2:]
+    year, exposures = F.col("year"), F.col("pay_n")
+    units = (
+        panel.where(year.isin(list(years)))
+        .groupBy("npi")
+        .agg(
+            F.count("*").alias("n_years"),
+            F.max(F.when(year == pre, exposures)).alias("pay_pre"),
+            F.max(F.when(year < post, exposures)).alias("pay_before"),
+            F.max(F.when(year == post, exposures)).alias("pay_post"),
+            F.max(F.when(year == pre, F.col("rx_total"))).alias("y_pre"),
+            F.max(F.when(year == post, F.col("rx_total"))).alias("y_post"),
+        )
+        .where("pay_pre = 0")
+    )
+    always = (F.col("n_years") == len(set(years))) & (F.col("pay_before") == 0)
+    control = F.col("pay_post") == 0
+
+    def change(arm: Column) -> Column:
+        return _mean_if(arm, "y_post") - _mean_if(arm, "y_pre")
+
+    rows = []
+    for least in thresholds:
+        treated = F.col("pay_post") >= least
+        rows.append(
+            F.struct(
+                F.lit(least).cast("int").alias("min_exposure"),
+                F.count_if(treated).alias("n_treated"),
+                F.count_if(control).alias("n_control"),
+                (change(treated) - change(control)).alias("did"),
+                F.count_if(always & treated).alias("fh_treated"),
+                F.count_if(always & control).alias("fh_control"),
+                (change(always & treated) - change(always & control)).alias("real"),
+            )
+        )
+    return units.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
 def diff_in_diff_by(sample: DataFrame, by: str) -> DataFrame:
     """The difference-in-differences of each segment of the sample.
 

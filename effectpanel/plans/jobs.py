@@ -311,31 +311,7 @@ def trends_study(spark: SparkSession, source_dir: str) -> DataFrame:
 def exposure_threshold_study(spark: SparkSession, source_dir: str) -> DataFrame:
     """DiD and the real trend effect at exposure thresholds of one and three."""
     s = study(spark, source_dir)
-    post = s.pre_post[1]
-    rows = None
-    for m in s.spec.exposure_thresholds:
-        sample = s.two_period_cohort(min_exposure=m)
-        fh = s.full_history_cohort(min_exposure=m)
-        two = did.baseline_gap(sample).select("n_treated", "n_control")
-        dd = did.diff_in_diff(sample).select("did")
-        fh_sizes = fh.agg(
-            F.count_if(F.col("treated") == 1).alias("fh_treated"),
-            F.count_if(F.col("treated") == 0).alias("fh_control"),
-        )
-        real = trends.placebo_levels(trends.group_trends(s.panel, fh), post).agg(
-            F.max(F.when(F.col("kind") == "real", F.col("did"))).alias("real")
-        )
-        row = beside(beside(beside(two, dd), fh_sizes), real).select(
-            F.lit(m).cast("int").alias("min_exposure"),
-            "n_treated",
-            "n_control",
-            "did",
-            "fh_treated",
-            "fh_control",
-            "real",
-        )
-        rows = row if rows is None else rows.unionByName(row)
-    return rows
+    return did.did_by_threshold(s.panel, s.years, s.spec.exposure_thresholds)
 
 
 # -- experiment sizing -----------------------------------------------------------
