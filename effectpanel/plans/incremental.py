@@ -1,17 +1,16 @@
-"""Merge newly landed periods into a stored panel instead of rebuilding it.
+"""The stored panel, of which only new and changed years are computed.
 
-Only the new periods' partitions of the landed facts and events are read
-(partition pruning on ``year``) and rolled up. Rows are upserted by
-(npi, year); prior-period columns are recomputed only for units that gained
-or changed a row, every other unit's rows are copied unchanged. The merged
-panel is written to a folder named after the periods it covers, so a rerun
-finds it committed and writes nothing, and a stopped run leaves no committed
-output and is simply redone.
+A year's rows depend on the files of that year and, through the prior-period
+columns, on those of earlier years. Each stored year is therefore named after
+all of them: a new last year adds one partition, and a late file of an earlier
+year renews that year and the ones after it. Rows stored before stay as they
+are, so a stopped run is simply redone and running jobs keep their input.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,68 +23,56 @@ from effectpanel.operators.panel import (
     rollup_exposures,
     rollup_outcomes,
 )
-from effectpanel.sources.landing import distinct_years
-from effectpanel.sources.store import is_committed
+from effectpanel.sources import landing
 from effectpanel.spec import DEFAULT_SPEC, Catalog, StudySpec
 
-PRIOR_COLUMNS = ["rx_total_prior", "rx_glp1_prior", "pay_n_prior", "rx_trend_prior"]
+#: What later rows take from a unit's earlier ones.
+HISTORY = ["npi", "year", "rx_total", "rx_glp1", "pay_n"]
 
 
-def merge_periods(
-    stored: DataFrame,
-    facts: DataFrame,
-    events: DataFrame,
-    catalog: Catalog,
-    years: Sequence[int],
-    spec: StudySpec = DEFAULT_SPEC,
-) -> DataFrame:
-    """The stored panel with rows of ``years`` upserted from landed data."""
-    years = list(years)
-    cols = panel_columns(catalog)
-    new_facts = facts.where(F.col("year").isin(years))
-    new_events = events.where(F.col("year").isin(years))
-    fresh = flag_exposure(
-        join_rollups(rollup_outcomes(new_facts, catalog), rollup_exposures(new_events, catalog), catalog),
-        spec.exposure_thresholds,
-    )
-    keys = fresh.select("npi", "year")
-    touched = fresh.select("npi").distinct()
-    kept = stored.join(keys, ["npi", "year"], "left_anti")
-    untouched = kept.join(touched, "npi", "left_anti").select(*cols)
-    redo = (
-        kept.join(touched, "npi", "left_semi")
-        .drop(*PRIOR_COLUMNS)
-        .unionByName(fresh)
-    )
-    return untouched.unionByName(lag_features(redo).select(*cols))
+def history_sources(claims: Mapping[int, str], payments: Mapping[int, str]) -> dict[int, str]:
+    """For each year with claims, a name for its files and those of all years before."""
+    named, past = {}, hashlib.sha1()
+    for year in sorted(claims):
+        past.update(f"{year} {claims[year]} {payments.get(year)}\n".encode())
+        named[year] = f"v{past.hexdigest()[:16]}"
+    return named
 
 
-def update_stored_panel(
+def update_panel(
     spark: SparkSession,
-    stored_path: str,
+    root: str,
     facts: DataFrame,
     events: DataFrame,
     catalog: Catalog,
-    out_root: str,
+    sources: Mapping[int, str],
     spec: StudySpec = DEFAULT_SPEC,
-) -> str:
-    """Merge every landed period that the stored panel lacks, or has without its
-    payments; return the path of the committed merged panel (``stored_path``
-    when nothing is new). Claims and payments of a year may land in any order."""
-    stored = spark.read.parquet(stored_path).withColumn("year", F.col("year").cast("int"))
-    have = set(distinct_years(stored))
-    landed = distinct_years(facts)
-    exposed = set(distinct_years(stored.where("pay_n > 0")))
-    paid = set(distinct_years(events)) & set(landed)
-    new = sorted((set(landed) - have) | (paid - exposed))
-    if not new:
-        return stored_path
-
-    def named(years):
-        return "-".join(str(y) for y in sorted(years))
+) -> DataFrame:
+    """The panel of the years in ``sources``, stored below ``root``.
 
-    out = f"{out_root}/claims-{named(have | set(new))}_payments-{named(exposed | paid)}"
-    if not is_committed(spark, out):
-        merged = merge_periods(stored.select(*panel_columns(catalog)), facts, events, catalog, new, spec)
-        merged.write.mode("overwrite").partitionBy("year").parquet(out)
-    return out
+    Years stored under the same source are read; from the first other year on,
+    rows are computed and stored. Claims and payments may arrive in any order.
+    """
+    table, manifest = f"{root}/rows", f"{root}/manifest"
+    columns = panel_columns(catalog)
+    stored = landing.stored_keys(spark, manifest)
+    missing = [year for year, source in sources.items() if (None, year, source) not in stored]
+    if missing:
+        first = min(missing)
+        late = {year: source for year, source in sources.items() if year >= first}
+        earlier = {year: source for year, source in sources.items() if year < first}
+        chosen = F.col("year").isin(list(late))
+        rows = join_rollups(
+            rollup_outcomes(facts.where(chosen), catalog), rollup_exposures(events.where(chosen), catalog), catalog
+        )
+        rows = flag_exposure(rows, spec.exposure_thresholds)
+        if earlier:
+            history = landing.of_sources(spark.read.parquet(table), earlier).select(*HISTORY)
+            rows = rows.unionByName(history, allowMissingColumns=True)
+        fresh = lag_features(rows).where(chosen).select(*columns)
+        landing.write_partitions(landing.with_source(fresh, late), table, ["year", "source"])
+        landing.append_manifest(
+            spark, manifest, [(None, year, source, "stored", None, None, None) for year, source in late.items()]
+        )
+    panel = landing.of_sources(spark.read.parquet(table), sources)
+    return panel.withColumn("year", F.col("year").cast("int")).select(*columns)

@@ -3,8 +3,8 @@
 ``Study`` ties the operators to storage. The landed tables are read from
 ``source_dir``, as Parquet or as fetched (JSON pages of claims, bulk CSV files
 of payments). Everything the study stores lives under the cluster's shared
-checkpoint folder: landed partitions by the files they came from, so that new
-files land only their own years, and the panel and scores by a fingerprint of all
+checkpoint folder: landed partitions and panel years by the files they came from,
+so that new files cost only their own years, and scores by a fingerprint of all
 inputs, so that a changed input is never served from an old store.
 """
 
@@ -13,12 +13,12 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from effectpanel.operators import cohorts
-from effectpanel.operators.panel import build_panel, panel_columns
+from effectpanel.plans.incremental import history_sources, update_panel
 from effectpanel.sources import claims, payments
-from effectpanel.sources.store import Workspace, is_committed, path_exists
+from effectpanel.sources.landing import read_years
+from effectpanel.sources.store import Workspace, path_exists
 from effectpanel.spec import DEFAULT_SPEC, Catalog, StudySpec
 
 #: Readers of the two large inputs by file type; the first type found is read.
@@ -99,34 +99,29 @@ class Study:
 
     # -- the stored panel --------------------------------------------------
 
-    def build_panel(self) -> DataFrame:
-        """The panel computed from the landed data (not stored)."""
-        facts = self.facts(with_source_row=True)
-        years = cohorts.panel_years(facts)
-        events = self.events(years=years, skip_missing=True)
-        return build_panel(facts, events, self.catalog, self.spec)
-
-    @property
-    def panel_path(self) -> str:
-        return f"{self.workspace.panel}/spec={self.spec.key}"
-
-    def store_panel(self, panel: DataFrame) -> None:
-        # Whole years go to few tasks, split by size, so files don't number tasks times years.
-        panel = panel.hint("rebalance", "year")
-        panel.write.mode("overwrite").partitionBy("year").parquet(self.panel_path)
-
-    def read_panel(self) -> DataFrame:
-        stored = self.spark.read.parquet(self.panel_path)
-        return stored.withColumn("year", F.col("year").cast("int")).select(
-            *panel_columns(self.catalog)
+    @cached_property
+    def panel_sources(self) -> dict[int, str]:
+        """The panel's years, each with a name for the files that its rows depend on."""
+        self.ingest_claims()
+        self.ingest_payments()
+        return history_sources(
+            read_years(self.spark, self.workspace.facts_years) or {},
+            read_years(self.spark, self.workspace.events_years) or {},
         )
 
     @cached_property
     def panel(self) -> DataFrame:
-        """The stored panel, built and written once if it is not stored yet."""
-        if not is_committed(self.spark, self.panel_path):
-            self.store_panel(self.build_panel())
-        return self.read_panel()
+        """The stored panel; years that aren't stored yet are computed and written."""
+        sources = self.panel_sources
+        return update_panel(
+            self.spark,
+            f"{self.workspace.panel}/spec={self.spec.key}",
+            self.facts(with_source_row=True),
+            self.events(years=list(sources), skip_missing=True),
+            self.catalog,
+            sources,
+            self.spec,
+        )
 
     @cached_property
     def years(self) -> list[int]:

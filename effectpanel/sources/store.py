@@ -71,8 +71,8 @@ class Workspace:
     """Paths of one study's stored data.
 
     ``root`` holds what is derived from one state of the inputs. ``landed`` holds
-    typed partitions, each named after the files it came from, and outlives
-    changes of the inputs; it is ``root`` itself unless given.
+    typed partitions and panel years, each named after the files it came from, and
+    outlives changes of the inputs; it is ``root`` itself unless given.
     """
 
     root: str
@@ -113,7 +113,7 @@ class Workspace:
 
     @property
     def panel(self) -> str:
-        return f"{self.root}/panel"
+        return f"{self.landed or self.root}/panel"
 
     def scratch(self, name: str) -> str:
         return f"{self.root}/work/{name}"

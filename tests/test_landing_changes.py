@@ -43,21 +43,23 @@ def test_a_new_year_lands_alone(spark, small_dir):
         add_year(spark, small_dir, folder, year)
     before = Study(spark, folder)
     old_panel = rows_of(before.panel)
-    landed = before.workspace.facts, before.workspace.events
+    landed = before.workspace.facts, before.workspace.events, before.workspace.panel
     old_files = stored_files(*landed)
 
     add_year(spark, small_dir, folder, 2021)
     after = Study(spark, folder)
+    new_panel = rows_of(after.panel)
     assert after.years == [2019, 2020, 2021]
     new_files = stored_files(*landed)
     assert {f: new_files.get(f) for f in old_files} == old_files
-    assert all("year=2021" in f for f in new_files.keys() - old_files.keys())
+    added = [f for f in new_files.keys() - old_files.keys() if "/manifest/" not in f]
+    assert added and all("year=2021" in f for f in added)
     assert rows_of(before.panel) == old_panel
 
     clean = new_folder(small_dir)
     for year in (2019, 2020, 2021):
         add_year(spark, small_dir, clean, year)
-    assert rows_of(after.panel) == rows_of(Study(spark, clean).panel)
+    assert new_panel == rows_of(Study(spark, clean).panel)
 
 
 def test_a_changed_year_replaces_its_rows(spark, small_dir):

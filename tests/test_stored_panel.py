@@ -6,12 +6,13 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 import pytest
 
 from effectpanel.operators import matching, uplift
 from effectpanel.operators.panel import build_panel, panel_columns
-from effectpanel.plans.incremental import update_stored_panel
+from effectpanel.plans.incremental import history_sources, update_panel
 from effectpanel.plans.study import Study
 from effectpanel.spec import StudySpec
 
@@ -26,19 +27,21 @@ def test_payments_that_land_after_their_claims_are_merged(spark, small_dir):
     study = Study(spark, small_dir)
     facts, events = study.facts(with_source_row=True), study.events(skip_missing=True)
     last = max(study.years)
-    folder = tempfile.mkdtemp(prefix="effectpanel-test-")
-    early = build_panel(facts, events.where(f"year < {last}"), study.catalog)
-    early.write.partitionBy("year").parquet(f"{folder}/early")
-
-    def update(path):
-        return update_stored_panel(spark, path, facts, events, study.catalog, f"{folder}/merged")
-
-    merged = update(f"{folder}/early")
-    columns = panel_columns(study.catalog)
-    assert rows_of(spark.read.parquet(merged).select(*columns)) == rows_of(
-        build_panel(facts, events, study.catalog).select(*columns)
-    )
-    assert update(merged) == merged
+    root = tempfile.mkdtemp(prefix="effectpanel-test-")
+    claimed = {year: "claims" for year in study.years}
+    unpaid = {year: "payments" for year in study.years if year < last}
+
+    def update(paid, lines):
+        return update_panel(spark, root, facts, lines, study.catalog, history_sources(claimed, paid))
+
+    early = update(unpaid, events.where(f"year < {last}"))
+    assert early.where(f"year = {last} AND pay_n > 0").isEmpty()
+    merged = update({**unpaid, last: "payments"}, events)
+    full = build_panel(facts, events, study.catalog).select(*panel_columns(study.catalog))
+    assert rows_of(merged) == rows_of(full)
+    files = sorted(map(str, Path(root).rglob("*")))
+    update({**unpaid, last: "payments"}, events)
+    assert sorted(map(str, Path(root).rglob("*"))) == files
 
 
 def test_each_parameter_set_has_its_own_panel(spark, small_dir):
