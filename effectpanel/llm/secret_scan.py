@@ -4,8 +4,9 @@ Some patterns are secrets by themselves: assignments to names like ``token``,
 cloud access keys and long hexadecimal numbers. Others are weak: a user name, an
 address, or a short value called ``key`` means little alone. Weak ones are
 reported only where complementary parts lie within one scope of the text: a
-secret with an identifier or an endpoint. The parts of each text are joined by
-the stretch of text that they lie in, so a part meets only those nearby.
+secret with an identifier or an endpoint. A URL with a password in it is both.
+The parts of each text are joined by the stretch of text that they lie in, so a
+part meets only those nearby.
 """
 
 from __future__ import annotations
@@ -20,6 +21,11 @@ from effectpanel.llm.stored import stored
 #: Parts of one credential lie at most so many characters apart.
 SCOPE = 200
 
+#: Where a name begins, be it a word of its own or the last one of a name like
+#: ``db_user``, ``x-auth`` or ``accessKey``.
+NAME_START = r"(?:(?<![\p{L}\p{N}])|(?-i:(?<=[a-z0-9])(?=[A-Z])))"
+SCHEME = r"\b(?:jdbc:)?[a-z][a-z0-9+.-]{0,30}://"
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -47,25 +53,20 @@ KINDS = (
     Kind(
         "weak_secret",
         "secret",
-        r"""(?i)\b(?:pass|pwd|key|auth|credential)s?["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        group=1,
-        least=6,
+        rf"""(?i)(?:password|passwd|secret|token|api_?key|{NAME_START}(?:pass|pwd|key|auth|credential)s?)"""
+        r"""["']?\x20*[:=]\x20*["']?[^\s"'&;,<>]{6,}""",
         weak=True,
     ),
     Kind(
         "identifier",
         "identifier",
-        r"""(?i)\b(?:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?([\w.@-]+)""",
+        rf"""(?i){NAME_START}(?:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?([\w.@-]+)""",
         group=1,
         least=3,
         weak=True,
     ),
-    Kind(
-        "endpoint",
-        "endpoint",
-        r"""(?i)\b(?:https?|ftp|ssh|jdbc:\w+|postgres|mysql|mongodb|redis)://[\w.:@-]+""",
-        weak=True,
-    ),
+    Kind("endpoint", "endpoint", rf"(?i){SCHEME}[\w.:@-]+", weak=True),
+    Kind("url_login", "secret", rf"""(?i){SCHEME}[^\s/?#:@"'<>]*:[^\s/?#"'<>]+@""", weak=True),
 )
 
 
@@ -82,7 +83,9 @@ def find_secrets(
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = texts.select("id", F.explode(F.array(*[_spans(F.col("text"), k) for k in KINDS])).alias("of"))
-    spans = found.select("id", F.inline("of")).distinct()
+    # A long password fits a pattern of either strength; its span counts once, as the stronger.
+    spans = found.select("id", F.inline("of")).groupBy("id", "part", "start", "end")
+    spans = spans.agg(F.min(F.struct("weak", "kind")).alias("as")).select("id", "part", "start", "end", "as.*")
     spans = stored(spans, "secret-parts")
 
     stretch = F.floor(F.col("start") / scope)
