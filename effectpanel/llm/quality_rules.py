@@ -25,12 +25,12 @@ def measure_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add counts of each text.
 
     ``n_words``; ``word_chars``, the characters in words; ``n_symbols``;
-    ``n_dup_lines``, lines with a word that equal an earlier one; and
+    ``n_lines``, lines with a word; ``n_dup_lines``, those that equal an earlier one; and
     ``n_repeat_words``, words in runs of three that occur at least twice. Null
     texts have no words. All other columns and rows stay; columns already called
-    like the five are replaced.
+    like the six are replaced.
     """
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counts = F.transform(
@@ -39,15 +39,21 @@ def measure_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
             F.size(words).alias("n_words"),
             F.length(F.array_join(words, "")).alias("word_chars"),
             F.regexp_count(text, F.lit(r"[#*$%&|<>]")).alias("n_symbols"),
-            _let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))).alias("n_dup_lines"),
+            _let(
+                lines,
+                lambda own: F.struct(
+                    F.size(own).alias("all"), (F.size(own) - F.size(F.array_distinct(own))).alias("again")
+                ),
+            ).alias("lines"),
             _repeated_words(words).alias("n_repeat_words"),
         ),
     )
     own = docs.drop(*names)
     measured = own.withColumn("_counts", F.explode(counts))
+    places = {"n_lines": "lines.all", "n_dup_lines": "lines.again"}
     return measured.select(
         *[F.col(f"`{c}`") for c in own.columns],
-        *[F.col(f"_counts.{name}").cast("long").alias(name) for name in names],
+        *[F.col(f"_counts.{places.get(name, name)}").cast("long").alias(name) for name in names],
     )
 
 
@@ -108,7 +114,7 @@ def judge_quality(
     measured = stored(measure_texts(docs, text_col).drop(text_col), "quality-measures")
     shares = {
         "symbols": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-        "lines": F.col("n_dup_lines") / F.greatest("n_words", F.lit(1)),
+        "lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
         "repeats": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
     }
     sketches = measured.groupBy(F.col(lang_col).alias("_lang"), F.col(source_col).alias("_source")).agg(
