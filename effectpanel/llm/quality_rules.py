@@ -4,10 +4,13 @@ Every text is measured: symbols, repeated lines, repeated word sequences. The
 shares of these are summarised by a mergeable quantile sketch for each language
 and source, and a text fails where a share lies far above its own group's usual
 range. A text also fails fixed rules: too few words, or mostly repeated ones.
+Such texts are left out of the sketches, as they would stretch the usual range.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +18,36 @@ from effectpanel.llm.stored import stored
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: A limit is the median plus this many times the way from the lower quartile to
-#: the median, and at least ``LEAST_EXCESS`` above the median.
-SPREAD, LEAST_EXCESS = 6.0, {"symbols": 0.1, "lines": 0.2, "repeats": 0.3}
+#: Groups of fewer texts take the limits of their language.
+LEAST_TEXTS = 200
+#: Size of the sketches; quantiles are off by about 0.1% of the texts.
+SKETCH_SIZE = 2000
+#: A limit lies above the upper quartile by at least this many times the way from the median to there.
+SPREAD = 3.0
+
+
+@dataclass(frozen=True)
+class Tail:
+    """How far a limit reaches into a group's highest shares.
+
+    It lies above the upper quartile by ``part`` of the way from there to the
+    quantile ``top``. ``least`` is for groups where hardly any text has such a
+    share, and ``most`` for those whose highest shares are the unusual texts
+    themselves, as among few texts.
+    """
+
+    top: float
+    part: float
+    least: float
+    most: float
+
+
+#: Texts full of symbols are common enough to reach the 0.95 quantile themselves, so that limit stays well below it.
+TAILS = {
+    "symbols": Tail(0.95, 0.25, least=0.02, most=0.1),
+    "lines": Tail(0.99, 1.0, least=0.1, most=0.3),
+    "repeats": Tail(0.99, 1.0, least=0.05, most=0.3),
+}
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -117,18 +147,31 @@ def judge_quality(
         "lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
         "repeats": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
     }
-    sketches = measured.groupBy(F.col(lang_col).alias("_lang"), F.col(source_col).alias("_source")).agg(
-        *[F.kll_sketch_agg_double(share).alias(name) for name, share in shares.items()]
+    failed = (F.col("n_words") < MIN_WORDS) | (
+        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
-    limits = stored(
-        sketches.select("_lang", "_source", *[_limit(name).alias(f"_{name}") for name in shares]),
-        "quality-limits",
+    groups = measured.filter(~failed).groupBy(F.col(lang_col).alias("_lang"), F.col(source_col).alias("_source"))
+    sketches = stored(
+        groups.agg(
+            F.count("*").alias("texts"),
+            *[F.kll_sketch_agg_double(share, F.lit(SKETCH_SIZE)).alias(name) for name, share in shares.items()],
+        ),
+        "quality-sketches",
     )
-    judged = measured.join(
-        limits, F.col(lang_col).eqNullSafe(F.col("_lang")) & F.col(source_col).eqNullSafe(F.col("_source"))
+    languages = sketches.groupBy(F.col("_lang").alias("_of")).agg(
+        *[F.kll_merge_agg_double(name, F.lit(SKETCH_SIZE)).alias(f"all_{name}") for name in shares]
     )
-    failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
+    small = F.col("texts") < LEAST_TEXTS
+    limits = sketches.join(languages, F.col("_lang").eqNullSafe(F.col("_of"))).select(
+        "_lang",
+        "_source",
+        *[_limit(F.when(small, F.col(f"all_{n}")).otherwise(F.col(n)), TAILS[n]).alias(f"_{n}") for n in shares],
+    )
+    # Groups without limits have only texts that fail the fixed rules.
+    judged = measured.join(
+        stored(limits, "quality-limits"),
+        F.col(lang_col).eqNullSafe(F.col("_lang")) & F.col(source_col).eqNullSafe(F.col("_source")),
+        "left",
     )
     unusual = F.lit(False)
     for name, share in shares.items():
@@ -140,6 +183,7 @@ def judge_quality(
     )
 
 
-def _limit(name: str) -> Column:
-    quartile, median = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.5))
-    return median + F.greatest(SPREAD * (median - quartile), F.lit(LEAST_EXCESS[name]))
+def _limit(sketch: Column, tail: Tail) -> Column:
+    median, quartile, top = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75, tail.top))
+    reach = F.least(F.greatest(tail.part * (top - quartile), F.lit(tail.least)), F.lit(tail.most))
+    return quartile + F.greatest(SPREAD * (quartile - median), reach)
