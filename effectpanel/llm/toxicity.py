@@ -110,8 +110,9 @@ def learn_toxicity(
     """Learn a model from the documents whose ids ``labels`` marks 0 or 1.
 
     At most ``sample_per_class`` documents of each class are used, those with
-    the lowest hashes of their ids. Labels that are null or without a document
-    are ignored. Without documents of both classes the lexicon is empty.
+    the lowest hashes of their ids; the curve weights each class by all its
+    labels, so scores mean the same for any size of sample. Labels that are null
+    or without a document are ignored. Without documents of both classes the lexicon is empty.
     """
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     marked = marked.filter("id IS NOT NULL")
@@ -119,6 +120,8 @@ def learn_toxicity(
         marked.filter(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(sample_per_class)
         for label in (0, 1)
     ]
+    by_class = marked.filter("label IN (0, 1)").groupBy("label").count()
+    labelled = {row["label"]: row["count"] for row in by_class.collect()}
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     # Bounded by the sample size, so it is broadcast.
     sample = texts.join(F.broadcast(chosen[0].union(chosen[1])), "id").select("label", "text")
@@ -157,7 +160,10 @@ def learn_toxicity(
     rows = sample.mapInArrow(features, "label int, a double, b double").toPandas()
     sample.unpersist()
     rows = rows.sort_values(["label", "a", "b"])
-    curve = fit_curve(rows[["a", "b"]].to_numpy(), rows["label"].to_numpy())
+    stands_for = {label: max(1.0, count / sample_per_class) for label, count in labelled.items()}
+    curve = fit_curve(
+        rows[["a", "b"]].to_numpy(), rows["label"].to_numpy(), rows["label"].map(stands_for).to_numpy()
+    )
     return ToxicityModel(weights, model.exceptions, curve)
 
 
@@ -265,15 +271,17 @@ def choose_terms(
     return chosen
 
 
-def fit_curve(features: np.ndarray, labels: np.ndarray, ridge: float = 0.1) -> tuple[float, float, float]:
-    """Logistic coefficients by Newton's method."""
+def fit_curve(
+    features: np.ndarray, labels: np.ndarray, weights: np.ndarray, ridge: float = 0.1
+) -> tuple[float, float, float]:
+    """Logistic coefficients by Newton's method; each row counts ``weights`` times."""
     x = np.column_stack([np.ones(len(features)), features])
     beta = np.zeros(3)
     penalty = np.diag([1e-6, ridge, ridge])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        slope = x.T @ (labels - p) - penalty @ beta
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty, slope)
+        slope = x.T @ (weights * (labels - p)) - penalty @ beta
+        step = np.linalg.solve((x * (weights * p * (1 - p))[:, None]).T @ x + penalty, slope)
         beta += np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-8:
             break

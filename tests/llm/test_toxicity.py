@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from effectpanel.llm.toxicity import ToxicityModel, fold, learn_toxicity, score_toxicity
+from effectpanel.llm.toxicity import THRESHOLD, ToxicityModel, fold, learn_toxicity, score_toxicity
 
 
 def labelled(spark, n: int = 600):
@@ -40,6 +40,17 @@ def test_held_out_accuracy(spark):
     assert scores[600] == scores[601] < 0.1
 
 
+def test_scores_do_not_depend_on_the_sample_size(spark):
+    draw = random.Random(3)
+    plain = ["".join(draw.choices("bcdfglmnprstaeiou", k=5)) for _ in range(300)]
+    # The invented insult is in all 100 toxic texts and in 100 of 900 clean ones, so it decides nothing.
+    rows = [(i, " ".join(draw.choices(plain, k=20)) + " zorglump" * (i < 200), int(i < 100)) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    for sample in (100, 1000):
+        model = learn_toxicity(docs.drop("toxic"), docs.drop("text"), sample_per_class=sample)
+        assert 0.3 < model.score(rows[0][1]) < THRESHOLD
+
+
 def test_without_both_classes_nothing_is_toxic(spark):
     docs, labels = labelled(spark, 20)
     model = learn_toxicity(docs, labels.filter("toxic = 0"))
