@@ -19,9 +19,6 @@ from effectpanel.operators.ranking import global_rank
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_COPIES = 3
-#: Random offsets tried for each source; the one that comes nearest to the target
-#: is used, so that one very long document doesn't throw a small source off.
-OFFSETS = 16
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -92,21 +89,10 @@ def mix_sources(
     targets = stored(targets, "source-targets")
     own = F.col("source").eqNullSafe(F.col("of"))
 
-    def draw(number: int) -> Column:
-        name = F.coalesce("of", F.lit(""))
-        return F.pmod(F.xxhash64(F.lit(seed), F.lit(number), name), F.lit(1_000_003)) / 1_000_003
-
-    per_source = ["of", "source_size", "first", "target"]
-    tried = ranked.join(targets, own).groupBy(*per_source)
-    tried = tried.agg(*[F.sum(F.col("size") * _copies(draw(i))).alias(f"taken{i}") for i in range(OFFSETS)])
-    misses = [
-        F.struct(F.abs(F.col(f"taken{i}") - F.col("target")).alias("miss"), draw(i).alias("offset"))
-        for i in range(OFFSETS)
-    ]
-    chosen = stored(tried.select(*per_source, F.least(*misses)["offset"].alias("offset")), "source-offsets")
-    mixed = ranked.join(chosen, own)
-    return mixed.select(
-        id_col, "source", "size", "source_size", "target", _copies(F.col("offset")).alias("copies")
+    # One draw for each source, whatever it takes, so that every document keeps its expected copies.
+    offset = F.pmod(F.xxhash64(F.lit(seed), F.coalesce("of", F.lit(""))), F.lit(1_000_003)) / 1_000_003
+    return ranked.join(targets, own).select(
+        id_col, "source", "size", "source_size", "target", _copies(offset).alias("copies")
     )
 
 
