@@ -10,15 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectpanel.llm.byte_bpe import encode_texts, read_ranks
+from effectpanel.llm.fill_in_middle import fill_in_middle, frame_texts
+from effectpanel.llm.lexical_search import search_documents
 from effectpanel.llm.mixing import mix_sources
 from effectpanel.llm.near_duplicates import near_duplicate_groups
 from effectpanel.llm.quality_rules import judge_quality
 from effectpanel.llm.repeated_passages import remove_repeated_passages
 from effectpanel.llm.secret_scan import KINDS, find_secrets
+from effectpanel.llm.stored import new_folder, stored
 from effectpanel.llm.token_counts import count_tokens, read_model
 from effectpanel.llm.toxicity import THRESHOLD, learn_toxicity, score_toxicity
 from effectpanel.llm.url_filter import judge_urls
 from effectpanel.llm.vector_search import top_products
+from effectpanel.llm.web_archives import read_archives, write_archives
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -150,3 +154,22 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     vectors = vectors.select("vec_id", F.when(finite, steps).alias("vector"))
     return top_products(vectors.filter("vec_id % 50 = 0"), vectors)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that rank highest for each benchmark item."""
+    return search_documents(_table(spark, folder, "benchmark"), _table(spark, folder, "documents"), k=20)
+
+
+def middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """A fill-in-the-middle example of every document, as digests of it and of the restored text."""
+    framed = stored(frame_texts(_table(spark, folder, "documents")), "frames")
+    return fill_in_middle(framed).drop("output")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it is read back from web archives written of all pages."""
+    archives = new_folder(spark, "archives")
+    write_archives(_table(spark, folder, "pages"), archives)
+    names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return read_archives(spark, archives).select(*names)

@@ -21,16 +21,20 @@ _numbers = itertools.count()
 _folders: set[str] = set()
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and return it as read from there."""
-    spark = df.sparkSession
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path in this process's own folder that nothing uses yet."""
     folder = f"{shared_root(spark)}/{_RUN}"
     if folder not in _folders:
         _folders.add(folder)
         atexit.register(_delete, spark, folder)
-    path = f"{folder}/{next(_numbers):05d}-{name}"
+    return f"{folder}/{next(_numbers):05d}-{name}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and return it as read from there."""
+    path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _delete(spark: SparkSession, folder: str) -> None:
