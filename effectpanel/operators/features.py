@@ -1,13 +1,14 @@
-"""Model feature tables, kept long: one row per (unit, feature).
+"""Model features of each unit.
 
-Long form keeps feature names as data, so adding a period or a category level
-changes rows, not the schema. Each table is produced by one pass over its
-inputs with ``explode`` of a per-unit array; no per-feature joins.
+Models read one row per unit with all values in an array, beside a list of their
+names. Reports read the long form, one row per unit and feature, in which a new
+period or category level changes rows, not the schema; it is the same row exploded.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +26,20 @@ def _levels(df: DataFrame, col: str) -> list[str]:
     return sorted(r[0] for r in rows if r[0] is not None)
 
 
-def _long(df: DataFrame, pairs: list[tuple[str, object]]) -> DataFrame:
-    items = F.array(*[F.struct(F.lit(n).alias("feature"), v.cast("double").alias("value")) for n, v in pairs])
-    return df.select("npi", F.explode(items).alias("_f")).select(
-        "npi", F.col("_f.feature").alias("feature"), F.col("_f.value").alias("value")
-    )
+class Features(NamedTuple):
+    """``rows`` holds ``npi`` and ``x``, an array of doubles in the order of ``names``."""
+
+    names: list[str]
+    rows: DataFrame
+
+    def long(self) -> DataFrame:
+        """One row per unit and feature."""
+        named = F.arrays_zip(F.array(*map(F.lit, self.names)).alias("feature"), F.col("x").alias("value"))
+        return self.rows.select("npi", F.inline(named)).toDF("npi", "feature", "value")
+
+
+def _features(df: DataFrame, pairs: list[tuple[str, object]]) -> Features:
+    return Features([n for n, _ in pairs], df.select("npi", F.array(*[v.cast("double") for _, v in pairs]).alias("x")))
 
 
 def one_hot(group_col: str, levels: Sequence[str], prefix: str) -> list[tuple[str, object]]:
@@ -37,9 +47,7 @@ def one_hot(group_col: str, levels: Sequence[str], prefix: str) -> list[tuple[st
     return [(f"{prefix}={lv}", (F.col(group_col) == F.lit(lv)).cast("double")) for lv in levels]
 
 
-def propensity_features(
-    sample: DataFrame, k: int = 12, covariates: Sequence[str] = COVARIATES
-) -> DataFrame:
+def propensity_inputs(sample: DataFrame, k: int = 12, covariates: Sequence[str] = COVARIATES) -> Features:
     """Log-scaled covariates ``ln(1 + max(x, 0))`` and specialty indicators
     (top ``k`` specialties of the sample, the rest as OTHER)."""
     grouped = top_k_categories(sample, "specialty", k, out="specialty_group")
@@ -50,16 +58,16 @@ def propensity_features(
         return F.log1p(F.when(x < 0, F.lit(0.0)).otherwise(x))
 
     pairs = [(c, scaled(c)) for c in covariates] + one_hot("specialty_group", levels, "specialty")
-    return _long(grouped, pairs)
+    return _features(grouped, pairs)
 
 
-def trajectory_features(
+def trajectory_inputs(
     panel: DataFrame,
     cohort: DataFrame,
     years: Sequence[int],
     k: int = 12,
     covariates: Sequence[str] = COVARIATES,
-) -> DataFrame:
+) -> Features:
     """Pre-period trajectory features of cohort units, with the post level as label.
 
     Last pre-period levels of the covariates; per adjacent pre-period pair
@@ -94,4 +102,16 @@ def trajectory_features(
     pairs.append(("first_rx", F.col(f"_y{years[0]}")))
     pairs += one_hot("specialty_group", levels, "specialty")
     pairs.append(("label", F.col(f"_y{post}")))
-    return _long(grouped, pairs)
+    return _features(grouped, pairs)
+
+
+def propensity_features(sample: DataFrame, k: int = 12, covariates: Sequence[str] = COVARIATES) -> DataFrame:
+    """:func:`propensity_inputs` in long form."""
+    return propensity_inputs(sample, k, covariates).long()
+
+
+def trajectory_features(
+    panel: DataFrame, cohort: DataFrame, years: Sequence[int], k: int = 12, covariates: Sequence[str] = COVARIATES
+) -> DataFrame:
+    """:func:`trajectory_inputs` in long form, the label among the features."""
+    return trajectory_inputs(panel, cohort, years, k, covariates).long()

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from effectpanel.functions.frames import beside
+from effectpanel.operators.features import Features
 from effectpanel.operators.ranking import exact_quantiles
 from effectpanel.sources.store import shared_root
 
@@ -402,7 +403,7 @@ def fit_logistic(
     raise RuntimeError(f"the logistic model did not converge in {max_iter} steps")
 
 
-def propensity_scores(features: DataFrame, arms: DataFrame, c: float = 1.0) -> DataFrame:
+def propensity_scores(inputs: Features, arms: DataFrame, c: float = 1.0) -> DataFrame:
     """L2 logistic regression of the arm on standardised features, scored in sample.
 
     Every feature is standardised over all units (population SD; a constant
@@ -410,31 +411,30 @@ def propensity_scores(features: DataFrame, arms: DataFrame, c: float = 1.0) -> D
     with a free intercept, solved exactly by :func:`fit_logistic`. Only the
     coefficients reach the driver; scoring is a column expression.
     """
-    names = feature_names(features)
-    wide = to_wide(features, names).join(arms.select("npi", "t"), "npi")
-    cols = [f"f{i}" for i in range(len(names))]
-    stats = wide.agg(
-        F.count("*").alias("_n"),
-        F.count_if(F.col("t") == 1).alias("_nt"),
-        *[F.avg(c_).alias(f"m_{c_}") for c_ in cols],
-        *[F.stddev_pop(c_).alias(f"s_{c_}") for c_ in cols],
+    cols = [f"f{i}" for i in range(len(inputs.names))]
+    wide = inputs.rows.join(arms.select("npi", "t"), "npi").select(
+        "npi", F.col("t").cast("int").alias("t"), *[F.col("x")[i].alias(name) for i, name in enumerate(cols)]
     )
-    z = wide.join(F.broadcast(stats), how="cross")
-    for c_ in cols:
-        sd = F.col(f"s_{c_}")
-        z = z.withColumn(
-            c_,
-            F.when((sd > 0) & F.col(c_).isNotNull(), (F.col(c_) - F.col(f"m_{c_}")) / sd).otherwise(F.lit(0.0)),
-        )
-    counts = stats.select("_n", "_nt").first()
-    if not counts["_n"]:
+    wide = wide.cache()
+    stats = wide.agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("t") == 1).alias("treated"),
+        *[F.avg(name).alias(f"mean_{name}") for name in cols],
+        *[F.stddev_pop(name).alias(f"sd_{name}") for name in cols],
+    ).first()
+    if not stats["n"]:
         raise ValueError("the sample is empty")
-    if counts["_nt"] in (0, counts["_n"]):
+    if stats["treated"] in (0, stats["n"]):
         raise ValueError("the propensity model needs both arms in the sample")
-    data = z.select("npi", F.col("t").cast("int").alias("t"), *cols).cache()
+
+    def standard(name: str) -> Column:
+        mean, sd = stats[f"mean_{name}"], stats[f"sd_{name}"]
+        return F.coalesce((F.col(name) - mean) / sd, F.lit(0.0)) if sd else F.lit(0.0)
+
+    data = wide.select("npi", "t", *[standard(name).alias(name) for name in cols])
     intercept, weights = fit_logistic(data, cols, "t", c)
     linear = F.lit(intercept)
-    for c_, w in zip(cols, weights):
-        linear = linear + F.lit(w) * F.col(c_)
+    for name, weight in zip(cols, weights):
+        linear = linear + F.lit(weight) * F.col(name)
     scored = data.select("npi", "t", logistic(linear).alias("ps"))
     return scored.withColumn("logit", clipped_logit(F.col("ps")))

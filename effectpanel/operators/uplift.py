@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from effectpanel.functions.frames import beside
+from effectpanel.operators.boosting import BoostingSpec, cross_fit_trees
+from effectpanel.operators.features import Features
 from effectpanel.operators.ranking import exact_quantiles, global_rank, quantile_bins
 
 MEASURES = ("pred_treated", "pred_control", "uplift")
@@ -210,43 +212,57 @@ def gated_targets(segments: DataFrame, verdict: DataFrame) -> DataFrame:
 
 # -- cross-fitting -----------------------------------------------------------------
 
-def boosted_trees(seed: int, trees: int = 400):
-    """The published learner: 400 trees of depth 5, rate 0.05, 0.8 row and
-    feature sampling. MLlib samples features per split and has no leaf
-    penalty, so scores differ from other boosting libraries."""
-    from pyspark.ml.regression import GBTRegressor
-
-    return GBTRegressor(
-        maxIter=trees,
-        maxDepth=5,
-        stepSize=0.05,
-        subsamplingRate=0.8,
-        featureSubsetStrategy="0.8",
-        seed=seed,
-        featuresCol="_x",
-        labelCol="_label",
-        predictionCol="_pred",
+
+def boosted_uplift(
+    inputs: Features, folds: DataFrame, seeds: Sequence[int] = (42,), k: int = 5, spec: BoostingSpec = BoostingSpec()
+) -> DataFrame:
+    """T-learner scores from boosted trees: for each fold, one model per arm is trained on the other
+    folds' units of that arm, and both score the fold's units.
+
+    ``inputs`` includes ``label``, the outcome, which is no feature; ``folds`` is
+    (npi, t, fold, seed) with every unit once per seed. All models of all seeds are
+    fitted together. No unit is scored by a model trained on it. Returns one row per
+    unit and seed.
+    """
+    at = inputs.names.index("label")
+    label = F.col("x")[at]
+    x = F.filter("x", lambda _, i: i != at)
+    units = folds.select(F.col("npi").alias("key"), "t", "fold", "seed").join(
+        inputs.rows.select(F.col("npi").alias("key"), label.alias("label"), x.alias("x")), "key"
+    )
+    units = units.persist()
+    scores = cross_fit_trees(units, k, list(seeds), spec)
+    own = units.select("seed", "key", "fold", "t", F.col("label").alias("y"))
+    return own.join(scores, ["seed", "key"]).select(
+        F.col("key").alias("npi"),
+        F.col("seed").cast("int"),
+        F.col("fold").cast("int"),
+        F.col("t").cast("int"),
+        F.col("y").cast("double"),
+        "pred_treated",
+        "pred_control",
+        (F.col("pred_treated") - F.col("pred_control")).alias("uplift"),
     )
 
 
 def cross_fit_uplift(
     features: DataFrame,
     folds: DataFrame,
-    learner_factory=boosted_trees,
+    learner_factory,
     seed: int = 42,
     k: int = 5,
     parallelism: int = 4,
-    partitions: int = 2,
 ) -> DataFrame:
-    """T-learner scores: for each fold, one regressor per arm is trained on the
-    other folds' units of that arm, and both score the fold's units.
+    """T-learner scores with any regressor of Spark's machine learning library.
+
+    For each fold, one regressor per arm is trained on the other folds' units of
+    that arm, and both score the fold's units. ``learner_factory`` makes one from a
+    seed; it reads ``_x`` and ``_label`` and writes ``_pred``.
 
     ``features`` is long (npi, feature, value) and includes ``label``;
     ``folds`` is (npi, t, fold). No unit is scored by a model trained on it.
     The 2k fits are independent Spark jobs and run concurrently from a small
-    thread pool; each fit is distributed by MLlib over ``partitions`` tasks.
-    MLlib draws its row samples per partition, so scores repeat for the same
-    seed and number of partitions, whatever the order of the input.
+    thread pool.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -264,7 +280,7 @@ def cross_fit_uplift(
     data = VectorAssembler(inputCols=cols, outputCol="_x").transform(data).select(
         "npi", "t", "fold", "_label", "_x"
     )
-    data = data.repartition(partitions, "npi").sortWithinPartitions("npi").cache()
+    data = data.cache()
 
     def fit_and_score(job):
         f, arm = job

@@ -13,19 +13,19 @@ from pyspark.sql import functions as F
 
 from effectpanel.functions.frames import beside, beside_all
 from effectpanel.operators import did, matching, stability, trends, uplift
-from effectpanel.operators.features import propensity_features, trajectory_features
+from effectpanel.operators.boosting import BoostingSpec
+from effectpanel.operators.features import propensity_inputs, trajectory_inputs
 from effectpanel.operators.ranking import stratified_folds
 from effectpanel.plans.study import Study
 from effectpanel.sources.store import is_committed
 
-# Concurrent model fits: each is a chain of small Spark jobs, so running them
-# side by side keeps the executors busy.
-MAX_CONCURRENT_FITS = 16
+# The published learner of the uplift study.
+LEARNER = BoostingSpec(trees=400, depth=5, rate=0.05, row_share=0.8, feature_share=0.8, leaf_penalty=1.0)
 
 
 def learned_propensity(s: Study) -> DataFrame:
     sample = s.two_period_cohort()
-    feats = propensity_features(sample, s.spec.top_k_specialties, s.spec.covariates)
+    feats = propensity_inputs(sample, s.spec.top_k_specialties, s.spec.covariates)
     arms = sample.select("npi", F.col("treated").alias("t"))
     return matching.propensity_scores(feats, arms)
 
@@ -44,13 +44,13 @@ class PsmResult:
 def run_psm(s: Study, store_reports: bool = True) -> PsmResult:
     """Cohort, features, learned scores, support, caliper match, balance and effects."""
     sample = s.two_period_cohort().cache()
-    feats = propensity_features(sample, s.spec.top_k_specialties, s.spec.covariates).cache()
+    feats = propensity_inputs(sample, s.spec.top_k_specialties, s.spec.covariates)
     arms = sample.select("npi", F.col("treated").alias("t"))
     scores = matching.propensity_scores(feats, arms).cache()
     supported = matching.common_support(scores)
     pairs = matching.caliper_match(supported, s.spec.caliper_sd).cache()
     summary = matching.match_summary(supported, pairs, s.spec.caliper_sd)
-    balance = matching.covariate_balance(feats, arms, pairs)
+    balance = matching.covariate_balance(feats.long(), arms, pairs)
     report = matching.balance_report(balance, s.spec.balance_limit, s.spec.balance_top)
     effects = matching.matched_effects(sample, pairs)
     if store_reports:
@@ -60,45 +60,30 @@ def run_psm(s: Study, store_reports: bool = True) -> PsmResult:
     return PsmResult(scores, supported, pairs, summary, balance, report, effects)
 
 
-def _scores_path(s: Study, seed: int, learner_factory) -> str:
-    learner = f"{learner_factory.__module__}.{learner_factory.__qualname__}"
-    return s.workspace.scratch(f"uplift_scores/spec={s.spec.key}/learner={learner}/seed={seed}")
+def _scores_path(s: Study, seed: int) -> str:
+    return s.workspace.scratch(f"uplift_scores/spec={s.spec.key}/boosting={LEARNER.key}/seed={seed}")
 
 
-def learned_uplift(s: Study, seed: int, learner_factory=uplift.boosted_trees) -> DataFrame:
+def learned_uplift(s: Study, seed: int) -> DataFrame:
     """Cross-fitted uplift scores for one seed, stored once and then reused."""
-    return learned_uplift_many(s, [seed], learner_factory)[seed]
+    return learned_uplift_many(s, [seed])[seed]
 
 
-def learned_uplift_many(
-    s: Study, seeds, learner_factory=uplift.boosted_trees
-) -> dict[int, DataFrame]:
-    """Scores for several seeds; missing seeds are fitted concurrently."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    missing = [seed for seed in seeds if not is_committed(s.spark, _scores_path(s, seed, learner_factory))]
+def learned_uplift_many(s: Study, seeds) -> dict[int, DataFrame]:
+    """Scores for several seeds; the models of all that aren't stored yet are fitted together."""
+    missing = [seed for seed in seeds if not is_committed(s.spark, _scores_path(s, seed))]
     if missing:
         cohort = s.full_history_cohort().select("npi", F.col("treated").alias("t")).cache()
-        feats = trajectory_features(
-            s.panel, s.full_history_cohort(), s.years, s.spec.top_k_specialties, s.spec.covariates
-        ).cache()
-
-        def fit(seed):
-            folds = stratified_folds(cohort, "npi", "t", s.spec.folds, seed)
-            scores = uplift.cross_fit_uplift(
-                feats,
-                folds,
-                learner_factory,
-                seed,
-                s.spec.folds,
-                parallelism=max(1, MAX_CONCURRENT_FITS // len(missing)),
-                partitions=s.spec.fit_partitions,
-            )
-            scores.write.mode("overwrite").parquet(_scores_path(s, seed, learner_factory))
-
-        with ThreadPoolExecutor(max_workers=len(missing)) as pool:
-            list(pool.map(fit, missing))
-    return {seed: s.spark.read.parquet(_scores_path(s, seed, learner_factory)) for seed in seeds}
+        inputs = trajectory_inputs(s.panel, cohort, s.years, s.spec.top_k_specialties, s.spec.covariates)
+        folds = None
+        for seed in missing:
+            dealt = stratified_folds(cohort, "npi", "t", s.spec.folds, seed).withColumn("seed", F.lit(seed))
+            folds = dealt if folds is None else folds.unionByName(dealt)
+        scores = uplift.boosted_uplift(inputs, folds, missing, s.spec.folds, LEARNER).persist()
+        for seed in missing:
+            scores.where(F.col("seed") == seed).drop("seed").write.mode("overwrite").parquet(_scores_path(s, seed))
+        scores.unpersist()
+    return {seed: s.spark.read.parquet(_scores_path(s, seed)) for seed in seeds}
 
 
 def evaluate_uplift(s: Study, scores: DataFrame) -> dict[str, DataFrame]:

@@ -102,9 +102,6 @@ class StudySpec:
     balance_limit: float = 0.10
     balance_top: int = 9
     folds: int = 5
-    # Tasks of each boosted-tree fit. Part of the design, since it changes the
-    # row samples; raise it for cohorts of millions.
-    fit_partitions: int = 2
     seeds: tuple[int, ...] = (42, 7, 2024)
     qini_points: int = 20
     bins: int = 10

@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pytest
 
-from effectpanel.operators import matching, uplift
+from effectpanel.operators import matching
 from effectpanel.operators.panel import build_panel, panel_columns
 from effectpanel.plans.incremental import history_sources, update_panel
 from effectpanel.plans.study import Study
@@ -66,17 +66,3 @@ def test_constant_arms_have_no_difference(spark):
     middle = sum(controls) / 5
     spread = (2.5 + sum((c - middle) ** 2 for c in controls) / 4) / 2
     assert got["slope"].smd_after == pytest.approx((2.0 - middle) / spread**0.5)
-
-
-def test_boosted_fits_repeat_whatever_the_order_of_rows(spark):
-    names = ["a", "b", "label"]
-    values = [(f"n{i:03d}", n, float((i * 7 + j * 13) % 31)) for i in range(80) for j, n in enumerate(names)]
-    folds = [(f"n{i:03d}", i % 2, (i // 2) % 2) for i in range(80)]
-
-    def scores(rows, parts):
-        features = spark.createDataFrame(rows, "npi string, feature string, value double").repartition(parts)
-        units = spark.createDataFrame(folds, "npi string, t int, fold int")
-        fitted = uplift.cross_fit_uplift(features, units, lambda seed: uplift.boosted_trees(seed, 3), k=2)
-        return {r.npi: round(r.uplift, 9) for r in fitted.collect()}
-
-    assert scores(values, 1) == scores(values[::-1], 5)
