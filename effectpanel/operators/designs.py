@@ -128,3 +128,71 @@ def reach_event_study(
         F.coalesce("n_control", F.lit(0)).alias("n_control"),
         (F.col("change_treated") - F.col("change_control")).alias("did"),
     )
+
+
+def staggered_adoption(panel: DataFrame, years: Sequence[int], min_exposure: int = 1) -> DataFrame:
+    """The effect for every first-exposure year, against units exposed never or not yet.
+
+    Units have a row in every year; those exposed in the first year have no year
+    before exposure and are left out. ``effect`` is the change in mean outcome since the
+    year before first exposure (``base``), minus that of the comparison units: those
+    never exposed, or for ``not_yet`` also those first exposed after both years. Rows
+    with a NULL ``start_year`` average the effects of one ``event_time``, weighted by
+    treated units.
+
+    Means of differences are differences of means here, so everything follows from one
+    small table of outcome sums by start year and year.
+    """
+    years = sorted(set(years))
+    first = F.min(F.when(F.col("pay_n") >= min_exposure, F.col("year")))
+    outcomes = [F.sum(F.when(F.col("year") == y, F.col("rx_total"))).alias(f"y{y}") for y in years]
+    units = (
+        panel.where(F.col("year").isin(years))
+        .groupBy("npi")
+        .agg(F.count("*").alias("rows"), first.alias("start"), *outcomes)
+        .where((F.col("rows") == len(years)) & (F.col("start").isNull() | (F.col("start") > years[0])))
+    )
+    pairs = [(y, base) for base in years[:-1] for y in years if y != base]
+    if not pairs:
+        return units.select(
+            F.lit("never").alias("comparison"), F.col("start").cast("int").alias("start_year"),
+            F.lit(0).alias("event_time"), F.lit(0).cast("long").alias("n_treated"),
+            F.lit(0).cast("long").alias("n_comparison"), F.lit(0.0).alias("effect"),
+        ).limit(0)
+    sums = units.groupBy("start").agg(F.count("*").alias("n"), *[F.sum(f"y{y}").alias(f"y{y}") for y in years])
+    change = F.array(
+        *[F.struct(F.lit(y).alias("year"), F.lit(b).alias("base"), (F.col(f"y{y}") - F.col(f"y{b}")).alias("change")) for y, b in pairs]
+    )
+    # At most one row for each start year, year and base year from here on.
+    changes = sums.select("start", "n", F.inline(change))
+    before = F.create_map(*[F.lit(v) for pair in zip(years[1:], years) for v in pair])
+    treated = changes.where(F.col("base") == before[F.col("start")]).select(
+        F.explode(F.array(F.lit("never"), F.lit("not_yet"))).alias("comparison"), "start", "year", "base",
+        F.col("n").alias("n_treated"), (F.col("change") / F.col("n")).alias("own"),
+    )
+    other = changes.toDF("other_start", "other_n", "other_year", "other_base", "other_change")
+    later = (F.col("comparison") == "not_yet") & (F.col("other_start") > F.greatest("start", "year"))
+    same = (F.col("year") == F.col("other_year")) & (F.col("base") == F.col("other_base"))
+    compared = (
+        treated.join(F.broadcast(other), same & (F.col("other_start").isNull() | later), "left")
+        .groupBy("comparison", "start", "year", "n_treated", "own")
+        .agg(F.coalesce(F.sum("other_n"), F.lit(0)).alias("n_comparison"), F.sum("other_change").alias("change"))
+    )
+    rows = compared.select(
+        "comparison",
+        F.col("start").cast("int").alias("start_year"),
+        (F.col("year") - F.col("start")).cast("int").alias("event_time"),
+        "n_treated",
+        "n_comparison",
+        (F.col("own") - F.try_divide("change", "n_comparison")).alias("effect"),
+    )
+    known = rows.where(F.col("effect").isNotNull())
+    overall = known.groupBy("comparison", "event_time").agg(
+        F.sum("n_treated").alias("total"), (F.sum(F.col("effect") * F.col("n_treated")) / F.sum("n_treated")).alias("effect")
+    )
+    return rows.unionByName(
+        overall.select(
+            "comparison", F.lit(None).cast("int").alias("start_year"), "event_time",
+            F.col("total").alias("n_treated"), F.lit(None).cast("long").alias("n_comparison"), "effect",
+        )
+    )

@@ -214,3 +214,43 @@ def dose_response(panel: DataFrame, pre: int, post: int, bands=DOSE_BANDS) -> Da
         "control_change",
         (change - F.col("control_change")).alias("did"),
     )
+
+
+def fixed_effects(panel: DataFrame, cohort: DataFrame, years: Sequence[int]) -> DataFrame:
+    """The effect in a regression of the outcome on unit effects, year effects and treatment.
+
+    Treatment is 1 for treated units in the last year. Cohort units have a row in
+    every year, and for such a panel least squares has a closed form: with ``d`` a
+    unit's last outcome minus its mean outcome, the effect is the arms' difference in
+    mean ``d`` over ``1 - 1/years``, and the variance clustered by unit is the sum of
+    the arms' population variances of ``d`` over their sizes, on the same scale. So one
+    pass over the panel is enough. Returns sizes, effect, standard error and the 95%
+    interval; these four are NULL with an empty arm or a single year.
+    """
+    last, span = max(years), len(set(years))
+    units = (
+        panel.where(F.col("year").isin(list(years)))
+        .join(cohort, "npi")
+        .groupBy("npi", "treated")
+        .agg((F.max(F.when(F.col("year") == last, F.col("rx_total"))) - F.avg("rx_total")).alias("d"))
+    )
+    t, c = F.col("treated") == 1, F.col("treated") == 0
+    arms = units.agg(
+        F.count("*").alias("n_units"),
+        F.count_if(t).alias("n_treated"),
+        F.count_if(c).alias("n_control"),
+        (F.avg(F.when(t, F.col("d"))) - F.avg(F.when(c, F.col("d")))).alias("gap"),
+        F.var_pop(F.when(t, F.col("d"))).alias("var_t"),
+        F.var_pop(F.when(c, F.col("d"))).alias("var_c"),
+    )
+    scale = F.lit(1.0 - 1.0 / span if span > 1 else None).cast("double")
+    variance = F.try_divide("var_t", "n_treated") + F.try_divide("var_c", "n_control")
+    fitted = arms.select(
+        "n_units",
+        "n_treated",
+        (F.col("n_units") * span).cast("long").alias("n_rows"),
+        (F.col("gap") / scale).alias("effect"),
+        (F.sqrt(variance) / scale).alias("std_error"),
+    )
+    margin = 1.96 * F.col("std_error")
+    return fitted.select("*", (F.col("effect") - margin).alias("ci_low"), (F.col("effect") + margin).alias("ci_high"))

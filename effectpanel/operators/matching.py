@@ -329,6 +329,53 @@ def matched_effects(sample: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def propensity_weights(supported: DataFrame, eps: float = 1e-6) -> DataFrame:
+    """Units on support with the inverse of their own arm's propensity as weight ``w``."""
+    p = F.least(F.greatest("ps", F.lit(eps)), F.lit(1.0 - eps))
+    return supported.where("on_support").select("npi", "t", (1.0 / F.when(F.col("t") == 1, p).otherwise(1.0 - p)).alias("w"))
+
+
+def weighted_effects(sample: DataFrame, supported: DataFrame) -> DataFrame:
+    """Gap and difference-in-differences of the arms weighted by inverse propensity, with
+    the units on support. Both are NULL if an arm has none there."""
+    sizes = supported.agg(F.count("*").alias("units"), F.count_if("on_support").alias("on_support"))
+    change = F.col("y_post") - F.col("y_pre")
+
+    def mean(y: Column, arm: int) -> Column:
+        own = F.col("t") == arm
+        return F.sum(F.when(own, F.col("w") * y)) / F.sum(F.when(own, F.col("w")))
+
+    effects = propensity_weights(supported).join(sample.select("npi", "y_pre", "y_post"), "npi").agg(
+        F.count_if(F.col("t") == 1).alias("n_treated"),
+        F.count_if(F.col("t") == 0).alias("n_control"),
+        (mean(F.col("y_post"), 1) - mean(F.col("y_post"), 0)).alias("weighted_gap"),
+        (mean(change, 1) - mean(change, 0)).alias("weighted_did"),
+    )
+    share = F.try_divide("on_support", "units").alias("support_share")
+    names = ["n_treated", "n_control", "weighted_gap", "weighted_did"]
+    return beside(sizes, effects).select("units", "on_support", share, *names)
+
+
+def weighted_balance(inputs: Features, supported: DataFrame) -> DataFrame:
+    """Standardised mean differences per feature over all units, and over weighted ones on support."""
+    weights = propensity_weights(supported).select("npi", "w")
+    units = supported.select("npi", "t").join(weights, "npi", "left")
+    values = inputs.long().join(units, "npi").where(F.col("value").isNotNull())
+
+    def difference(w: Column) -> Column:
+        moments = []
+        for arm in (1, 0):
+            own = F.when(F.col("t") == arm, w)
+            mean = F.sum(own * F.col("value")) / F.sum(own)
+            moments.append((mean, F.sum(own * F.col("value") * F.col("value")) / F.sum(own) - mean * mean))
+        (mean_t, var_t), (mean_c, var_c) = moments
+        return _smd(mean_t, mean_c, F.greatest(var_t, F.lit(0.0)), F.greatest(var_c, F.lit(0.0)))
+
+    return values.groupBy("feature").agg(
+        difference(F.lit(1.0)).alias("smd_before"), difference(F.col("w")).alias("smd_after")
+    )
+
+
 # -- the propensity model ------------------------------------------------------------
 
 

@@ -22,7 +22,6 @@ from effectpanel.functions.predicates import (
     mentions_any,
     names_product,
 )
-from effectpanel.sources.claims import SOURCE_ROW
 from effectpanel.sources.payments import PRODUCT_COLUMNS
 from effectpanel.spec import Catalog, StudySpec, class_slug, DEFAULT_SPEC
 
@@ -36,10 +35,10 @@ def _load_rank(catalog: Catalog) -> Column:
     return expr.otherwise(F.lit(None).cast("int")) if expr is not None else F.lit(None).cast("int")
 
 
-def _first_by_load_order(col: str, rank: Column, position: Column) -> Column:
-    """The value from the lowest-load-order brand with a non-NULL value; among
-    that brand's records, the one that landed first."""
-    key = F.struct(rank.alias("r"), position.alias("p"), F.col(col).alias("v"))
+def _first_by_load_order(col: str, rank: Column) -> Column:
+    """The value from the lowest-load-order brand with a non-NULL value; where
+    that brand's records disagree, the smallest text."""
+    key = F.struct(rank.alias("r"), F.col(col).alias("v"))
     return F.min(F.when(F.col(col).isNotNull(), key)).getField("v")
 
 
@@ -53,8 +52,6 @@ def rollup_outcomes(facts: DataFrame, catalog: Catalog) -> DataFrame:
     """One row per (npi, year): totals, distinct brands, first specialty and state,
     and claims by product class and by focus brand (0 when none)."""
     rank = _load_rank(catalog)
-    # Without landing positions, ties within a brand go to the smallest value.
-    position = F.col(SOURCE_ROW) if SOURCE_ROW in facts.columns else F.lit(None).cast("long")
     # A set of the few brands of one unit and year; unlike a distinct count it needs no second shuffle.
     n_drugs = F.size(F.collect_set("brand"))
     claims = F.col("claims")
@@ -63,8 +60,8 @@ def rollup_outcomes(facts: DataFrame, catalog: Catalog) -> DataFrame:
         F.coalesce(F.sum("cost"), F.lit(0.0)).alias("cost_total"),
         F.coalesce(F.sum("beneficiaries"), F.lit(0.0)).alias("beneficiaries"),
         n_drugs.cast("long").alias("n_drugs"),
-        _first_by_load_order("specialty", rank, position).alias("specialty"),
-        _first_by_load_order("state", rank, position).alias("state"),
+        _first_by_load_order("specialty", rank).alias("specialty"),
+        _first_by_load_order("state", rank).alias("state"),
     ]
     for c in catalog.classes:
         members = catalog.class_brands(c)

@@ -140,3 +140,78 @@ def experiment_sizing(power: DataFrame, unit_value: float = 900.0) -> DataFrame:
         (forgone * F.lit(float(unit_value))).alias("cost"),
         F.coalesce(F.col("lift") == smallest, F.lit(False)).alias("is_mde"),
     )
+
+
+def territory_power(
+    panel: DataFrame, prev: int, last: int, lifts: Sequence[float], territory: str = "state"
+) -> DataFrame:
+    """Sizes of a holdout randomised by whole territories, for outcome levels and changes.
+
+    Cluster size and correlation within territories are measured: from the variance
+    between territories (B) and within them (W), and the size ``m`` of an even-sized
+    design with the same information, ``icc = (B - W) / (B + (m - 1) * W)``. Territories
+    are those of the last period; units without one are left out. Undefined values are
+    NULL and such designs not feasible. Each territory is summed up by size, mean and
+    squares about its mean, so a third of all units in one territory is no burden.
+    """
+    at_last = F.col("year") == last
+    units = (
+        panel.where(F.col("year").isin(prev, last))
+        .groupBy("npi")
+        .agg(
+            F.max(F.when(at_last, F.col(territory))).alias("territory"),
+            F.max(F.when(at_last, F.col("rx_total"))).alias("level"),
+            F.max(F.when(~at_last, F.col("rx_total"))).alias("before"),
+        )
+        .where(F.col("territory").isNotNull() & F.col("level").isNotNull())
+        .withColumn("change", F.col("level") - F.col("before"))
+    )
+    measures = ("level", "change")
+    moments = units.groupBy("territory").agg(
+        *[
+            F.struct(
+                F.count(m).alias("n"), F.avg(m).alias("mean"), (F.var_pop(m) * F.count(m)).alias("squares")
+            ).alias(m)
+            for m in measures
+        ]
+    )
+    # One row per territory and measure from here on.
+    listed = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("of")) for m in measures])
+    rows = moments.select(F.inline(listed)).select("measure", "of.*")
+    held = rows.where(F.col("n") > 0)
+    mean = held.groupBy("measure").agg((F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("overall"))
+    apart = F.col("mean") - F.col("overall")
+    totals = held.join(F.broadcast(mean), "measure").groupBy("measure", "overall").agg(
+        F.sum("n").alias("units"),
+        F.count("*").alias("territories"),
+        F.sum(F.col("n") * F.col("n")).alias("n_squared"),
+        F.sum(F.col("n") * apart * apart).alias("between"),
+        F.sum("squares").alias("within"),
+    )
+    every = panel.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
+    level = mean.where(F.col("measure") == "level").agg(F.max("overall").alias("mean_level"))
+    sized = every.join(F.broadcast(totals), "measure", "left").join(F.broadcast(level), how="cross")
+    n, k = F.coalesce("units", F.lit(0)).cast("long"), F.coalesce("territories", F.lit(0)).cast("long")
+    sized = sized.withColumns({"units": n, "territories": k})
+    b = F.try_divide(F.col("between"), F.col("territories") - 1)
+    w = F.try_divide(F.col("within"), F.col("units") - F.col("territories"))
+    m = F.try_divide(F.col("units") - F.try_divide("n_squared", "units"), F.col("territories") - 1)
+    sized = sized.withColumn("icc", F.try_divide(b - w, b + (m - 1) * w))
+    sized = sized.withColumn("cluster_size", F.try_divide("units", "territories"))
+    grown = F.when(F.col("icc").isNotNull(), 1 + (F.col("cluster_size") - 1) * F.greatest("icc", F.lit(0.0)))
+    sized = sized.withColumn("design_effect", grown)
+    variance = F.try_divide(F.col("between") + F.col("within"), F.col("units") - 1)
+    sized = sized.withColumn("lift", F.explode(F.array(*map(F.lit, lifts))))
+    delta = F.col("lift") * F.col("mean_level")
+    size = SIZE_CONSTANT * F.try_divide(variance, delta * delta) * F.col("design_effect")
+    return sized.withColumn("n_per_arm", size).select(
+        "measure",
+        "lift",
+        "units",
+        "territories",
+        "cluster_size",
+        "icc",
+        "design_effect",
+        "n_per_arm",
+        F.coalesce(2 * F.col("n_per_arm") <= F.col("units"), F.lit(False)).alias("feasible"),
+    )

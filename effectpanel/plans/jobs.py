@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from effectpanel.functions.frames import beside
 from effectpanel.operators import cohorts, did, power, trends
 from effectpanel.operators.designs import BrandDesign, brand_designs
+from effectpanel.operators.designs import staggered_adoption as adoption_by_year
 from effectpanel.operators.designs import reach_event_study as reach_by_year
 from effectpanel.operators.panel import panel_summary as summarize_panel
 from effectpanel.operators.panel import pivot_periods as pivot
@@ -179,6 +180,18 @@ def did_study(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def fixed_effects_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The effect in a regression with prescriber and year effects, with its standard error."""
+    s = study(spark, source_dir)
+    return did.fixed_effects(s.panel, s.full_history_cohort(), s.years)
+
+
+def staggered_adoption_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The effect for every year of first promotion, before and after it."""
+    s = study(spark, source_dir)
+    return adoption_by_year(s.panel, s.years, s.spec.min_exposure)
+
+
 def specialty_did(spark: SparkSession, source_dir: str) -> DataFrame:
     """Difference-in-differences per pre-year specialty of the two-period sample."""
     return did.diff_in_diff_by(study(spark, source_dir).two_period_cohort(), "specialty")
@@ -372,6 +385,12 @@ def sizing_by_specialty(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def state_holdout_sizing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Holdouts randomised by whole states, with cluster size and correlation as measured."""
+    s = study(spark, source_dir)
+    return power.territory_power(s.panel, *s.pre_post, s.spec.lifts, "state")
+
+
 # -- propensity score matching ------------------------------------------------------
 
 
@@ -401,6 +420,16 @@ def psm_study(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_psm(study(spark, source_dir)).effects
 
 
+def propensity_weighting_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The effect by inverse propensity weighting where both arms overlap.
+
+    Covariate balance before and after weighting is stored beside the panel.
+    """
+    from effectpanel.plans.studies import run_weighting
+
+    return run_weighting(study(spark, source_dir))
+
+
 # -- uplift ---------------------------------------------------------------------------
 
 
@@ -435,6 +464,13 @@ def uplift_study(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_uplift(study(spark, source_dir))
 
 
+def uplift_cross_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the model's mean uplift lies within the average-effect estimates."""
+    from effectpanel.plans.studies import cross_check_uplift
+
+    return cross_check_uplift(study(spark, source_dir))
+
+
 def pseudonymize(spark: SparkSession, source_dir: str) -> DataFrame:
     from effectpanel.operators.ranking import pseudonymize as number
 

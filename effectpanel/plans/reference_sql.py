@@ -42,25 +42,19 @@ def _names(brand_list: str) -> str:
 
 _ALL_BRANDS = "SELECT upper(brand) FROM brand_catalog"
 
-# Prescribing facts of the outcome brands, typed, with clean keys; ``pos``
-# is the record's position in the landed table.
-_POSITIONED_CLAIMS_SQL = f"""
+# Prescribing facts of the outcome brands, typed, with clean keys.
+LOADED_CLAIMS_SQL = f"""
 SELECT nullif(regexp_replace(c.Prscrbr_NPI, '\\s', '', 'g'), '') AS npi,
        c.Prscrbr_Type AS specialty, c.Prscrbr_State_Abrvtn AS state,
        c.Brnd_Name AS brand, c.Gnrc_Name AS generic,
        {_num('c.Tot_Clms')} AS claims, {_num('c.Tot_Drug_Cst')} AS cost,
        {_num('c.Tot_30day_Fills')} AS fills, {_num('c.Tot_Day_Suply')} AS day_supply,
-       {_num('c.Tot_Benes')} AS beneficiaries, CAST(c.year AS INTEGER) AS year, c.pos
-FROM (SELECT *, row_number() OVER () AS pos FROM rx_claims) c
+       {_num('c.Tot_Benes')} AS beneficiaries, CAST(c.year AS INTEGER) AS year
+FROM rx_claims c
 JOIN brand_catalog b ON c.Brnd_Name = b.brand AND b.has_outcomes
 WHERE nullif(regexp_replace(c.Prscrbr_NPI, '\\s', '', 'g'), '') IS NOT NULL
 """
 
-LOADED_CLAIMS_SQL = f"""
-SELECT npi, specialty, state, brand, generic, claims, cost, fills, day_supply, beneficiaries, year
-FROM ({_POSITIONED_CLAIMS_SQL})
-"""
-
 # Payment lines naming a studied brand, typed, teaching hospitals out, clean keys.
 LOADED_PAYMENTS_SQL = f"""
 SELECT Covered_Recipient_Type AS recipient_type,
@@ -103,7 +97,7 @@ def _focus(slug: str, brand: str) -> str:
 # The prescriber-by-year panel: outcomes, exposure and priors. The focus
 # brands of the catalog are Semavira and Tirzora.
 PANEL_SQL = f"""
-WITH facts AS ({_POSITIONED_CLAIMS_SQL}),
+WITH facts AS ({LOADED_CLAIMS_SQL}),
 events AS ({LOADED_PAYMENTS_SQL}),
 cat AS (SELECT brand, drug_class, load_order FROM brand_catalog),
 outcomes AS (
@@ -112,8 +106,8 @@ outcomes AS (
          coalesce(sum(cost), 0) AS cost_total,
          coalesce(sum(beneficiaries), 0) AS beneficiaries,
          count(DISTINCT f.brand) AS n_drugs,
-         arg_min(specialty, (load_order, pos)) FILTER (WHERE specialty IS NOT NULL) AS specialty,
-         arg_min(state, (load_order, pos)) FILTER (WHERE state IS NOT NULL) AS state,
+         arg_min(specialty, (load_order, specialty)) FILTER (WHERE specialty IS NOT NULL) AS specialty,
+         arg_min(state, (load_order, state)) FILTER (WHERE state IS NOT NULL) AS state,
          coalesce(sum(claims) FILTER (WHERE drug_class = 'GLP-1'), 0) AS rx_glp1,
          coalesce(sum(claims) FILTER (WHERE drug_class = 'SGLT2'), 0) AS rx_sglt2,
          coalesce(sum(claims) FILTER (WHERE f.brand = 'Semavira'), 0) AS rx_semavira,

@@ -60,6 +60,18 @@ def run_psm(s: Study, store_reports: bool = True) -> PsmResult:
     return PsmResult(scores, supported, pairs, summary, balance, report, effects)
 
 
+def run_weighting(s: Study) -> DataFrame:
+    """Effects weighted by inverse propensity; the balance it reaches is stored."""
+    sample = s.two_period_cohort().cache()
+    inputs = propensity_inputs(sample, s.spec.top_k_specialties, s.spec.covariates)
+    arms = sample.select("npi", F.col("treated").alias("t"))
+    supported = matching.common_support(matching.propensity_scores(inputs, arms)).cache()
+    balance = matching.weighted_balance(inputs, supported)
+    report = matching.balance_report(balance, s.spec.balance_limit, s.spec.balance_top)
+    report.write.mode("overwrite").parquet(s.workspace.scratch("weighting/balance"))
+    return matching.weighted_effects(sample, supported)
+
+
 def _scores_path(s: Study, seed: int) -> str:
     return s.workspace.scratch(f"uplift_scores/spec={s.spec.key}/boosting={LEARNER.key}/seed={seed}")
 
@@ -131,6 +143,28 @@ def run_uplift(s: Study) -> DataFrame:
     )
 
 
+def cross_check_uplift(s: Study) -> DataFrame:
+    """Mean uplift beside three estimates of the average effect, and whether it lies among them."""
+    scores = learned_uplift(s, s.spec.seeds[0])
+    by_year = trends.group_trends(s.panel, s.full_history_cohort())
+    placebos = trends.placebo_levels(by_year, s.pre_post[1])
+    adjusted = trends.trend_adjusted_effect(placebos, trends.trends_verdict(placebos, s.spec.trends_tolerance))
+    matched = run_psm(s, store_reports=False).effects.where(F.col("estimate") == "psm_did")
+    row = beside(
+        beside(
+            scores.agg(F.count("*").alias("units"), F.avg("uplift").alias("mean_uplift")),
+            did.diff_in_diff(s.two_period_cohort()).select("did"),
+        ),
+        beside(
+            matched.agg(F.max("value").alias("psm_did")), adjusted.agg(F.max("adjusted").alias("trend_adjusted"))
+        ),
+    )
+    estimates = ["did", "psm_did", "trend_adjusted"]
+    row = row.withColumns({"lowest": F.least(*estimates), "highest": F.greatest(*estimates)})
+    within = F.col("mean_uplift").between(F.col("lowest"), F.col("highest"))
+    return row.withColumn("within_range", F.when(F.col("lowest").isNotNull(), F.coalesce(within, F.lit(False))))
+
+
 # Caveats shipped with every review bundle.
 CAVEATS = [
     ("exposure timing", "Exposure and outcome are measured in the same period, so reverse causation is possible."),
@@ -181,3 +215,23 @@ def export_review(s: Study, by_seed: dict[int, DataFrame]) -> DataFrame:
         df.write.mode("overwrite").parquet(path)
         rows.append((name, path, s.spark.read.parquet(path).count()))
     return s.spark.createDataFrame(rows, "dataset string, path string, rows bigint")
+
+
+def publish_review(s: Study, review: DataFrame, verdict: DataFrame) -> DataFrame:
+    """Write review rows for readers outside the study, with the caveats beside them.
+
+    Every row says whether the ranking passed and how many rows share its specialty
+    and state (``peers``), since a row with few peers could identify a person.
+    """
+    first = s.spec.seeds[0]
+    names = ["pseudonym", "specialty", "state", "treated", f"uplift_{first}", "spread", "shift"]
+    passes = verdict.agg(F.coalesce(F.max("passes"), F.lit(False)).alias("ranking_passes"))
+    rows = beside_all(review.select(*names), passes)
+    # Groups are counted before they meet their rows again, so that a large one is no single task's work.
+    peers = rows.groupBy("specialty", "state").agg(F.count("*").alias("peers"))
+    base = s.workspace.scratch("published_review")
+    rows.join(peers, ["specialty", "state"]).select(*names, "ranking_passes", "peers").write.mode("overwrite").parquet(
+        f"{base}/rows"
+    )
+    s.spark.createDataFrame(CAVEATS, "topic string, caveat string").write.mode("overwrite").parquet(f"{base}/caveats")
+    return s.spark.read.parquet(f"{base}/rows")

@@ -85,11 +85,9 @@ class Study:
             self.spark, self.raw_payments(), self.catalog, self.workspace
         )
 
-    def facts(self, years=None, with_source_row: bool = False) -> DataFrame:
+    def facts(self, years=None) -> DataFrame:
         self.ingest_claims()
-        return claims.load_claims(
-            self.spark, self.workspace, years=years, catalog=self.catalog, with_source_row=with_source_row
-        )
+        return claims.load_claims(self.spark, self.workspace, years=years, catalog=self.catalog)
 
     def events(self, years=None, skip_missing: bool = False) -> DataFrame:
         self.ingest_payments()
@@ -116,7 +114,7 @@ class Study:
         return update_panel(
             self.spark,
             f"{self.workspace.panel}/spec={self.spec.key}",
-            self.facts(with_source_row=True),
+            self.facts(),
             self.events(years=list(sources), skip_missing=True),
             self.catalog,
             sources,

@@ -64,22 +64,27 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(path).select("*", landing.file_stamp())
 
 
-def read_raw_csv(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
+def read_raw_csv(
+    spark: SparkSession, path: str, year: int | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Yearly bulk CSV files, tolerating short and over-long lines.
 
     Columns are selected by header name, and files are read together only where
     their headers agree, so files that list the columns in another order, or
     carry extra columns, read the same way. A short line leaves its missing
-    trailing columns NULL; extra fields of a long line are ignored. ``NA`` is
-    read as NULL. ``year`` stamps the lines when neither a column nor folders
-    named ``year=...`` do.
+    trailing columns NULL; extra fields of a long line are ignored. Text is kept
+    as it is, except that an empty field is NULL. ``year`` stamps the lines when
+    neither a column nor folders named ``year=...`` do.
+
+    Quoted fields may hold line breaks, so a file is read from its start by one
+    task. Pass ``line_breaks=False`` where none do, to let Spark split the files.
     """
     reader = (
         spark.read.option("header", True)
         .option("mode", "PERMISSIVE")
         .option("escape", '"')
-        .option("nullValue", "NA")
         .option("enforceSchema", False)
+        .option("multiLine", line_breaks)
     )
     # Bulk files are few (a handful a year), and only their first lines are read here.
     files = [r.path for r in spark.read.format("binaryFile").load(path).select("path").collect()]
@@ -93,7 +98,8 @@ def read_raw_csv(spark: SparkSession, path: str, year: int | None = None) -> Dat
         df = reader.csv(alike)
         present = set(df.columns)
         cols = [
-            (F.col(f"`{c}`") if c in present else F.lit(None).cast("string")).alias(c) for c in RENAMES
+            (F.nullif(F.col(f"`{c}`"), F.lit("")) if c in present else F.lit(None).cast("string")).alias(c)
+            for c in RENAMES
         ]
         year_col = F.lit(year) if year is not None else F.col("year")
         return df.select(*cols, year_col.cast("int").alias("year"), landing.file_stamp())

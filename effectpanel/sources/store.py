@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 # Bump when the stored layout or typing rules change, so old stores are not reused.
-STORE_FORMAT = "v3"
+STORE_FORMAT = "v4"
 
 
 def _hadoop_path(spark: SparkSession, path: str):

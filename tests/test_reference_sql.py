@@ -14,8 +14,6 @@ TABLES = ("rx_claims", "payments", "brand_catalog", "fetch_manifest")
 
 def _duck(folder: str):
     con = duckdb.connect()
-    # One thread keeps the landing position of records in file order.
-    con.execute("SET threads=1")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con

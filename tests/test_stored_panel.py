@@ -25,7 +25,7 @@ def rows_of(df):
 
 def test_payments_that_land_after_their_claims_are_merged(spark, small_dir):
     study = Study(spark, small_dir)
-    facts, events = study.facts(with_source_row=True), study.events(skip_missing=True)
+    facts, events = study.facts(), study.events(skip_missing=True)
     last = max(study.years)
     root = tempfile.mkdtemp(prefix="effectpanel-test-")
     claimed = {year: "claims" for year in study.years}
