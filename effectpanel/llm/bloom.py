@@ -33,6 +33,19 @@ def mark_possible(rows: DataFrame, entry: str, known: DataFrame, mark: str = "po
     return tested.withColumn(mark, F.coalesce(every, F.lit(False))).drop("_block", *_WORDS)
 
 
+def join_few(rows: DataFrame, few: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` with a table that has few of their keys; only possible matches are shuffled.
+
+    ``how`` is ``left``, ``left_semi`` or ``left_anti``. ``few`` has each key once at most.
+    """
+    tested = mark_possible(rows, key, bloom_filter(few, key), "_possible")
+    near = tested.filter("_possible").drop("_possible").join(few, key, how)
+    if how == "left_semi":
+        return near
+    far = tested.filter("NOT _possible").drop("_possible")
+    return near.unionByName(far, allowMissingColumns=True)
+
+
 def _bits(entry: str) -> tuple[Column, list[Column]]:
     block = F.pmod(F.xxhash64(entry), F.lit(FILTER_BLOCKS))
     places = F.xxhash64(F.lit("bit"), entry)

@@ -4,7 +4,9 @@ Every source has a target number of words. Its documents are laid out in order
 of size, each with the same expected number of copies; the running sum of these
 plus one random offset crosses whole numbers, and a document is taken once for
 each that it crosses. The order spreads long and short documents evenly over
-the sample, which keeps a source within about one long document of its target.
+the sample. Documents that are long beside the target are sampled first; the
+others then share what these have left of it, so a source misses its target only
+where long documents alone exceed it or the others can't make up for them.
 """
 
 from __future__ import annotations
@@ -14,11 +16,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from effectpanel.llm.bloom import join_few
 from effectpanel.llm.stored import stored
 from effectpanel.operators.ranking import global_rank
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_COPIES = 3
+#: Part of its source's target from which a document is long.
+LONG_PART = 0.005
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -89,17 +94,34 @@ def mix_sources(
     targets = stored(targets, "source-targets")
     own = F.col("source").eqNullSafe(F.col("of"))
 
-    # One draw for each source, whatever it takes, so that every document keeps its expected copies.
-    offset = F.pmod(F.xxhash64(F.lit(seed), F.coalesce("of", F.lit(""))), F.lit(1_000_003)) / 1_000_003
-    return ranked.join(targets, own).select(
-        id_col, "source", "size", "source_size", "target", _copies(offset).alias("copies")
+    placed = ranked.join(targets, own).withColumns(
+        {"place": F.col("rank") - F.col("first"), "long": F.col("size") > LONG_PART * F.col("target")}
     )
+    usual = F.col("target") / F.col("source_size")
+    long_copies = _copies(usual, _offset(F.lit("long"), seed))
+    # One row per source: what its long documents leave for the others.
+    left = placed.groupBy(F.col("source").alias("from")).agg(
+        F.max("target").alias("all"),
+        F.sum(F.when(F.col("long"), long_copies * F.col("size")).otherwise(0)).alias("taken"),
+        F.sum(F.when(F.col("long"), 0).otherwise(F.col("size"))).alias("others"),
+    )
+    rest = F.try_divide(F.greatest(F.col("all") - F.col("taken"), F.lit(0.0)), F.col("others"))
+    left = stored(left.select("from", F.least(rest, F.lit(float(max_copies))).alias("share")), "source-shares")
+    share = F.coalesce("share", F.lit(0.0))
+    copies = F.when(F.col("long"), long_copies).otherwise(_copies(share, _offset(F.lit("others"), seed)))
+    return placed.join(left, F.col("source").eqNullSafe(F.col("from"))).select(
+        id_col, "source", "size", "source_size", "target", copies.alias("copies")
+    )
+
+
+def _offset(part: Column, seed: int) -> Column:
+    """One draw for each source, whatever it takes, so that every document keeps its expected copies."""
+    return F.pmod(F.xxhash64(F.lit(seed), part, F.coalesce("source", F.lit(""))), F.lit(1_000_003)) / 1_000_003
 
 
-def _copies(offset: Column) -> Column:
+def _copies(share: Column, offset: Column) -> Column:
     """Whole numbers that the running sum of expected copies crosses at a document."""
-    place, share = F.col("rank") - F.col("first"), F.col("target") / F.col("source_size")
-    crossed = F.floor(place * share + offset) - F.floor((place - 1) * share + offset)
+    crossed = F.floor(F.col("place") * share + offset) - F.floor((F.col("place") - 1) * share + offset)
     return F.when(F.col("source_size") > 0, crossed).otherwise(0).cast("long")
 
 
@@ -109,8 +131,9 @@ def take_copies(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id") -> Da
     All columns stay. Rows without an id are taken once; rows that repeat an id
     are each taken as often as one of them.
     """
-    counts = mixed.select(F.col(id_col).alias("_id"), "copies").dropDuplicates(["_id"])
-    times = F.coalesce("copies", F.lit(1)).cast("int")
-    drawn = docs.join(counts, F.col(id_col) == F.col("_id"), "left")
+    counts = mixed.select(F.col(id_col).alias("_id"), F.col("copies").alias("_copies")).dropDuplicates(["_id"])
+    times = F.coalesce("_copies", F.lit(1)).cast("int")
+    changed = stored(counts.filter("_copies <> 1"), "mix-changed")
+    drawn = join_few(docs.withColumn("_id", F.col(id_col)), changed, "_id")
     copies = F.explode(F.array_repeat(F.lit(True), times)).alias("_copy")
     return drawn.select(*[F.col(f"`{c}`") for c in docs.columns], copies).drop("_copy")

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from effectpanel.llm.bloom import join_few
 from effectpanel.llm.components import connected_components
 from effectpanel.llm.stored import stored
 from effectpanel.llm.words import (
@@ -87,8 +88,9 @@ def near_duplicate_groups(
         "near-buckets",
     )
     crowd = stored(members.join(buckets, "band"), "near-members")
+    wanted = stored(crowd.select(F.col("node").alias("id")).distinct(), "near-wanted")
     shingles = stored(
-        texts.join(crowd.select(F.col("node").alias("id")).distinct(), "id").mapInArrow(
+        join_few(texts, wanted, "id", "left_semi").mapInArrow(
             _shingle_sets(shingle_words), "id long, content long, shingles binary"
         ),
         "near-sets",

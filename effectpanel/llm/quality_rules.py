@@ -18,8 +18,8 @@ from effectpanel.llm.stored import stored
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Groups of fewer texts take the limits of their language.
-LEAST_TEXTS = 200
+#: Texts at which a group's own limits count as much as its language's.
+EVEN_TEXTS = 50
 #: Size of the sketches; quantiles are off by about 0.1% of the texts.
 SKETCH_SIZE = 2000
 #: A limit lies above the upper quartile by at least this many times the way from the median to there.
@@ -161,11 +161,15 @@ def judge_quality(
     languages = sketches.groupBy(F.col("_lang").alias("_of")).agg(
         *[F.kll_merge_agg_double(name, F.lit(SKETCH_SIZE)).alias(f"all_{name}") for name in shares]
     )
-    small = F.col("texts") < LEAST_TEXTS
+    # The more texts a group has, the more its own limits count.
+    own = F.col("texts") / (F.col("texts") + EVEN_TEXTS)
     limits = sketches.join(languages, F.col("_lang").eqNullSafe(F.col("_of"))).select(
         "_lang",
         "_source",
-        *[_limit(F.when(small, F.col(f"all_{n}")).otherwise(F.col(n)), TAILS[n]).alias(f"_{n}") for n in shares],
+        *[
+            (own * _limit(F.col(n), TAILS[n]) + (1 - own) * _limit(F.col(f"all_{n}"), TAILS[n])).alias(f"_{n}")
+            for n in shares
+        ],
     )
     # Groups without limits have only texts that fail the fixed rules.
     judged = measured.join(

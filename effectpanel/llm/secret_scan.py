@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from effectpanel.llm.bloom import join_few
 from effectpanel.llm.stored import stored
 
 #: Parts of one credential lie at most so many characters apart.
@@ -76,17 +77,12 @@ def find_secrets(
     """The reported spans of all texts, one row each.
 
     Returns ``id_col``, ``kind``, ``start`` and ``end`` (in characters, the end
-    excluded) and ``weak``. Null and empty texts have no spans. Rows that repeat
+    excluded), ``weak``, and the same places in bytes. Null and empty texts have no spans. Rows that repeat
     an id are reported as one text would be, each span once; spans of rows without an
     id come without one, and their weak parts are not reported. Other columns
     are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = texts.select("id", F.explode(F.array(*[_spans(F.col("text"), k) for k in KINDS])).alias("of"))
-    # A long password fits a pattern of either strength; its span counts once, as the stronger.
-    spans = found.select("id", F.inline("of")).groupBy("id", "part", "start", "end")
-    spans = spans.agg(F.min(F.struct("weak", "kind")).alias("as")).select("id", "part", "start", "end", "as.*")
-    spans = stored(spans, "secret-parts")
+    spans = stored(_parts(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))), "secret-parts")
 
     stretch = F.floor(F.col("start") / scope)
     near = spans.select("id", "part", "start", F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("at"))
@@ -100,69 +96,74 @@ def find_secrets(
     )
     linked = w.join(n, together, "left_semi").drop("at")
     reported = spans.filter("NOT weak").unionByName(linked)
-    return reported.select(F.col("id").alias(id_col), "kind", "start", "end", "weak")
+    return reported.select(F.col("id").alias(id_col), "kind", "start", "end", "weak", "first_byte", "last_byte")
+
+
+def _parts(texts: DataFrame) -> DataFrame:
+    """Every span of every kind; one that fits patterns of either strength counts once, as the stronger."""
+    kinds = F.array(*[_matches(F.col("text"), k) for k in KINDS])
+    rows = texts.withColumn("row", F.monotonically_increasing_id()).select("row", "id", F.explode(kinds).alias("of"))
+    found = rows.select("row", "id", "of.kind", "of.part", "of.weak", F.posexplode("of.matches").alias("at", "match"))
+    so_far = Window.partitionBy("row", "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end, last_byte = (F.sum(F.col(f"match.{gap}") + F.col(f"match.{size}")).over(so_far).cast("int")
+                      for gap, size in (("gap", "size"), ("gap_bytes", "size_bytes")))
+    placed = found.withColumns({"end": end, "last_byte": last_byte}).filter("match.counts").withColumns(
+        {"start": F.col("end") - F.col("match.size"), "first_byte": F.col("last_byte") - F.col("match.size_bytes")}
+    )
+    spans = placed.groupBy("id", "part", "start", "end").agg(
+        F.min(F.struct("weak", "kind", "first_byte", "last_byte")).alias("as")
+    )
+    return spans.select("id", "part", "start", "end", "as.*")
 
 
-def _spans(text: Column, kind: Kind) -> Column:
-    """The spans of one kind as an array, leftmost first and not overlapping.
+def _matches(text: Column, kind: Kind) -> Column:
+    """The matches of one kind, leftmost first and not overlapping, with the gap before each.
 
     What a pattern leaves between its matches gives their places. A match whose
-    group is too short is dropped, but the text it covers is not searched again.
+    group is too short doesn't count, but the text it covers is not searched again.
     """
-    pattern = F.lit(kind.pattern)
-    matches = F.regexp_extract_all(text, pattern, F.lit(0))
-    lengths = F.zip_with(
-        F.slice(F.split(text, kind.pattern, -1), 1, F.size(matches)),
-        matches,
-        lambda gap, match: F.struct(
-            F.length(gap).alias("gap"),
-            F.length(match).alias("size"),
-            (F.length(F.regexp_extract(match, kind.pattern, kind.group)) >= kind.least).alias("counts"),
+    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    lengths = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), matches.alias("match"))
+    measured = F.transform(
+        F.filter(lengths, lambda m: m["match"].isNotNull()),
+        lambda m: F.struct(
+            F.length(m["gap"]).alias("gap"),
+            F.length(m["match"]).alias("size"),
+            F.octet_length(m["gap"]).alias("gap_bytes"),
+            F.octet_length(m["match"]).alias("size_bytes"),
+            (F.length(F.regexp_extract(m["match"], kind.pattern, kind.group)) >= kind.least).alias("counts"),
         ),
     )
-    span = "struct<kind:string,part:string,weak:boolean,start:int,end:int,counts:boolean>"
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
-
-    def add(done: Column, match: Column) -> Column:
-        start = done["at"] + match["gap"]
-        new = F.struct(
-            F.lit(kind.name).alias("kind"),
-            F.lit(kind.part).alias("part"),
-            F.lit(kind.weak).alias("weak"),
-            start.alias("start"),
-            (start + match["size"]).alias("end"),
-            match["counts"].alias("counts"),
-        )
-        return F.struct(
-            (start + match["size"]).alias("at"), F.concat(done["spans"], F.array(new)).alias("spans")
-        )
-
-    spans = F.filter(F.aggregate(lengths, first, add)["spans"], lambda s: s["counts"])
-    return F.when(text.rlike(kind.pattern), spans)
+    return F.struct(
+        F.lit(kind.name).alias("kind"),
+        F.lit(kind.part).alias("part"),
+        F.lit(kind.weak).alias("weak"),
+        F.when(text.rlike(kind.pattern), measured).alias("matches"),
+    )
 
 
-def mask_secrets(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mask: str = "[SECRET]"
-) -> DataFrame:
+def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[SECRET]") -> DataFrame:
     """The documents with every reported span replaced by ``mask``.
 
-    All rows and columns stay. Overlapping spans are replaced as one.
+    All rows and columns stay. Overlapping spans are replaced as one. Spans belong to
+    texts, not to ids, so rows without an id or with a repeated one are masked as well.
     """
-    spans = find_secrets(docs, id_col, text_col).groupBy(id_col)
-    spans = spans.agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_spans"))
-    text = F.col(text_col)
-    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def cut(done: Column, span: Column) -> Column:
-        kept = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        out = F.when(span["start"] >= done["at"], F.concat(done["out"], kept, F.lit(mask)))
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"), out.otherwise(done["out"]).alias("out")
+    keyed = docs.withColumn("_text", F.md5(text_col))
+    spans = find_secrets(keyed, "_text", text_col).select("_text", "first_byte", "last_byte").distinct()
+    before = Window.partitionBy("_text").orderBy("first_byte", "last_byte").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("kept_from", F.coalesce(F.max("last_byte").over(before), F.lit(0)))
+    gap = F.when(F.col("first_byte") >= F.col("kept_from"), F.struct("kept_from", "first_byte"))
+    gaps = spans.groupBy("_text").agg(F.array_sort(F.collect_list(gap)).alias("_gaps"), F.max("last_byte").alias("_rest"))
+
+    def cut(raw: Column) -> Column:
+        kept = F.transform(
+            "_gaps", lambda g: F.substring(raw, g["kept_from"] + 1, g["first_byte"] - g["kept_from"]).cast("string")
         )
+        rest = F.substring(raw, F.col("_rest") + 1, F.octet_length(raw)).cast("string")
+        return F.array_join(F.concat(kept, F.array(rest)), mask)
 
-    masked = F.aggregate(
-        "_spans", first, cut, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text)))
-    )
-    joined = docs.join(spans, id_col, "left")
-    new = F.when(F.col("_spans").isNull(), text).otherwise(masked)
+    joined = join_few(keyed, stored(gaps, "secret-gaps"), "_text")
+    # The bytes of a text are taken once, however many spans it has.
+    masked = F.transform(F.array(F.col(text_col).cast("binary")), cut)[0]
+    new = F.when(F.col("_gaps").isNull(), F.col(text_col)).otherwise(masked)
     return joined.select(*[new.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])

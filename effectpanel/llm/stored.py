@@ -9,8 +9,11 @@ checkpoint folder; the folder is deleted when the process ends.
 from __future__ import annotations
 
 import atexit
+import functools
 import itertools
 import uuid
+from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +22,8 @@ from effectpanel.sources.store import shared_root
 _RUN = f"corpus-run-{uuid.uuid4().hex}"
 _numbers = itertools.count()
 _folders: set[str] = set()
+_made: list[str] = []
+_of_stages: set[str] = set()
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -27,7 +32,8 @@ def new_folder(spark: SparkSession, name: str) -> str:
     if folder not in _folders:
         _folders.add(folder)
         atexit.register(_delete, spark, folder)
-    return f"{folder}/{next(_numbers):05d}-{name}"
+    _made.append(f"{folder}/{next(_numbers):05d}-{name}")
+    return _made[-1]
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -37,8 +43,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def tidy(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a pipeline stage, called with session and documents first, clean up after earlier ones.
+
+    Before it starts, the tables that earlier stages have written on their way are
+    deleted, except those that its documents are read from. An earlier stage's result
+    must therefore be written by then, or be these documents.
+    """
+
+    @functools.wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, *more) -> DataFrame:
+        if _of_stages:
+            read = [unquote(file) for file in docs.inputFiles()]
+            for path in sorted(_of_stages):
+                if not any(f"{path}/".removeprefix("file:") in file for file in read):
+                    _delete(spark, path)
+                    _of_stages.discard(path)
+        start = len(_made)
+        result = stage(spark, docs, *more)
+        _of_stages.update(_made[start:])
+        return result
+
+    return run
+
+
 def _delete(spark: SparkSession, folder: str) -> None:
-    """Remove this process's own folder, unless the session has already ended."""
+    """Remove a folder that this process has made, unless the session has already ended."""
     context = spark.sparkContext
     if context._jsc is None or context._jsc.sc().isStopped():
         return

@@ -12,11 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from effectpanel.llm.bloom import bloom_filter, mark_possible
 from effectpanel.llm.stored import stored
 
-#: Blocks of eight 64-bit words. The filter has at most 4 MB whatever the list's
-#: length, so it is always broadcast; a longer list only lets more false hits through.
-FILTER_BLOCKS = 1 << 16
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -46,13 +44,14 @@ def judge_urls(
     judged = own.select("*", host.alias("host"), path.alias("path"))
     entries = _entries(listed)
 
-    addresses = judged.select("host", "path").distinct()
+    # The numbers of host labels and path parts that listed entries have; one row, bounded by the longest entry.
+    depths = entries.agg(
+        F.collect_set(F.size(F.split(F.substring_index("entry", "/", 1), r"\."))).alias("labels"),
+        F.collect_set(F.size(F.split("entry", "/")) - 1).alias("parts"),
+    )
+    addresses = judged.select("host", "path").distinct().join(F.broadcast(depths), how="cross")
     possible = addresses.select("host", "path", F.explode(_keys()).alias("entry"))
-    block, words = _bits("entry")
-    tests = [F.col(f"w{i}").bitwiseAND(word) != 0 for i, word in enumerate(words)]
-    hits = possible.withColumn("block", block).join(F.broadcast(bloom_filter(entries)), "block")
-    for test in tests:
-        hits = hits.filter(test)
+    hits = mark_possible(possible, "entry", bloom_filter(entries)).filter("possible")
     best = F.max_by(F.struct("entry", "verdict"), F.struct(F.length("entry"), "entry"))
     found = (
         hits.select("host", "path", "entry")
@@ -71,23 +70,6 @@ def judge_urls(
     )
 
 
-def bloom_filter(entries: DataFrame) -> DataFrame:
-    """One row per used block with its eight words; each entry sets one bit in each."""
-    block, words = _bits("entry")
-    bits = entries.select(block.alias("block"), *[w.alias(f"w{i}") for i, w in enumerate(words)])
-    return bits.groupBy("block").agg(*[F.bit_or(f"w{i}").alias(f"w{i}") for i in range(8)])
-
-
-def _bits(entry: str) -> tuple[Column, list[Column]]:
-    block = F.pmod(F.xxhash64(entry), F.lit(FILTER_BLOCKS))
-    places = F.xxhash64(F.lit("bit"), entry)
-    one = F.lit(1).cast("long")
-    return block, [
-        F.call_function("shiftleft", one, F.shiftright(places, 6 * i).bitwiseAND(F.lit(63)).cast("int"))
-        for i in range(8)
-    ]
-
-
 def _entries(listed: DataFrame) -> DataFrame:
     """Each entry once."""
     return (
@@ -98,17 +80,14 @@ def _entries(listed: DataFrame) -> DataFrame:
 
 
 def _keys() -> Column:
-    """All entries that would fit a host and path."""
-    labels = F.split("host", r"\.")
+    """The entries that would fit a host and path, of lengths that the list has."""
     hosts = F.transform(
-        F.sequence(F.lit(1), F.size(labels)),
-        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."),
+        F.filter("labels", lambda n: n <= F.size(F.split("host", r"\."))),
+        lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n),
     )
-    parts = F.split("path", "/")
+    slashes = F.size(F.split("path", "/")) - 1
     folders = F.transform(
-        F.sequence(F.lit(1), F.size(parts)),
-        lambda i: F.concat(
-            F.array_join(F.slice(parts, 1, i), "/"), F.when(i < F.size(parts), "/").otherwise("")
-        ),
+        F.filter("parts", lambda n: (n > 0) & (n <= slashes)), lambda n: F.concat(F.call_function("substring_index", F.col("path"), F.lit("/"), n), F.lit("/"))
     )
-    return F.flatten(F.transform(hosts, lambda h: F.transform(folders, lambda f: F.concat(h, f))))
+    paths = F.array_distinct(F.concat(folders, F.array("path")))
+    return F.flatten(F.transform(hosts, lambda h: F.transform(paths, lambda p: F.concat(h, p))))

@@ -23,6 +23,8 @@ from effectpanel.llm.stored import stored
 BLOCK_VECTORS, BLOCK_QUERIES, SAMPLE = 8192, 1024, 2048
 #: Ratio of the longest to the shortest vector in a bucket.
 BUCKET_RATIO = 1.1
+#: Products of lengths from which inner products are summed as whole numbers.
+EXACT = 2.0**52
 
 
 def top_products(
@@ -45,7 +47,7 @@ def top_products(
     n_blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
     query_block = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")
     asked = queries.withColumn("block", query_block).mapInPandas(
-        _with_floor(sample, k), "id long, dims int, length double, vector array<int>, block int, floor double"
+        _with_floor(sample, k), "id long, dims int, length double, vector array<long>, block int, floor double"
     )
     needed = F.col("floor") <= F.col("length") * F.col("top") * (1 + 1e-9)
     asked = (
@@ -87,7 +89,7 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
             F.size(vector).alias("dims"),
             length.alias("length"),
             bucket.cast("int").alias("bucket"),
-            vector.cast("array<int>").alias("vector"),
+            vector.cast("array<long>").alias("vector"),
         )
         .dropDuplicates(["id"])
     )
@@ -109,7 +111,9 @@ def _with_floor(sample: pd.DataFrame, k: int):
                     continue
                 scores = _matrix(queries["vector"].iloc[own]) @ _matrix(known["vector"]).T
                 scores[queries["id"].to_numpy()[own][:, None] == known["id"].to_numpy()[None, :]] = -np.inf
-                floor[own] = np.partition(scores, -k, axis=1)[:, -k]
+                # A little lower, since large products are rounded here.
+                least = np.partition(scores, -k, axis=1)[:, -k]
+                floor[own] = least - 1e-12 * np.abs(least)
             columns = ["id", "dims", "length", "vector", "block"]
             yield queries[columns].assign(floor=floor)
 
@@ -124,13 +128,15 @@ def _best_in_block(k: int):
         vectors = vectors.sort_values(["length", "id"], ascending=[False, True])
         ids, lengths, matrix = vectors["id"].to_numpy(), vectors["length"].to_numpy(), _matrix(vectors["vector"])
         units = matrix / np.maximum(lengths, 1e-300)[:, None]
+        if lengths[0] * queries["length"].max() >= EXACT:
+            matrix = np.stack(vectors["vector"].to_list())
         by_coordinate: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         out = []
         for own, size, floor, vector in zip(
             queries["id"], queries["length"], queries["floor"], _matrix(queries["vector"]), strict=True
         ):
             left = _left_by_pruning(vector, size, floor, lengths, units, by_coordinate)
-            scores = matrix[left] @ vector
+            scores = matrix[left] @ vector.astype(matrix.dtype)
             passed = scores >= floor
             near, scores = ids[left][passed], scores[passed]
             other = near != own
