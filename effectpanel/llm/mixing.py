@@ -4,9 +4,10 @@ Every source has a target number of words. Its documents are laid out in order
 of size, each with the same expected number of copies; the running sum of these
 plus one random offset crosses whole numbers, and a document is taken once for
 each that it crosses. The order spreads long and short documents evenly over
-the sample. Documents that are long beside the target are sampled first; the
-others then share what these have left of it, so a source misses its target only
-where long documents alone exceed it or the others can't make up for them.
+the sample. Within a source, the longest documents are sampled first and shorter
+ones after them, in a few levels; each level shares what the ones before have left
+of the target. So a source comes near its target wherever it has short documents
+to make up for what the long ones take.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from effectpanel.operators.ranking import global_rank
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_COPIES = 3
-#: Part of its source's target from which a document is long.
-LONG_PART = 0.005
+#: Levels of document sizes, as parts of the source's target; the last level has all shorter ones.
+LEVELS = (1 / 4, 1 / 16, 1 / 64, 1 / 256)
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -94,34 +95,38 @@ def mix_sources(
     targets = stored(targets, "source-targets")
     own = F.col("source").eqNullSafe(F.col("of"))
 
-    placed = ranked.join(targets, own).withColumns(
-        {"place": F.col("rank") - F.col("first"), "long": F.col("size") > LONG_PART * F.col("target")}
-    )
-    usual = F.col("target") / F.col("source_size")
-    long_copies = _copies(usual, _offset(F.lit("long"), seed))
-    # One row per source: what its long documents leave for the others.
-    left = placed.groupBy(F.col("source").alias("from")).agg(
-        F.max("target").alias("all"),
-        F.sum(F.when(F.col("long"), long_copies * F.col("size")).otherwise(0)).alias("taken"),
-        F.sum(F.when(F.col("long"), 0).otherwise(F.col("size"))).alias("others"),
-    )
-    rest = F.try_divide(F.greatest(F.col("all") - F.col("taken"), F.lit(0.0)), F.col("others"))
-    left = stored(left.select("from", F.least(rest, F.lit(float(max_copies))).alias("share")), "source-shares")
-    share = F.coalesce("share", F.lit(0.0))
-    copies = F.when(F.col("long"), long_copies).otherwise(_copies(share, _offset(F.lit("others"), seed)))
-    return placed.join(left, F.col("source").eqNullSafe(F.col("from"))).select(
-        id_col, "source", "size", "source_size", "target", copies.alias("copies")
+    level = sum((F.col("size") <= part * F.col("target")).cast("int") for part in LEVELS)
+    placed = ranked.join(targets, own).withColumns({"place": F.col("rank") - F.col("first"), "level": level})
+    placed = stored(placed.drop("rank", "first", "of"), "mix-places")
+    # One row per source: what is missing, and the size of the documents not sampled yet.
+    left = targets.select("of", F.col("target").alias("missing"), F.col("source_size").alias("rest"))
+    shares = None
+    for number in range(len(LEVELS) + 1):
+        even = F.least(F.lit(float(max_copies)), F.try_divide(F.greatest("missing", F.lit(0.0)), "rest"))
+        share = left.select("of", F.lit(number).alias("of_level"), F.coalesce(even, F.lit(0.0)).alias("share"))
+        shares = share if shares is None else shares.union(share)
+        done = placed.filter(F.col("level") == number).join(share, own).groupBy(F.col("of").alias("done"))
+        done = done.agg(F.sum(_copies(seed) * F.col("size")).alias("taken"), F.sum("size").alias("sampled"))
+        left = left.join(done, F.col("of").eqNullSafe(F.col("done")), "left").select(
+            "of",
+            (F.col("missing") - F.coalesce("taken", F.lit(0))).alias("missing"),
+            (F.col("rest") - F.coalesce("sampled", F.lit(0))).alias("rest"),
+        )
+        left = stored(left, "mix-left")
+    return placed.join(shares, own & (F.col("level") == F.col("of_level"))).select(
+        id_col, "source", "size", "source_size", "target", _copies(seed).alias("copies")
     )
 
 
-def _offset(part: Column, seed: int) -> Column:
-    """One draw for each source, whatever it takes, so that every document keeps its expected copies."""
-    return F.pmod(F.xxhash64(F.lit(seed), part, F.coalesce("source", F.lit(""))), F.lit(1_000_003)) / 1_000_003
+def _copies(seed: int) -> Column:
+    """Whole numbers that the running sum of expected copies crosses at a document.
 
-
-def _copies(share: Column, offset: Column) -> Column:
-    """Whole numbers that the running sum of expected copies crosses at a document."""
-    crossed = F.floor(F.col("place") * share + offset) - F.floor((F.col("place") - 1) * share + offset)
+    There is one draw for each source and level, whatever it takes, so that every
+    document keeps its expected copies.
+    """
+    drawn = F.xxhash64(F.lit(seed), "level", F.coalesce("source", F.lit("")))
+    offset = F.pmod(drawn, F.lit(1_000_003)) / 1_000_003
+    crossed = F.floor(F.col("place") * F.col("share") + offset) - F.floor((F.col("place") - 1) * F.col("share") + offset)
     return F.when(F.col("source_size") > 0, crossed).otherwise(0).cast("long")
 
 
