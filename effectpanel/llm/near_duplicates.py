@@ -11,8 +11,10 @@ band of coordinates are candidates; every link is confirmed on the full sets.
 Candidates are compared in two steps, so that a bucket of many near copies does
 not become all its pairs. First every member is compared with the bucket's
 smallest id, which joins nearly all that belong together. Where a bucket still
-holds several components, its members are compared in blocks of bounded size,
-each of which returns at most one link for two components.
+holds several components, only members whose rarest shingles occur in another
+component can have a link left; the others, like texts that share a template and
+little else, drop out without being compared. The rest are compared in blocks of
+bounded size, each of which returns at most one link for two components.
 """
 
 from __future__ import annotations
@@ -43,6 +45,8 @@ SIMILARITY_PERCENT = 80
 BANDS, BAND_ROWS = 32, 5
 #: Members of a bucket that one comparison block takes from each side.
 BLOCK = 256
+#: Slots that count shingles to tell rare from frequent ones: 2 MB for any corpus.
+SLOTS = 1 << 18
 _FREE = np.uint64(2**64 - 1)
 
 
@@ -150,11 +154,17 @@ def _links_within_buckets(
         .agg(F.min("band").alias("band"))
     )
     open_buckets = stored(open_buckets.select("band"), "near-open-buckets")
+    members = placed.join(open_buckets, "band").select("band", "node", "component")
+    crowded = join_few(shingles, members.select("node", "component").distinct(), "node")
+    crowded = stored(crowded.filter("component IS NOT NULL"), "near-crowded")
+    partners = stored(_with_partners(crowded, percent), "near-partners")
+    members = stored(members.join(partners, "node"), "near-left")
+    sizes = members.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     mine = F.pmod(F.xxhash64("node"), blocks).cast("int")
     dealt = (
-        placed.join(open_buckets, "band")
-        .join(shingles, "node")
+        members.join(sizes, "band")
+        .join(crowded.select("node", "shingles"), "node")
         .select("band", "node", "component", "shingles", mine.alias("mine"), blocks.alias("blocks"))
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
         .withColumn("low", F.least("mine", "other"))
@@ -165,6 +175,33 @@ def _links_within_buckets(
     )
 
 
+def _with_partners(crowded: DataFrame, percent: int) -> DataFrame:
+    """Each ``node`` whose set may be near a set of another component.
+
+    With all shingles in one order, rarest first, two near sets have their first
+    common shingle early in both: in the larger one before the shingles that it
+    must share with any near set, in the smaller one earlier still, as it must
+    share more of its own. So one pass over these few shingles finds every such
+    node, and no pairs are made.
+    """
+    counts = np.zeros(SLOTS, np.int64)
+    counted = crowded.select("shingles").mapInArrow(_slot_counts, "slot int, n long")
+    for row in counted.groupBy("slot").agg(F.sum("n").alias("n")).toLocalIterator():
+        counts[row.slot] = row.n
+    rarest = stored(
+        crowded.mapInArrow(
+            _rarest_shingles(counts, percent), "node long, component long, shingle long, early boolean"
+        ),
+        "near-rarest",
+    )
+    shared = (
+        rarest.groupBy("shingle")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.bool_or("early").alias("early"))
+        .filter("low < high AND early")
+    )
+    return rarest.join(shared, "shingle", "left_semi").select("node").distinct()
+
+
 def shingle_set(text: str | None, shingle_words: int) -> np.ndarray:
     """The sorted distinct shingle hashes of a text."""
     words = text.encode().lower().split() if text else []  # bytes have only A to Z in two cases
@@ -236,6 +273,49 @@ def _shingle_sets(shingle_words: int):
     return run
 
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles) % np.uint64(SLOTS)).astype(np.int64)
+
+
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(SLOTS, np.int64)
+    for batch in batches:
+        for own in batch.column("shingles"):
+            slots, n = np.unique(_slots(np.frombuffer(own.as_buffer(), np.uint64)), return_counts=True)
+            counts[slots] += n
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(counts[used])], ["slot", "n"])
+
+
+def _rarest_shingles(counts: np.ndarray, percent: int):
+    """The shingles of each set among which it has one in common with any near set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rarest, early, lengths = [np.empty(0, np.uint64)], [np.empty(0, bool)], []
+            for own in batch.column("shingles"):
+                values = np.frombuffer(own.as_buffer(), np.uint64)
+                n = len(values)
+                # What it shares at least with a near set of any size, and with one that isn't smaller.
+                least, least_with_larger = -(-percent * n // 100), -(-2 * percent * n // (100 + percent))
+                ordered = values[np.lexsort((values, counts[_slots(values)]))]
+                rarest.append(ordered[: n - least + 1])
+                early.append(np.arange(len(rarest[-1])) <= n - least_with_larger)
+                lengths.append(len(rarest[-1]))
+            of_row = np.repeat(np.arange(len(lengths)), lengths)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("node").take(pa.array(of_row)),
+                    batch.column("component").take(pa.array(of_row)),
+                    pa.array(np.concatenate(rarest).view(np.int64)),
+                    pa.array(np.concatenate(early)),
+                ],
+                ["node", "component", "shingle", "early"],
+            )
+
+    return run
+
+
 def is_near(shared: np.ndarray | int, size_a, size_b, percent: int):
     return 100 * shared >= percent * (size_a + size_b - shared)
 

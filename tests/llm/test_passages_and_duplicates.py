@@ -89,6 +89,32 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
     assert got[None].component_id is None and got[None].kept
 
 
+def test_texts_of_one_template_drop_out_uncompared(spark, monkeypatch):
+    """Thousands of texts share 65 to 75% of their shingles; only planted near copies are linked."""
+    draw = random.Random(11)
+    template = [f"t{i}" for i in range(120)]
+    own = {i: [f"d{i}x{k}" for k in range(draw.choice([20, 25, 28]))] for i in range(2500)}
+    texts = {i: template + words for i, words in own.items()}
+    expected = {i: i for i in texts}
+    for i in range(0, 2500, 100):
+        # A near copy of the text before it, with one changed word at the end.
+        texts[i + 1] = [*texts[i][:-1], "changed"]
+        expected[i + 1] = i
+    left = []
+    with_partners = near_duplicates._with_partners
+
+    def watched(crowded, percent):
+        found = with_partners(crowded, percent)
+        left.append((crowded.count(), found.count()))
+        return found
+
+    monkeypatch.setattr(near_duplicates, "_with_partners", watched)
+    got = near_duplicate_groups(table(spark, [(i, " ".join(t)) for i, t in texts.items()]))
+    assert {r.doc_id: r.component_id for r in got.collect()} == expected
+    [(crowded, compared)] = left
+    assert crowded > 2000 and compared <= 50
+
+
 def test_empty_tables(spark):
     none = table(spark, [])
     assert remove_repeated_passages(none).count() == 0
