@@ -36,7 +36,7 @@ def test_pages_return_whole_and_repeats_refer_to_the_first(spark, folder):
         (1, "http://c/", "short"), (2, "http://c/", "short"), (4, "http://d/", None), (6, "http://e/", ""),
         (7, "http://f/", LONG), (8, "http://g/", LONG), (10, "http://h/", LONG + "end"), (10, "http://h/", LONG + "end"),
         (None, "http://i/", "no id"),
-    ]
+    ]
     write_archives(spark.createDataFrame([(*p, "own") for p in pages], SCHEMA).repartition(3), folder)
     held = [(i, u, h or "") for i, u, h in pages if i is not None]
     first = {}
