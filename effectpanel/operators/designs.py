@@ -158,7 +158,7 @@ def staggered_adoption(panel: DataFrame, years: Sequence[int], min_exposure: int
             F.lit("never").alias("comparison"), F.col("start").cast("int").alias("start_year"),
             F.lit(0).alias("event_time"), F.lit(0).cast("long").alias("n_treated"),
             F.lit(0).cast("long").alias("n_comparison"), F.lit(0.0).alias("effect"),
-        ).limit(0)
+        ).limit(0)
     sums = units.groupBy("start").agg(F.count("*").alias("n"), *[F.sum(f"y{y}").alias(f"y{y}") for y in years])
     change = F.array(
         *[F.struct(F.lit(y).alias("year"), F.lit(b).alias("base"), (F.col(f"y{y}") - F.col(f"y{b}")).alias("change")) for y, b in pairs]
@@ -169,7 +169,7 @@ def staggered_adoption(panel: DataFrame, years: Sequence[int], min_exposure: int
     treated = changes.where(F.col("base") == before[F.col("start")]).select(
         F.explode(F.array(F.lit("never"), F.lit("not_yet"))).alias("comparison"), "start", "year", "base",
         F.col("n").alias("n_treated"), (F.col("change") / F.col("n")).alias("own"),
-    )
+    )
     other = changes.toDF("other_start", "other_n", "other_year", "other_base", "other_change")
     later = (F.col("comparison") == "not_yet") & (F.col("other_start") > F.greatest("start", "year"))
     same = (F.col("year") == F.col("other_year")) & (F.col("base") == F.col("other_base"))
@@ -194,5 +194,50 @@ def staggered_adoption(panel: DataFrame, years: Sequence[int], min_exposure: int
         overall.select(
             "comparison", F.lit(None).cast("int").alias("start_year"), "event_time",
             F.col("total").alias("n_treated"), F.lit(None).cast("long").alias("n_comparison"), "effect",
-        )
+        )
     )
+
+
+def withdrawal_effects(panel: DataFrame, years: Sequence[int], outcome: str = "rx_total") -> DataFrame:
+    """What the outcome does when promotion stops, for every year in which it stopped for someone.
+
+    Units have a row in every year. Those promoted in the year before ``stop_year`` (the
+    base) and in no year from then on have stopped; those promoted in the base and every
+    later year are compared with them. Changes are taken from the base to every other year;
+    years before it show whether both groups were moving apart already.
+    """
+    years = sorted(set(years))
+    units = (
+        panel.where(F.col("year").isin(years))
+        .groupBy("npi")
+        .agg(
+            F.count("*").alias("rows"),
+            *[_outcome(outcome, y).alias(f"y{y}") for y in years],
+            *[_outcome("pay_n", y).alias(f"n{y}") for y in years],
+        )
+        .where(F.col("rows") == len(years))
+    )
+    rows = []
+    for i, (base, stop) in enumerate(zip(years, years[1:], strict=False), start=1):
+        later = [F.coalesce(F.col(f"n{y}"), F.lit(0)) for y in years[i:]]
+        promoted = F.col(f"n{base}") >= 1
+        stopped = promoted & (F.greatest(F.lit(0), *later) == 0)
+        continued = promoted & (F.least(F.lit(1), *later) >= 1)
+        for year in years:
+            if year == base:
+                continue
+            change = F.col(f"y{year}") - F.col(f"y{base}")
+            rows.append(
+                F.struct(
+                    F.lit(stop).alias("stop_year"),
+                    F.lit(year).alias("year"),
+                    F.count_if(stopped).alias("n_stopped"),
+                    F.count_if(continued).alias("n_continued"),
+                    F.avg(F.when(stopped, change)).alias("stopped_change"),
+                    F.avg(F.when(continued, change)).alias("continued_change"),
+                )
+            )
+    if not rows:
+        raise ValueError("stopping needs at least two years")
+    table = units.agg(F.array(*rows).alias("rows")).select(F.inline("rows")).where("n_stopped > 0")
+    return table.withColumn("effect", F.col("stopped_change") - F.col("continued_change"))

@@ -450,17 +450,15 @@ def fit_logistic(
     raise RuntimeError(f"the logistic model did not converge in {max_iter} steps")
 
 
-def propensity_scores(inputs: Features, arms: DataFrame, c: float = 1.0) -> DataFrame:
-    """L2 logistic regression of the arm on standardised features, scored in sample.
+def standardized(inputs: Features, units: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``units`` with a column for every feature, and these columns' names.
 
-    Every feature is standardised over all units (population SD; a constant
-    feature becomes 0). The objective is ``0.5 |w|^2 + C * sum(log-loss)``
-    with a free intercept, solved exactly by :func:`fit_logistic`. Only the
-    coefficients reach the driver; scoring is a column expression.
+    Features are standardised over all units (population SD; a constant feature
+    becomes 0). ``units`` has ``npi`` and the arm ``t``; both arms must occur.
     """
     cols = [f"f{i}" for i in range(len(inputs.names))]
-    wide = inputs.rows.join(arms.select("npi", "t"), "npi").select(
-        "npi", F.col("t").cast("int").alias("t"), *[F.col("x")[i].alias(name) for i, name in enumerate(cols)]
+    wide = inputs.rows.join(units, "npi").select(
+        *units.columns, *[F.col("x")[i].alias(name) for i, name in enumerate(cols)]
     )
     wide = wide.cache()
     stats = wide.agg(
@@ -478,10 +476,25 @@ def propensity_scores(inputs: Features, arms: DataFrame, c: float = 1.0) -> Data
         mean, sd = stats[f"mean_{name}"], stats[f"sd_{name}"]
         return F.coalesce((F.col(name) - mean) / sd, F.lit(0.0)) if sd else F.lit(0.0)
 
-    data = wide.select("npi", "t", *[standard(name).alias(name) for name in cols])
+    return wide.select(*units.columns, *[standard(name).alias(name) for name in cols]), cols
+
+
+def fitted_propensity(data: DataFrame, cols: Sequence[str], c: float = 1.0) -> Column:
+    """The probability of ``t`` under an L2 logistic model of ``cols``, fitted on ``data``."""
     intercept, weights = fit_logistic(data, cols, "t", c)
     linear = F.lit(intercept)
     for name, weight in zip(cols, weights):
         linear = linear + F.lit(weight) * F.col(name)
-    scored = data.select("npi", "t", logistic(linear).alias("ps"))
+    return logistic(linear)
+
+
+def propensity_scores(inputs: Features, arms: DataFrame, c: float = 1.0) -> DataFrame:
+    """L2 logistic regression of the arm on standardised features, scored in sample.
+
+    The objective is ``0.5 |w|^2 + C * sum(log-loss)`` with a free intercept,
+    solved exactly by :func:`fit_logistic`. Only the coefficients reach the
+    driver; scoring is a column expression.
+    """
+    data, cols = standardized(inputs, arms.select("npi", F.col("t").cast("int").alias("t")))
+    scored = data.select("npi", "t", fitted_propensity(data, cols, c).alias("ps"))
     return scored.withColumn("logit", clipped_logit(F.col("ps")))

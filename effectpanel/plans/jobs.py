@@ -192,6 +192,31 @@ def staggered_adoption_study(spark: SparkSession, source_dir: str) -> DataFrame:
     return adoption_by_year(s.panel, s.years, s.spec.min_exposure)
 
 
+def withdrawal_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What happens to prescribing when promotion stops."""
+    from effectpanel.operators.designs import withdrawal_effects
+
+    s = study(spark, source_dir)
+    return withdrawal_effects(s.panel, s.years)
+
+
+def suppression_bounds_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bounds of the effect over the small cells that the publisher omits."""
+    from effectpanel.operators.bounds import suppression_bounds
+
+    s = study(spark, source_dir)
+    events = s.events(years=list(s.pre_post), skip_missing=True)
+    return suppression_bounds(s.panel, s.facts(), events, *s.pre_post)
+
+
+def persistency_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether prescribers who take up a brand keep it, with and without promotion."""
+    from effectpanel.operators.persistency import persistency
+
+    s = study(spark, source_dir)
+    return persistency(s.facts(), s.events(years=s.years, skip_missing=True), s.catalog, s.years)
+
+
 def specialty_did(spark: SparkSession, source_dir: str) -> DataFrame:
     """Difference-in-differences per pre-year specialty of the two-period sample."""
     return did.diff_in_diff_by(study(spark, source_dir).two_period_cohort(), "specialty")
@@ -391,6 +416,22 @@ def state_holdout_sizing(spark: SparkSession, source_dir: str) -> DataFrame:
     return power.territory_power(s.panel, *s.pre_post, s.spec.lifts, "state")
 
 
+def holdout_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An arm for every prescriber: whole states without promotion, drawn at random in pairs.
+
+    Size and mean prescribing of the arms are stored beside the panel.
+    """
+    from effectpanel.operators.holdout import HOLDOUT_LIFT, arm_report, assign_territories
+
+    s = study(spark, source_dir)
+    sizes = power.territory_power(s.panel, *s.pre_post, [HOLDOUT_LIFT], "state")
+    needed = sizes.where(F.col("measure") == "change").first()["n_per_arm"]
+    last = s.pre_post[1]
+    assigned = assign_territories(s.panel, last, needed, s.spec.seeds[0])
+    arm_report(assigned, s.panel, last).write.mode("overwrite").parquet(s.workspace.scratch("holdout/arms"))
+    return assigned
+
+
 # -- propensity score matching ------------------------------------------------------
 
 
@@ -430,6 +471,16 @@ def propensity_weighting_study(spark: SparkSession, source_dir: str) -> DataFram
     return run_weighting(study(spark, source_dir))
 
 
+def doubly_robust_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The effect from propensity and outcome models together, with a confidence interval."""
+    from effectpanel.operators.doubly_robust import doubly_robust
+    from effectpanel.operators.features import propensity_inputs
+
+    s = study(spark, source_dir)
+    sample = s.two_period_cohort()
+    return doubly_robust(propensity_inputs(sample, s.spec.top_k_specialties, s.spec.covariates), sample)
+
+
 # -- uplift ---------------------------------------------------------------------------
 
 

@@ -9,6 +9,8 @@ Two jobs read the same landing folder of payment files:
 * :func:`start_exposure_rollup` keeps per (npi, year) promotion totals in the
   state store and upserts each micro-batch's changed keys into a versioned
   table; :func:`read_exposure_rollup` serves the latest version of every key.
+  Every so many batches :func:`merge_exposure_rollup` writes all latest versions
+  together, so that reads open that table and the few batches after it only.
 
 Periods are file years, not event time, so no watermark is set and no late
 line is ever dropped: a line dated in an earlier year still counts in the
@@ -28,7 +30,7 @@ from effectpanel.functions.predicates import (
     mentions_any,
 )
 from effectpanel.sources import payments
-from effectpanel.sources.store import path_exists
+from effectpanel.sources.store import folder_names, is_committed, path_exists
 from effectpanel.spec import Catalog
 
 
@@ -76,6 +78,14 @@ def read_ingested_events(spark: SparkSession, out_path: str) -> DataFrame:
     )
 
 
+#: Batches after which the rollup's versions are merged.
+MERGE_EVERY = 20
+
+ROLLUP_SCHEMA = (
+    "npi string, year int, pay_n bigint, pay_usd double, pay_max double, "
+    "pay_n_meal bigint, pay_n_speaker bigint, pay_n_travel bigint, "
+    "first_pay_date timestamp_ntz, n_manufacturers bigint"
+)
 ROLLUP_COLUMNS = [
     "npi",
     "year",
@@ -130,12 +140,13 @@ def start_exposure_rollup(
     table_path: str,
     checkpoint_path: str,
     available_now: bool = True,
+    merge_every: int = MERGE_EVERY,
 ) -> StreamingQuery:
     """Keep per-prescriber, per-year promotion totals current as lines arrive.
 
     Each micro-batch writes the keys it changed to ``batch_id=<id>`` with
     overwrite, so a replayed batch after a restart rewrites the same folder
-    instead of adding rows.
+    instead of adding rows. After ``merge_every`` batches their versions are merged.
     """
     events = payments.clean_events(studied_events(lines, catalog))
 
@@ -146,6 +157,8 @@ def start_exposure_rollup(
             .write.mode("overwrite")
             .parquet(f"{table_path}/batch_id={batch_id}")
         )
+        if (batch_id + 1) % merge_every == 0:
+            merge_exposure_rollup(batch.sparkSession, table_path)
 
     writer = (
         exposure_totals(events)
@@ -157,16 +170,49 @@ def start_exposure_rollup(
     return writer.start()
 
 
-def read_exposure_rollup(spark: SparkSession, table_path: str) -> DataFrame:
-    """The latest version of every (npi, year) key of the rollup table."""
-    if not path_exists(spark, table_path):
-        return spark.createDataFrame(
-            [],
-            "npi string, year int, pay_n bigint, pay_usd double, pay_max double, "
-            "pay_n_meal bigint, pay_n_speaker bigint, pay_n_travel bigint, "
-            "first_pay_date timestamp_ntz, n_manufacturers bigint",
-        )
-    versions = spark.read.parquet(table_path)
+def _numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The numbers of the folders ``<prefix>=<number>`` in ``path``, highest first."""
+    names = [name.partition("=") for name in folder_names(spark, path)]
+    return sorted((int(number) for key, _, number in names if key == prefix), reverse=True)
+
+
+def _versions(spark: SparkSession, table_path: str) -> tuple[DataFrame, int, int]:
+    """The last merged table with the batches after it, the last batch, and how many came after."""
+    merged = f"{table_path}/_merged"
+    finished = (n for n in _numbered(spark, merged, "through") if is_committed(spark, f"{merged}/through={n}"))
+    through = next(finished, -1)
+    batches = _numbered(spark, table_path, "batch_id")
+    later = [n for n in batches if n > through]
+    paths = [f"{table_path}/batch_id={n}" for n in later]
+    schema = f"{ROLLUP_SCHEMA}, batch_id bigint"
+    rows = spark.createDataFrame([], schema)
+    if paths:
+        rows = spark.read.schema(schema).option("basePath", table_path).parquet(*paths)
+    if through >= 0:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(f"{merged}/through={through}"))
+    return rows, max([through, *later]), len(later)
+
+
+def _latest(versions: DataFrame) -> DataFrame:
     value = F.struct(*[F.col(c) for c in ROLLUP_COLUMNS[2:]])
     latest = versions.groupBy("npi", "year").agg(F.max_by(value, "batch_id").alias("_v"))
-    return latest.select("npi", F.col("year").cast("int"), *[F.col(f"_v.{c}").alias(c) for c in ROLLUP_COLUMNS[2:]])
+    return latest.select("npi", "year", *[F.col(f"_v.{c}").alias(c) for c in ROLLUP_COLUMNS[2:]])
+
+
+def merge_exposure_rollup(spark: SparkSession, table_path: str) -> int:
+    """Write the latest version of every key together; returns how many batches were merged.
+
+    Readers use a merged table once it is complete, so stopping at any point changes
+    nothing, and a run after that merges again. Nothing is deleted: readers that began
+    before finish on what they began with.
+    """
+    versions, last, later = _versions(spark, table_path)
+    if later:
+        merged = _latest(versions).withColumn("batch_id", F.lit(last).cast("long"))
+        merged.write.mode("overwrite").parquet(f"{table_path}/_merged/through={last}")
+    return later
+
+
+def read_exposure_rollup(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest version of every (npi, year) key of the rollup table."""
+    return _latest(_versions(spark, table_path)[0])
