@@ -217,6 +217,15 @@ def persistency_study(spark: SparkSession, source_dir: str) -> DataFrame:
     return persistency(s.facts(), s.events(years=s.years, skip_missing=True), s.catalog, s.years)
 
 
+def share_of_voice_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether prescribers who hear more from a maker prescribe more of its brands, or less of its rivals'."""
+    from effectpanel.operators.voice import share_of_voice
+
+    s = study(spark, source_dir)
+    events = s.events(years=list(s.pre_post), skip_missing=True)
+    return share_of_voice(s.facts(), events, s.panel, s.catalog, *s.pre_post)
+
+
 def specialty_did(spark: SparkSession, source_dir: str) -> DataFrame:
     """Difference-in-differences per pre-year specialty of the two-period sample."""
     return did.diff_in_diff_by(study(spark, source_dir).two_period_cohort(), "specialty")

@@ -19,6 +19,7 @@ from effectpanel.operators.features import Features
 from effectpanel.operators.holdout import arm_report, assign_territories
 from effectpanel.operators.matching import propensity_scores
 from effectpanel.operators.persistency import persistency
+from effectpanel.operators.voice import share_of_voice
 from effectpanel.sources.payments import PRODUCT_COLUMNS
 from effectpanel.spec import Brand, Catalog
 
@@ -177,3 +178,35 @@ def test_holdouts_are_whole_territories_in_pairs(spark):
     assert assign_territories(panel, 2022, 300, 1).select("state", "arm").distinct().count() == 21
     report = arm_report(assign_territories(panel, 2022, None, 1), panel, 2022).collect()
     assert sum(r.units for r in report) == sum(map(len, by_place.values())) and len(report) == 3
+
+
+def test_share_of_voice_equals_brute_force(spark):
+    rng = random.Random(10)
+    makers = {"Alpha": " Acme ", "Beta": "acme", "Gamma": "Bolt", "Delta": None}
+    catalog = Catalog(tuple(Brand(b, b, "X", True, i, False, m) for i, (b, m) in enumerate(makers.items())))
+    claims = [
+        (f"n{rng.randrange(50)}", rng.choice(list(makers)), rng.choice([2021, 2022]), rng.choice([None, 11.0, 40.0]))
+        for _ in range(300)
+    ]
+    lines = [(f"n{rng.randrange(50)}", rng.choice([2021, 2022]), rng.choice(["ACME\t", "bolt", None, "Other"])) for _ in range(150)]
+    facts = spark.createDataFrame(claims, "npi string, brand string, year int, claims double")
+    events = spark.createDataFrame(lines, "npi string, year int, manufacturer string")
+    panel = facts.select("npi", "year").distinct()
+    units = {n for n, *_ in claims if len({y for m, _, y, _ in claims if m == n}) == 2}
+    want = defaultdict(list)
+    for maker, brands in (("ACME", {"Alpha", "Beta"}), ("BOLT", {"Gamma"})):
+        for npi in units:
+            share = {}
+            for year in (2021, 2022):
+                heard = [(p or "").strip().upper() for n, y, p in lines if (n, y) == (npi, year)]
+                share[year] = heard.count(maker) / len(heard) if heard else 0.0
+            change = [
+                sum((c or 0) * (1 if y == 2022 else -1) for n, b, y, c in claims if n == npi and (b in brands) == own)
+                for own in (True, False)
+            ]
+            moved = share[2022] - share[2021]
+            want[maker, "rose" if moved > 0 else "fell" if moved < 0 else "same"].append((moved, *change))
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in share_of_voice(facts, events, panel, catalog, 2021, 2022).collect()}
+    assert got.keys() == want.keys() and len(want) == 6
+    for key, rows in want.items():
+        assert got[key] == pytest.approx((len(rows), *map(statistics.mean, zip(*rows, strict=True)))), key
