@@ -524,6 +524,13 @@ def uplift_study(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_uplift(study(spark, source_dir))
 
 
+def reallocation_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The worth of moving promotion to the prescribers with most predicted uplift, by volume."""
+    from effectpanel.plans.studies import run_reallocation
+
+    return run_reallocation(study(spark, source_dir))
+
+
 def uplift_cross_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the model's mean uplift lies within the average-effect estimates."""
     from effectpanel.plans.studies import cross_check_uplift

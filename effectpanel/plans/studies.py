@@ -16,6 +16,7 @@ from effectpanel.operators import did, matching, stability, trends, uplift
 from effectpanel.operators.boosting import BoostingSpec
 from effectpanel.operators.features import propensity_inputs, trajectory_inputs
 from effectpanel.operators.ranking import stratified_folds
+from effectpanel.operators.reallocation import plan_promotion, price_plan
 from effectpanel.plans.study import Study
 from effectpanel.sources.store import is_committed
 
@@ -143,6 +144,31 @@ def run_uplift(s: Study) -> DataFrame:
     )
 
 
+def run_reallocation(s: Study) -> DataFrame:
+    """What moving promotion to the highest predicted uplift is worth, by prescribing volume.
+
+    The planned prescribers are listed beside the panel only if the ranking works.
+    """
+    spec, (pre, post) = s.spec, s.pre_post
+    scores = learned_uplift(s, spec.seeds[0]).cache()
+    area = uplift.qini_area(uplift.qini_curve(scores, spec.qini_points))
+    verdict = uplift.ranking_verdict(area, uplift.uplift_deciles(scores, spec.bins), spec.bins)
+    passes = bool(verdict.first()["passes"])
+    volumes = (
+        s.panel.where(F.col("year").isin(pre, post))
+        .groupBy("npi")
+        .agg(
+            F.max(F.when(F.col("year") == pre, F.col("rx_total"))).alias("volume"),
+            F.max(F.when(F.col("year") == post, F.col("pay_n"))).alias("contacts"),
+        )
+    )
+    plan = plan_promotion(scores, volumes, spec.bins)
+    if passes:
+        targets = plan.where("planned").select("npi", "decile", "uplift")
+        targets.write.mode("overwrite").parquet(s.workspace.scratch("reallocation/targets"))
+    return price_plan(plan, spec.unit_value).withColumn("ranking_passes", F.lit(passes))
+
+
 def cross_check_uplift(s: Study) -> DataFrame:
     """Mean uplift beside three estimates of the average effect, and whether it lies among them."""
     scores = learned_uplift(s, s.spec.seeds[0])

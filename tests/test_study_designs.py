@@ -19,6 +19,7 @@ from effectpanel.operators.features import Features
 from effectpanel.operators.holdout import arm_report, assign_territories
 from effectpanel.operators.matching import propensity_scores
 from effectpanel.operators.persistency import persistency
+from effectpanel.operators.reallocation import plan_promotion, price_plan
 from effectpanel.operators.voice import share_of_voice
 from effectpanel.sources.payments import PRODUCT_COLUMNS
 from effectpanel.spec import Brand, Catalog
@@ -210,3 +211,23 @@ def test_share_of_voice_equals_brute_force(spark):
     assert got.keys() == want.keys() and len(want) == 6
     for key, rows in want.items():
         assert got[key] == pytest.approx((len(rows), *map(statistics.mean, zip(*rows, strict=True)))), key
+
+
+def test_reallocation_equals_a_plain_calculation(spark):
+    rng = random.Random(12)
+    units = [(f"n{i:03d}", int(rng.random() < 0.3), float(rng.randrange(-5, 6)), float(rng.randrange(40)), rng.randrange(4)) for i in range(137)]
+    scores = spark.createDataFrame([u[:3] for u in units], "npi string, t int, uplift double")
+    volumes = spark.createDataFrame([(u[0], *u[3:]) for u in units], "npi string, volume double, contacts long")
+    treated = sum(u[1] for u in units)
+    planned = {u[0] for u in sorted(units, key=lambda u: (-u[2], u[0]))[:treated]}
+    deciles = defaultdict(list)
+    for rank, unit in enumerate(sorted(units, key=lambda u: (u[3], u[0]))):
+        deciles[max(1, -(-10 * rank // (len(units) - 1)))].append(unit)
+    got = {r.decile: tuple(r)[1:] for r in price_plan(plan_promotion(scores, volumes)).collect()}
+    assert got.keys() == deciles.keys()
+    for decile, own in deciles.items():
+        extra = sum(u[2] * ((u[0] in planned) - u[1]) for u in own)
+        want = (len(own), sum(u[1] for u in own), sum(u[4] for u in own), sum(u[0] in planned for u in own),
+                statistics.mean(u[2] for u in own), extra, 900 * extra)
+        assert got[decile] == pytest.approx(want)
+    assert sum(r[3] for r in got.values()) == treated and sum(r[5] for r in got.values()) >= 0
