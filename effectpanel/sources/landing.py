@@ -150,19 +150,34 @@ def key_predicate(keys: Sequence[tuple[str | None, int]], product_col: str | Non
     return pred
 
 
-def write_partitions(df: DataFrame, path: str, keys: list[str]) -> None:
+#: Partitions that one task writes side by side. A task with more sorts its further rows first.
+OPEN_FILES = 100
+_OPEN_FILES_KEY = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+def write_partitions(df: DataFrame, path: str, keys: list[str], gather: bool = True) -> None:
     """Write ``df`` partitioned by ``keys``, replacing only the partitions it holds.
 
-    The rebalance hint lets adaptive execution split a hot partition value
-    across several writers instead of funnelling it through one task.
+    With ``gather``, rows of a partition are brought together first, which keeps
+    files few; the rebalance hint lets adaptive execution split a hot partition
+    value across several writers instead of funnelling it through one task.
+    Without it every task writes what it has read, so that wide rows of a few
+    partitions aren't shuffled. Rows are not sorted by partition, as a task keeps
+    the files of all its partitions open.
     """
-    (
-        df.hint("rebalance", *keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
-        .parquet(path)
-    )
+    conf = df.sparkSession.conf
+    before = conf.get(_OPEN_FILES_KEY)
+    conf.set(_OPEN_FILES_KEY, str(max(OPEN_FILES, int(before))))
+    try:
+        (
+            (df.hint("rebalance", *keys) if gather else df)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*keys)
+            .parquet(path)
+        )
+    finally:
+        conf.set(_OPEN_FILES_KEY, before)
 
 
 def read_partitioned(

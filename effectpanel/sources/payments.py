@@ -171,7 +171,8 @@ def ingest_payments(
             kept_obs, *[F.count_if(F.col("year") == y).alias(f"kept_{y}") for y in pending]
         )
         typed = landing.with_source(type_events(kept), sources)
-        landing.write_partitions(typed, ws.events, ["year", "source"])
+        # Lines are wide and years are few, so every task writes its own lines.
+        landing.write_partitions(typed, ws.events, ["year", "source"], gather=False)
         metrics = {**read_obs.get, **kept_obs.get}
         landing.append_manifest(
             spark,

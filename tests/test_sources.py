@@ -88,3 +88,14 @@ def test_claims_landing_resumes_without_duplicates(spark):
     assert manifest.count() == 4
     assert manifest.where(F.col("status") == "empty").count() == 2
     assert distinct_years(claims.load_claims(spark, ws, catalog=_catalog())) == [2020, 2021]
+
+
+def test_payments_are_stored_by_the_tasks_that_read_them(spark):
+    line = {c: None for c in payments.RENAMES} | {payments.SLOT_COLUMNS[0]: "Alpha"}
+    lines = [(*(line | {"Covered_Recipient_NPI": str(i)}).values(), 2020 + i % 2) for i in range(30)]
+    raw = spark.createDataFrame(spark.sparkContext.parallelize(lines, 3), payments.RAW_SCHEMA)
+    ws = Workspace(tempfile.mkdtemp(prefix="ws-"))
+    events = payments.ingest_payments(spark, raw, _catalog(), ws)
+    assert sorted(int(r.npi) for r in events.collect()) == list(range(30))
+    # Lines weren't brought together by year, which would have shuffled all of them.
+    assert events.select("year", F.input_file_name()).distinct().count() == 6
