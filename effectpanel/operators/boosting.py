@@ -3,12 +3,16 @@
 Cross-fitting needs one model for each fold and arm, and again for each seed. Fitted
 one by one they cost thousands of small jobs each. Here all models grow together: one
 job per tree level sums, for every model, node, feature and bin, the rows and their
-residuals, and the driver picks the splits from these sums.
+residuals, and the driver picks the splits from these sums. Where the rows of a model
+are no more than a task takes anyway, these jobs would mostly wait; then one job grows
+all models in the same way, each in a task of its own.
 
 Sums are those of whole numbers (residuals on a fine grid), and rows are drawn for a
 tree by a hash of seed, tree and key. Models are therefore the same for any number
-and order of partitions. Rows are kept as packed blocks, with the predictions of the
-models they train; a lost block is computed again from its rows and the trees so far.
+and order of partitions, and of two sibling nodes only the one with fewer rows is
+summed: the other one's sums are what is left of their parent's. Rows are kept as
+packed blocks, with the predictions of the models they train; a lost block is computed
+again from the last checkpoint and the trees since then.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ import hashlib
 import math
 import pickle
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -26,8 +30,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Rows of one task, on average.
-TASK_ROWS = 50_000
+from effectpanel.sources.store import shared_root
+
+#: Rows of one task, on average, as long as there are cores left; then so many times as many.
+TASK_ROWS, MOST_TIMES = 50_000, 10
 #: Units that the bins of features are taken from, at most.
 BIN_SAMPLE = 20_000
 #: Bytes sent along with every task. Messages that don't fill a socket's buffer wait some
@@ -36,8 +42,8 @@ FILLER = bytes(100_000)
 #: Steps between 0 and the largest outcome, where sums stay exact with as many.
 RESOLUTION = 2.0**30
 #: Trees whose predictions every job adds anew, before blocks are stored with them; and trees
-#: after which blocks come from their rows again, which ends their lineage.
-RECENT_TREES, FRESH_START = 10, 50
+#: after which blocks are checkpointed, which ends their lineage.
+RECENT_TREES, FRESH_START = 1, 40
 _KEPT = StorageLevel.MEMORY_AND_DISK
 
 
@@ -114,16 +120,23 @@ def cross_fit_trees(
     rows = rows.select(F.col("key").cast("string"), "seed", "t", "fold", label.alias("label"), x.alias("x"))
     edges = feature_edges(rows, spec.bins)
     size = rows.agg(F.count("*").alias("n"), F.max(F.abs("label")).alias("top")).first()
-    parts = max(1, math.ceil(size.n / TASK_ROWS))
+    least, most = (math.ceil(size.n / rows_each) for rows_each in (MOST_TIMES * TASK_ROWS, TASK_ROWS))
+    parts = max(1, least, min(most, spark.sparkContext.defaultParallelism))
     # Whole numbers up to 2**51 are exact in double precision, and residuals stay within four times the outcomes.
     top = max(size.top or 0.0, 1e-300)
     steps = 2.0 ** math.floor(math.log2(min(RESOLUTION, 2.0**51 / (4 * max(1, size.n))) / top))
 
     packed = rows.withColumn("hash", F.xxhash64("key")).repartition(parts, "key")
     binned = packed.filter("label IS NOT NULL").mapInArrow(_packed(edges, seeds), "block binary")
-    first = binned.rdd.map(lambda row: pickle.loads(row.block)).persist(_KEPT)
-    trees = _grow(first, _Growth(spec, folds, seeds, len(edges), steps))
-    first.unpersist()
+    shared_root(spark)
+    first, growth = binned.rdd.map(lambda row: pickle.loads(row.block)), _Growth(spec, folds, seeds, len(edges), steps)
+    # Every unit is there once for each seed, and a model learns from one seed's rows.
+    if size.n <= MOST_TIMES * TASK_ROWS * len(seeds):
+        trees = _grown_apart(first, growth)
+    else:
+        first.persist(_KEPT)
+        trees = _grow(first, growth)
+        first.unpersist()
     shared = spark.sparkContext.broadcast((edges, trees))
     schema = "seed int, key string, pred_treated double, pred_control double"
     return packed.mapInArrow(_scored(shared, seeds, folds), schema)
@@ -147,14 +160,18 @@ def _codes(x: pa.Array, edges: list[np.ndarray]) -> np.ndarray:
 
 def _packed(edges: list[np.ndarray], seeds: list[int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[int, list[tuple[np.ndarray, ...]]] = {}
         for batch in batches:
             keys, folds, labels = (batch.column(c).to_numpy() for c in ("hash", "fold", "label"))
             codes, groups = _codes(batch.column("x"), edges), _groups(batch, seeds)
-            blocks = []
             for group in np.unique(groups):
                 own = groups == group
-                blocks.append(Block(int(group), keys[own].view(np.uint64), folds[own], codes[own], labels[own], None))
-            yield pa.RecordBatch.from_arrays([pa.array(map(pickle.dumps, blocks), pa.binary())], ["block"])
+                columns = keys[own].view(np.uint64), folds[own].astype(np.int16), codes[own], labels[own]
+                parts.setdefault(int(group), []).append(columns)
+        # One block for each seed and arm: many small ones would cost more than their rows.
+        for group, columns in parts.items():
+            block = Block(group, *map(np.concatenate, zip(*columns, strict=True)), None)
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(block)], pa.binary())], ["block"])
 
     return run
 
@@ -194,28 +211,22 @@ class _Growth:
     seeds: list[int]
     n_features: int
     steps: float
+    arms: int = 2
 
     @property
     def models(self) -> int:
-        return 2 * len(self.seeds) * self.folds
+        return self.arms * len(self.seeds) * self.folds
 
 
 def _grow(first, growth: _Growth) -> Trees:
     """Grow all trees over ``first``, a distributed collection of blocks."""
     spec = growth.spec
-    totals = sum(first.map(lambda block: _label_sums(block, growth)).collect())
-    if not np.all(totals[:, 0]):
-        raise ValueError("an arm has no rows outside of one fold")
-    trees = Trees(totals[:, 1] / growth.steps / totals[:, 0])
+    trees = _start(sum(first.map(lambda block: _label_sums(block, growth)).collect()), growth)
     blocks, earlier, recent = _advanced(first, trees, growth).persist(_KEPT), None, _no_trees(growth)
     for number in range(spec.trees):
-        wanted = np.repeat(_drawn_features(growth, number), 2 * growth.folds, axis=0)
-        levels: list[tuple[np.ndarray, np.ndarray]] = []
-        for _ in range(spec.depth):
-            sums = _node_sums(blocks, recent, levels, number, growth)
-            split, sides = best_splits(sums, wanted, spec.leaf_penalty)
-            levels.append(split)
-        leaves = spec.rate * sides[..., 1] / growth.steps / (sides[..., 0] + spec.leaf_penalty)
+        levels, leaves = _next_tree(
+            lambda *nodes, known=(blocks, recent, number): _node_sums(*known, growth, *nodes), number, growth
+        )
         for grown in (trees, recent):
             grown.splits.append(levels)
             grown.leaves.append(leaves)
@@ -223,9 +234,9 @@ def _grow(first, growth: _Growth) -> Trees:
             earlier.unpersist()
             earlier = None
         if (number + 1) % RECENT_TREES == 0:
-            fresh = (number + 1) % FRESH_START == 0
-            so_far = Trees(trees.base, list(trees.splits), list(trees.leaves)) if fresh else recent
-            earlier, blocks = blocks, _advanced(first if fresh else blocks, so_far, growth).persist(_KEPT)
+            earlier, blocks = blocks, _advanced(blocks, recent, growth).persist(_KEPT)
+            if (number + 1) % FRESH_START == 0:
+                blocks.checkpoint()
             recent = _no_trees(growth)
     for held in (earlier, blocks):
         if held is not None:
@@ -233,6 +244,84 @@ def _grow(first, growth: _Growth) -> Trees:
     return trees
 
 
+def _grown_apart(first, growth: _Growth) -> Trees:
+    """The trees that :func:`_grow` gives, with a task for each model."""
+
+    def rows_of_models(block: Block) -> Iterator[tuple[int, Block]]:
+        for fold, model in enumerate(_models(block, growth)):
+            own = block.folds != fold
+            columns = (column[own] for column in (block.keys, block.folds, block.codes, block.labels))
+            yield model, Block(0, *columns, None)
+
+    def grown(rows: tuple[int, Iterable[Block]]) -> tuple[int, Trees]:
+        model, blocks = rows
+        columns = zip(*((b.keys, b.folds, b.codes, b.labels) for b in blocks), strict=True)
+        keys, folds, codes, labels = map(np.concatenate, columns)
+        # The fold that is held out is gone already.
+        block = Block(0, keys, np.full_like(folds, -1), codes, labels, None)
+        seed = growth.seeds[model // (growth.arms * growth.folds)]
+        return model, _grow_one(block, replace(growth, folds=1, seeds=[seed], arms=1))
+
+    models = first.flatMap(rows_of_models).groupByKey(growth.models).map(grown).collectAsMap()
+    if len(models) < growth.models:
+        raise ValueError("an arm has no rows outside of one fold")
+    each = [models[model] for model in range(growth.models)]
+    out = Trees(np.concatenate([t.base for t in each]))
+    for number in range(growth.spec.trees):
+        levels = zip(*(t.splits[number] for t in each), strict=True)
+        out.splits.append([tuple(map(np.concatenate, zip(*level, strict=True))) for level in levels])
+        out.leaves.append(np.concatenate([t.leaves[number] for t in each]))
+    return out
+
+
+def _grow_one(block: Block, growth: _Growth) -> Trees:
+    """The trees of a single model, whose rows are one block."""
+    trees = _start(_label_sums(block, growth), growth)
+    block = _with_predictions(block, trees, growth)
+    for number in range(growth.spec.trees):
+        known = [block], _no_trees(growth), number, growth
+        levels, leaves = _next_tree(lambda *nodes, known=known: _block_sums(*known, *nodes), number, growth)
+        trees.splits.append(levels)
+        trees.leaves.append(leaves)
+        block = _with_predictions(block, Trees(np.zeros(1), [levels], [leaves]), growth)
+    return trees
+
+
+def _start(totals: np.ndarray, growth: _Growth) -> Trees:
+    """Models without trees, which predict the mean outcome."""
+    if not np.all(totals[:, 0]):
+        raise ValueError("an arm has no rows outside of one fold")
+    return Trees(totals[:, 1] / growth.steps / totals[:, 0])
+
+
+def _next_tree(node_sums, number: int, growth: _Growth) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """Splits and leaves of every model's next tree.
+
+    ``node_sums`` takes the levels so far, the features wanted by each model and which
+    node of each pair of siblings to sum (None at the root).
+    """
+    penalty = growth.spec.leaf_penalty
+    wanted = np.repeat(_drawn_features(growth, number), growth.arms * growth.folds, axis=0)
+    levels: list[tuple[np.ndarray, np.ndarray]] = []
+    sums, smaller, sides = None, None, None
+    for _ in range(growth.spec.depth):
+        if sides is not None:
+            rows = sides[..., 0].reshape(growth.models, -1, 2)
+            smaller = (rows[..., 1] < rows[..., 0]).astype(np.int64)
+        found = node_sums(levels, wanted, smaller)
+        sums = found if sums is None else _with_siblings(found, sums, smaller)
+        split, sides = best_splits(sums, wanted, penalty)
+        levels.append(split)
+    return levels, growth.spec.rate * sides[..., 1] / growth.steps / (sides[..., 0] + penalty)
+
+
+def _with_siblings(found: np.ndarray, parents: np.ndarray, smaller: np.ndarray) -> np.ndarray:
+    """The sums of all nodes, from those of one child of each parent."""
+    first, rest = (smaller == 0)[..., None, None, None], parents - found
+    both = np.stack([np.where(first, found, rest), np.where(first, rest, found)], 2)
+    return both.reshape(len(found), -1, *found.shape[2:])
+
+
 def _no_trees(growth: _Growth) -> Trees:
     return Trees(np.zeros(growth.models))
 
@@ -251,42 +340,65 @@ def _label_sums(block: Block, growth: _Growth) -> np.ndarray:
     return out
 
 
+def _with_predictions(block: Block, trees: Trees, growth: _Growth) -> Block:
+    """The block with the predictions of more trees added."""
+    more = np.stack([trees.predict(model, block.codes) for model in _models(block, growth)], 1)
+    return replace(block, predictions=more if block.predictions is None else block.predictions + more)
+
+
 def _advanced(blocks, trees: Trees, growth: _Growth):
-    """The blocks with the predictions of more trees added."""
+    return blocks.map(lambda block: _with_predictions(block, trees, growth))
+
 
-    def add(block: Block) -> Block:
-        more = np.stack([trees.predict(model, block.codes) for model in _models(block, growth)], 1)
-        return replace(block, predictions=more if block.predictions is None else block.predictions + more)
+def _block_sums(
+    blocks: Iterable[Block],
+    recent: Trees,
+    number: int,
+    growth: _Growth,
+    levels: list[tuple[np.ndarray, np.ndarray]],
+    wanted: np.ndarray,
+    smaller: np.ndarray | None,
+) -> np.ndarray:
+    """Rows and residuals (in steps) of every model, node, wanted feature and bin.
 
-    return blocks.map(add)
+    Below the root only the smaller child of each node is summed, in its parent's place.
+    """
+    bins = growth.spec.bins
+    nodes = 1 if smaller is None else smaller.shape[1]
+    out = np.zeros((growth.models, nodes, growth.n_features, bins, 2))
+    for block in blocks:
+        seed = growth.seeds[block.group // 2]
+        drawn = _drawn(block.keys, seed, number, growth.spec.row_share)
+        by_feature = np.ascontiguousarray(block.codes.T)
+        for fold, model in enumerate(_models(block, growth)):
+            rows = np.flatnonzero(drawn & (block.folds != fold))
+            node = _place(levels, model, block.codes[rows])
+            if smaller is not None:
+                own = smaller[model, node // 2] == node % 2
+                rows, node = rows[own], node[own] // 2
+            predicted = block.predictions[rows, fold]
+            if recent.splits:
+                predicted = predicted + recent.predict(model, block.codes[rows])
+            residuals = np.rint((block.labels[rows] - predicted) * growth.steps)
+            start, size = node * bins, nodes * bins
+            for feature in np.flatnonzero(wanted[model]):
+                cells = start + by_feature[feature].take(rows)
+                out[model, :, feature, :, 0] += np.bincount(cells, minlength=size).reshape(-1, bins)
+                out[model, :, feature, :, 1] += np.bincount(cells, residuals, size).reshape(-1, bins)
+    return out
 
 
-def _node_sums(blocks, recent: Trees, levels: list, number: int, growth: _Growth) -> np.ndarray:
-    """Rows and residuals (in steps) of every model, node, feature and bin."""
-    spec = growth.spec
-    shape = (growth.models, 2 ** len(levels), growth.n_features, spec.bins)
+def _node_sums(blocks, recent: Trees, number: int, growth: _Growth, *nodes) -> np.ndarray:
+    """:func:`_block_sums` of distributed blocks, from one job."""
 
     def of_task(part: Iterator[Block], _filler: bytes = FILLER) -> Iterator[bytes]:
-        out = np.zeros((*shape, 2))
-        for block in part:
-            seed = growth.seeds[block.group // 2]
-            drawn = _drawn(block.keys, seed, number, spec.row_share)
-            for fold, model in enumerate(_models(block, growth)):
-                own = drawn & (block.folds != fold)
-                codes = block.codes[own]
-                predicted = block.predictions[own, fold] + recent.predict(model, codes)
-                residuals = np.rint((block.labels[own] - predicted) * growth.steps)
-                cells = _place(levels, model, codes)[:, None] * shape[2] + np.arange(shape[2])
-                cells = (cells * shape[3] + codes).ravel()
-                size = math.prod(shape[1:])
-                out[model, ..., 0] += np.bincount(cells, minlength=size).reshape(shape[1:])
-                weights = np.repeat(residuals, shape[2])
-                out[model, ..., 1] += np.bincount(cells, weights, size).reshape(shape[1:])
-        flat = out.reshape(-1, 2)
+        flat = _block_sums(part, recent, number, growth, *nodes).reshape(-1, 2)
         used = np.flatnonzero(flat[:, 0])
         yield _shrunk(used, flat[used])
 
     used, sums = _restored(blocks.mapPartitions(of_task).treeReduce(_merged))
+    smaller = nodes[-1]
+    shape = growth.models, 1 if smaller is None else smaller.shape[1], growth.n_features, growth.spec.bins
     out = np.zeros((math.prod(shape), 2))
     out[used] = sums
     return out.reshape(*shape, 2)
@@ -316,12 +428,14 @@ def best_splits(
 ) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
     """The split of every model and node that lowers the penalised squared loss most.
 
-    Returns features and cuts (rows in bins beyond the cut go right) and what lies on
-    both sides: rows and residuals of every child. Ties go to the first feature and bin.
+    ``sums`` need to hold the ``wanted`` features only. Returns features and cuts (rows
+    in bins beyond the cut go right) and what lies on both sides: rows and residuals of
+    every child. Ties go to the first feature and bin.
     """
     models, nodes, _, bins, _ = sums.shape
     left = sums.cumsum(axis=3)
-    total = left[:, :, :1, -1:]
+    # Every feature's bins hold all rows of a node.
+    total = left[np.arange(models), :, wanted.argmax(axis=1), -1][:, :, None, None]
     right = total - left
 
     def worth(side: np.ndarray) -> np.ndarray:

@@ -96,6 +96,18 @@ def test_models_do_not_depend_on_partitions_order_or_other_seeds(spark, monkeypa
     assert any(both[3, key] != both[8, key] for _, key in one)
 
 
+def test_models_are_the_same_in_tasks_of_their_own_and_over_many_tasks(spark, monkeypatch):
+    spec = BoostingSpec(trees=5, depth=4)
+    rows = _rows(seeds=(3, 8))
+    jobs = []
+    monkeypatch.setattr(boosting, "_node_sums", lambda *a, plain=boosting._node_sums: jobs.append(1) or plain(*a))
+    apart = _fit(spark, rows, spec)
+    assert not jobs  # a job for every level would mostly wait
+    monkeypatch.setattr(boosting, "TASK_ROWS", 10)
+    assert _fit(spark, rows, spec) == apart
+    assert len(jobs) == spec.trees * spec.depth
+
+
 def test_a_units_own_outcome_does_not_change_its_scores(spark):
     rows = _rows()
     before = _fit(spark, rows)
