@@ -99,3 +99,26 @@ def test_payments_are_stored_by_the_tasks_that_read_them(spark):
     assert sorted(int(r.npi) for r in events.collect()) == list(range(30))
     # Lines weren't brought together by year, which would have shuffled all of them.
     assert events.select("year", F.input_file_name()).distinct().count() == 6
+
+
+def test_only_csv_files_with_line_breaks_are_read_whole(spark):
+    folder = tempfile.mkdtemp(prefix="csv files-")
+    header = "Covered_Recipient_NPI,Nature_of_Payment_or_Transfer_of_Value,Date_of_Payment"
+    plain = [f'{i},"Food, and ""drink""",1/2/2021' for i in range(4000)]
+    with open(os.path.join(folder, "plain.csv"), "w") as fh:
+        fh.write("\n".join([header, *plain]) + "\n")
+    with open(os.path.join(folder, "broken.csv"), "w") as fh:
+        fh.write("\n".join([header, *(f'b{i},"two\nlines",1/2/2021' for i in range(4000))]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        raw = payments.read_raw_csv(spark, folder, year=2021)
+        tasks = raw.select(
+            F.col("Covered_Recipient_NPI").startswith("b").alias("broken"), F.spark_partition_id().alias("task")
+        )
+        used = {r.broken: r.n for r in tasks.groupBy("broken").agg(F.count_distinct("task").alias("n")).collect()}
+        texts = raw.groupBy("Nature_of_Payment_or_Transfer_of_Value").count().collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert used[True] == 1 and used[False] > 4
+    assert sorted(map(tuple, texts)) == [('Food, and "drink"', 4000), ("two\nlines", 4000)]
