@@ -23,6 +23,7 @@ import pickle
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,8 @@ RESOLUTION = 2.0**30
 #: Trees whose predictions every job adds anew, before blocks are stored with them; and trees
 #: after which blocks are checkpointed, which ends their lineage.
 RECENT_TREES, FRESH_START = 1, 40
+#: Combinations of bins that features are counted by together, at most.
+COMBINATIONS = 1024
 _KEPT = StorageLevel.MEMORY_AND_DISK
 
 
@@ -86,12 +89,62 @@ class Trees:
 
 def _place(levels: list[tuple[np.ndarray, np.ndarray]], model: int, codes: np.ndarray) -> np.ndarray:
     """The node that each row reaches below the given levels."""
-    node, rows = np.zeros(len(codes), np.int64), np.arange(len(codes))
+    return _placed_on(np.zeros(len(codes), np.int64), levels, model, codes)
+
+
+def _placed_on(
+    node: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]], model: int, codes: np.ndarray
+) -> np.ndarray:
+    """The node that each row of ``node`` reaches below further levels."""
+    flat, first = codes.reshape(-1), np.arange(len(codes)) * codes.shape[1]
     for features, cuts in levels:
-        node = 2 * node + (codes[rows, features[model, node]] > cuts[model, node])
+        node = 2 * node + (flat.take(first + features[model].take(node)) > cuts[model].take(node))
     return node
 
 
+@dataclass
+class Joint:
+    """Some features of a block as one: each row's combination of their bins.
+
+    Rows are counted by combination, and a feature's bins are summed from these
+    counts, so that rows are passed once for all these features.
+    """
+
+    features: list[int]
+    #: The bins of every combination that occurs, by feature.
+    table: np.ndarray
+    codes: np.ndarray
+
+    @cached_property
+    def spread(self) -> np.ndarray:
+        """For every combination, 1 at the bin of each feature."""
+        bins = np.arange(int(self.table.max(initial=0)) + 1)
+        return (self.table[:, :, None] == bins).reshape(len(self.table), -1).astype(float)
+
+    def by_bin(self, counts: np.ndarray) -> np.ndarray:
+        """Counts by node and combination as counts by node, feature and bin."""
+        return (counts @ self.spread).reshape(len(counts), len(self.features), -1)
+
+
+def joint_features(codes: np.ndarray) -> list[Joint]:
+    """All features, joined in their order as long as few combinations occur."""
+    out: list[Joint] = []
+    for feature, column in enumerate(codes.T):
+        size = int(column.max(initial=0)) + 1
+        if out:
+            last = out[-1]
+            both = last.codes.astype(np.int64) * size + column
+            found = np.flatnonzero(np.bincount(both, minlength=1))
+            if len(found) <= COMBINATIONS:
+                place = np.zeros(len(last.table) * size + 1, np.uint16)
+                place[found] = np.arange(len(found))
+                table = np.column_stack([last.table[found // size], (found % size).astype(np.uint8)])
+                out[-1] = Joint([*last.features, feature], table, place[both])
+                continue
+        out.append(Joint([feature], np.arange(size, dtype=np.uint8)[:, None], column.astype(np.uint16)))
+    return out
+
+
 @dataclass
 class Block:
     """Rows of one seed and arm: binned features, outcomes and the predictions of its models."""
@@ -102,6 +155,7 @@ class Block:
     codes: np.ndarray
     labels: np.ndarray
     predictions: np.ndarray | None
+    joint: list[Joint] | None = None
 
 
 def cross_fit_trees(
@@ -279,8 +333,9 @@ def _grow_one(block: Block, growth: _Growth) -> Trees:
     trees = _start(_label_sums(block, growth), growth)
     block = _with_predictions(block, trees, growth)
     for number in range(growth.spec.trees):
-        known = [block], _no_trees(growth), number, growth
-        levels, leaves = _next_tree(lambda *nodes, known=known: _block_sums(*known, *nodes), number, growth)
+        # The rows of a tree are drawn once and keep their nodes from level to level.
+        drawn = list(_samples([block], _no_trees(growth), number, growth))
+        levels, leaves = _next_tree(lambda *nodes, drawn=drawn: _sample_sums(drawn, growth, *nodes), number, growth)
         trees.splits.append(levels)
         trees.leaves.append(leaves)
         block = _with_predictions(block, Trees(np.zeros(1), [levels], [leaves]), growth)
@@ -343,17 +398,50 @@ def _label_sums(block: Block, growth: _Growth) -> np.ndarray:
 def _with_predictions(block: Block, trees: Trees, growth: _Growth) -> Block:
     """The block with the predictions of more trees added."""
     more = np.stack([trees.predict(model, block.codes) for model in _models(block, growth)], 1)
-    return replace(block, predictions=more if block.predictions is None else block.predictions + more)
+    joint = block.joint or joint_features(block.codes)
+    return replace(block, joint=joint, predictions=more if block.predictions is None else block.predictions + more)
 
 
 def _advanced(blocks, trees: Trees, growth: _Growth):
     return blocks.map(lambda block: _with_predictions(block, trees, growth))
 
 
-def _block_sums(
-    blocks: Iterable[Block],
-    recent: Trees,
-    number: int,
+@dataclass
+class _Sample:
+    """The rows of a block that one model's tree is grown on, with the nodes they have reached."""
+
+    model: int
+    codes: np.ndarray
+    joint: list[Joint]
+    residuals: np.ndarray
+    node: np.ndarray
+    depth: int = 0
+
+    def descend(self, levels: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        self.node = _placed_on(self.node, levels[self.depth :], self.model, self.codes)
+        self.depth = len(levels)
+        return self.node
+
+
+def _samples(blocks: Iterable[Block], recent: Trees, number: int, growth: _Growth) -> Iterator[_Sample]:
+    """Each model's rows for one tree, with their residuals in steps."""
+    for block in blocks:
+        seed = growth.seeds[block.group // 2]
+        drawn = _drawn(block.keys, seed, number, growth.spec.row_share)
+        for fold, model in enumerate(_models(block, growth)):
+            rows = np.flatnonzero(drawn & (block.folds != fold))
+            codes, predicted = block.codes.take(rows, 0), block.predictions[rows, fold]
+            if recent.splits:
+                predicted = predicted + recent.predict(model, codes)
+            residuals = np.rint((block.labels[rows] - predicted) * growth.steps)
+            joint = [replace(j, codes=j.codes.take(rows)) for j in block.joint]
+            for own, whole in zip(joint, block.joint, strict=True):
+                own.spread = whole.spread
+            yield _Sample(model, codes, joint, residuals, np.zeros(len(rows), np.int64))
+
+
+def _sample_sums(
+    samples: Iterable[_Sample],
     growth: _Growth,
     levels: list[tuple[np.ndarray, np.ndarray]],
     wanted: np.ndarray,
@@ -363,36 +451,31 @@ def _block_sums(
 
     Below the root only the smaller child of each node is summed, in its parent's place.
     """
-    bins = growth.spec.bins
     nodes = 1 if smaller is None else smaller.shape[1]
-    out = np.zeros((growth.models, nodes, growth.n_features, bins, 2))
-    for block in blocks:
-        seed = growth.seeds[block.group // 2]
-        drawn = _drawn(block.keys, seed, number, growth.spec.row_share)
-        by_feature = np.ascontiguousarray(block.codes.T)
-        for fold, model in enumerate(_models(block, growth)):
-            rows = np.flatnonzero(drawn & (block.folds != fold))
-            node = _place(levels, model, block.codes[rows])
-            if smaller is not None:
-                own = smaller[model, node // 2] == node % 2
-                rows, node = rows[own], node[own] // 2
-            predicted = block.predictions[rows, fold]
-            if recent.splits:
-                predicted = predicted + recent.predict(model, block.codes[rows])
-            residuals = np.rint((block.labels[rows] - predicted) * growth.steps)
-            start, size = node * bins, nodes * bins
-            for feature in np.flatnonzero(wanted[model]):
-                cells = start + by_feature[feature].take(rows)
-                out[model, :, feature, :, 0] += np.bincount(cells, minlength=size).reshape(-1, bins)
-                out[model, :, feature, :, 1] += np.bincount(cells, residuals, size).reshape(-1, bins)
+    out = np.zeros((growth.models, nodes, growth.n_features, growth.spec.bins, 2))
+    for sample in samples:
+        model, node, residuals, rows = sample.model, sample.descend(levels), sample.residuals, None
+        if smaller is not None:
+            rows = np.flatnonzero(smaller[model].take(node >> 1) == node & 1)
+            node, residuals = node.take(rows) >> 1, residuals.take(rows)
+        for joint in sample.joint:
+            own = [(i, feature) for i, feature in enumerate(joint.features) if wanted[model, feature]]
+            if not own:
+                continue
+            cells = node * len(joint.table) + (joint.codes if rows is None else joint.codes.take(rows))
+            for what, weights in enumerate((None, residuals)):
+                counts = np.bincount(cells, weights, nodes * len(joint.table)).reshape(nodes, -1)
+                sums = joint.by_bin(counts)
+                for i, feature in own:
+                    out[model, :, feature, : sums.shape[2], what] += sums[:, i]
     return out
 
 
 def _node_sums(blocks, recent: Trees, number: int, growth: _Growth, *nodes) -> np.ndarray:
-    """:func:`_block_sums` of distributed blocks, from one job."""
+    """:func:`_sample_sums` of distributed blocks, from one job."""
 
     def of_task(part: Iterator[Block], _filler: bytes = FILLER) -> Iterator[bytes]:
-        flat = _block_sums(part, recent, number, growth, *nodes).reshape(-1, 2)
+        flat = _sample_sums(_samples(part, recent, number, growth), growth, *nodes).reshape(-1, 2)
         used = np.flatnonzero(flat[:, 0])
         yield _shrunk(used, flat[used])
 

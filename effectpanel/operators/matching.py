@@ -412,6 +412,8 @@ def fit_logistic(
     penalty = np.eye(p + 1)
     penalty[0, 0] = 0.0
     rows = data.select(*[F.col(x).cast("double") for x in cols], F.col(label).cast("double").alias("_y"))
+    # Tasks hold one batch at a time, so there need be no more of them than cores.
+    rows = rows.coalesce(data.sparkSession.sparkContext.defaultParallelism)
     out_schema = "loss double, grad array<double>, hess array<double>"
 
     def partial_sums(beta):

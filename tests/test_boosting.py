@@ -140,3 +140,16 @@ def test_uplift_follows_a_planted_effect(spark):
 def test_an_arm_without_rows_is_an_error(spark):
     with pytest.raises(ValueError, match="an arm has no rows"):
         _fit(spark, [r for r in _rows() if r[2] == 0])
+
+
+def test_features_with_few_combinations_are_counted_together():
+    rng = np.random.default_rng(5)
+    level = rng.integers(0, 13, 5_000)
+    codes = np.column_stack([rng.integers(0, 32, (5_000, 4)), level[:, None] == np.arange(13)]).astype(np.uint8)
+    joint = boosting.joint_features(codes)
+    assert [f for j in joint for f in j.features] == list(range(17))
+    assert len(joint) <= 3  # passes over the rows, in place of 17
+    for j in joint:
+        sums = j.by_bin(np.bincount(j.codes, minlength=len(j.table))[None])[0]
+        for own, feature in zip(sums, j.features, strict=True):
+            assert own.tolist() == np.bincount(codes[:, feature], minlength=len(own)).tolist()
