@@ -1,9 +1,10 @@
 """The unit-by-period panel that every analysis reads.
 
 Both sides are reduced to the (npi, year) grain before they meet: outcome
-facts and exposure events are each rolled up with one hash aggregate (partial
-aggregation on the map side, so a prescriber with a huge share of payment
-lines costs no more than any other key), then joined. The universe is the
+facts, few per key, are shuffled and then rolled up; exposure events are rolled
+up with a hash aggregate (partial aggregation on the map side, so a prescriber
+with a huge share of payment lines costs no more than any other key). Then both
+are joined. The universe is the
 outcome side: a prescriber-year without payments is a control, not missing
 data, and payments without a prescribing row are dropped.
 """
@@ -52,14 +53,12 @@ def rollup_outcomes(facts: DataFrame, catalog: Catalog) -> DataFrame:
     """One row per (npi, year): totals, distinct brands, first specialty and state,
     and claims by product class and by focus brand (0 when none)."""
     rank = _load_rank(catalog)
-    # A set of the few brands of one unit and year; unlike a distinct count it needs no second shuffle.
-    n_drugs = F.size(F.collect_set("brand"))
     claims = F.col("claims")
     aggs = [
         F.coalesce(F.sum("claims"), F.lit(0.0)).alias("rx_total"),
         F.coalesce(F.sum("cost"), F.lit(0.0)).alias("cost_total"),
         F.coalesce(F.sum("beneficiaries"), F.lit(0.0)).alias("beneficiaries"),
-        n_drugs.cast("long").alias("n_drugs"),
+        F.count_distinct("brand").alias("n_drugs"),
         _first_by_load_order("specialty", rank).alias("specialty"),
         _first_by_load_order("state", rank).alias("state"),
     ]
@@ -74,7 +73,10 @@ def rollup_outcomes(facts: DataFrame, catalog: Catalog) -> DataFrame:
         aggs.append(
             F.coalesce(F.sum(F.when(F.col("brand") == b.brand, claims)), F.lit(0.0)).alias(f"rx_{b.slug}")
         )
-    return facts.groupBy(*KEY).agg(*aggs)
+    # A unit has few records a year, so these are brought together first and sorted once, for the text
+    # and the distinct count; sorting them in the tasks that read them as well would save no shuffling.
+    needed = facts.select(*KEY, "brand", "specialty", "state", "claims", "cost", "beneficiaries")
+    return needed.repartition(*KEY).groupBy(*KEY).agg(*aggs)
 
 
 def exposure_columns(catalog: Catalog) -> tuple[list[str], list[str], list[str]]:

@@ -70,7 +70,8 @@ def update_panel(
             history = landing.of_sources(spark.read.parquet(table), earlier).select(*HISTORY)
             rows = rows.unionByName(history, allowMissingColumns=True)
         fresh = lag_features(rows).where(chosen).select(*columns)
-        landing.write_partitions(landing.with_source(fresh, late), table, ["year", "source"])
+        with landing.small_tasks(spark):
+            landing.write_partitions(landing.with_source(fresh, late), table, ["year", "source"])
         landing.append_manifest(
             spark, manifest, [(None, year, source, "stored", None, None, None) for year, source in late.items()]
         )

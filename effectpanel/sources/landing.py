@@ -14,7 +14,8 @@ change keep their rows.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,6 +151,41 @@ def key_predicate(keys: Sequence[tuple[str | None, int]], product_col: str | Non
     return pred
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Session settings that hold within the block only."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+#: Shuffle partitions of a rollup, at least. With more than 200, tasks would sort what they shuffle.
+ROLLUP_PARTITIONS = 200
+#: Bytes that a task of a rollup reads, from files or a shuffle. Landed rows take many times this in memory.
+ROLLUP_BYTES = 32 << 20
+
+
+def small_tasks(spark: SparkSession):
+    """Within the block, jobs have tasks small enough to aggregate landed rows in memory.
+
+    Adaptive execution merges the shuffle partitions that small inputs leave nearly empty.
+    """
+    partitions = "spark.sql.shuffle.partitions"
+    return _settings(
+        spark,
+        {
+            partitions: max(ROLLUP_PARTITIONS, int(spark.conf.get(partitions))),
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": ROLLUP_BYTES,
+            "spark.sql.files.maxPartitionBytes": ROLLUP_BYTES,
+        },
+    )
+
+
 #: Partitions that one task writes side by side. A task with more sorts its further rows first.
 OPEN_FILES = 100
 _OPEN_FILES_KEY = "spark.sql.maxConcurrentOutputFileWriters"
@@ -165,10 +201,8 @@ def write_partitions(df: DataFrame, path: str, keys: list[str], gather: bool = T
     partitions aren't shuffled. Rows are not sorted by partition, as a task keeps
     the files of all its partitions open.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(_OPEN_FILES_KEY)
-    conf.set(_OPEN_FILES_KEY, str(max(OPEN_FILES, int(before))))
-    try:
+    spark = df.sparkSession
+    with _settings(spark, {_OPEN_FILES_KEY: max(OPEN_FILES, int(spark.conf.get(_OPEN_FILES_KEY)))}):
         (
             (df.hint("rebalance", *keys) if gather else df)
             .write.mode("overwrite")
@@ -176,8 +210,6 @@ def write_partitions(df: DataFrame, path: str, keys: list[str], gather: bool = T
             .partitionBy(*keys)
             .parquet(path)
         )
-    finally:
-        conf.set(_OPEN_FILES_KEY, before)
 
 
 def read_partitioned(

@@ -11,9 +11,10 @@ from pathlib import Path
 import pytest
 
 from effectpanel.operators import matching
-from effectpanel.operators.panel import build_panel, panel_columns
+from effectpanel.operators.panel import build_panel, panel_columns, rollup_outcomes
 from effectpanel.plans.incremental import history_sources, update_panel
 from effectpanel.plans.study import Study
+from effectpanel.sources.landing import small_tasks
 from effectpanel.spec import StudySpec
 
 
@@ -66,3 +67,22 @@ def test_constant_arms_have_no_difference(spark):
     middle = sum(controls) / 5
     spread = (2.5 + sum((c - middle) ** 2 for c in controls) / 4) / 2
     assert got["slope"].smd_after == pytest.approx((2.0 - middle) / spread**0.5)
+
+
+def test_outcomes_are_sorted_once_after_their_shuffle(spark, small_dir):
+    study = Study(spark, small_dir)
+    rollup = rollup_outcomes(study.facts(), study.catalog)
+    assert rollup.count() == study.facts().select("npi", "year").distinct().count()
+    plan = rollup._jdf.queryExecution().sparkPlan().toString()
+    before_shuffle = plan[plan.index("Exchange") :]
+    assert plan.count("Exchange") == 1 and "Aggregate" not in before_shuffle
+    assert "ObjectHashAggregate" not in plan
+
+
+def test_task_sizes_hold_within_their_block_only(spark):
+    keys = ["spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"]
+    before = [spark.conf.get(key) for key in keys]
+    with pytest.raises(ValueError), small_tasks(spark):
+        assert int(spark.conf.get(keys[0])) >= 200
+        raise ValueError
+    assert [spark.conf.get(key) for key in keys] == before
