@@ -4,7 +4,7 @@ Cross-fitting needs one model for each fold and arm, and again for each seed. Fi
 one by one they cost thousands of small jobs each. Here all models grow together: one
 job per tree level sums, for every model, node, feature and bin, the rows and their
 residuals, and the driver picks the splits from these sums. Where the rows of a model
-are no more than a task takes anyway, these jobs would mostly wait; then one job grows
+fit into a task, these jobs would mostly wait and read rows again; then one job grows
 all models in the same way, each in a task of its own.
 
 Sums are those of whole numbers (residuals on a fine grid), and rows are drawn for a
@@ -33,8 +33,11 @@ from pyspark.sql import functions as F
 
 from effectpanel.sources.store import shared_root
 
-#: Rows of one task, on average, as long as there are cores left; then so many times as many.
-TASK_ROWS, MOST_TIMES = 50_000, 10
+#: Rows of one task, on average; an eighth of them as long as there are cores left.
+TASK_ROWS = 400_000
+#: Units of a seed, in such tasks, up to which each of its models grows in a task of its own. A row takes
+#: about 150 bytes there. Larger models grow together in jobs that read all rows anew for every tree level.
+MOST_TIMES = 10
 #: Units that the bins of features are taken from, at most.
 BIN_SAMPLE = 20_000
 #: Bytes sent along with every task. Messages that don't fill a socket's buffer wait some
@@ -174,7 +177,7 @@ def cross_fit_trees(
     rows = rows.select(F.col("key").cast("string"), "seed", "t", "fold", label.alias("label"), x.alias("x"))
     edges = feature_edges(rows, spec.bins)
     size = rows.agg(F.count("*").alias("n"), F.max(F.abs("label")).alias("top")).first()
-    least, most = (math.ceil(size.n / rows_each) for rows_each in (MOST_TIMES * TASK_ROWS, TASK_ROWS))
+    least, most = (math.ceil(size.n / rows_each) for rows_each in (TASK_ROWS, TASK_ROWS / 8))
     parts = max(1, least, min(most, spark.sparkContext.defaultParallelism))
     # Whole numbers up to 2**51 are exact in double precision, and residuals stay within four times the outcomes.
     top = max(size.top or 0.0, 1e-300)
@@ -338,7 +341,13 @@ def _grow_one(block: Block, growth: _Growth) -> Trees:
         levels, leaves = _next_tree(lambda *nodes, drawn=drawn: _sample_sums(drawn, growth, *nodes), number, growth)
         trees.splits.append(levels)
         trees.leaves.append(leaves)
-        block = _with_predictions(block, Trees(np.zeros(1), [levels], [leaves]), growth)
+        # Drawn rows are one level above their leaves; only the others start at the root.
+        (sample,) = drawn
+        others = np.ones(len(block.keys), bool)
+        others[sample.rows] = False
+        others = np.flatnonzero(others)
+        block.predictions[sample.rows, 0] += leaves[0].take(sample.descend(levels))
+        block.predictions[others, 0] += leaves[0].take(_place(levels, 0, block.codes.take(others, 0)))
     return trees
 
 
@@ -411,6 +420,7 @@ class _Sample:
     """The rows of a block that one model's tree is grown on, with the nodes they have reached."""
 
     model: int
+    rows: np.ndarray
     codes: np.ndarray
     joint: list[Joint]
     residuals: np.ndarray
@@ -437,7 +447,7 @@ def _samples(blocks: Iterable[Block], recent: Trees, number: int, growth: _Growt
             joint = [replace(j, codes=j.codes.take(rows)) for j in block.joint]
             for own, whole in zip(joint, block.joint, strict=True):
                 own.spread = whole.spread
-            yield _Sample(model, codes, joint, residuals, np.zeros(len(rows), np.int64))
+            yield _Sample(model, rows, codes, joint, residuals, np.zeros(len(rows), np.int64))
 
 
 def _sample_sums(

@@ -108,6 +108,16 @@ def test_models_are_the_same_in_tasks_of_their_own_and_over_many_tasks(spark, mo
     assert len(jobs) == spec.trees * spec.depth
 
 
+def test_models_of_two_million_units_grow_in_tasks_of_their_own(spark, monkeypatch):
+    rows = _rows(200)
+    jobs = []
+    monkeypatch.setattr(boosting, "_node_sums", lambda *a, plain=boosting._node_sums: jobs.append(1) or plain(*a))
+    # Each made-up unit stands for 10,000.
+    monkeypatch.setattr(boosting, "TASK_ROWS", boosting.TASK_ROWS // 10_000)
+    _fit(spark, rows, BoostingSpec(trees=2, depth=2))
+    assert not jobs
+
+
 def test_a_units_own_outcome_does_not_change_its_scores(spark):
     rows = _rows()
     before = _fit(spark, rows)
